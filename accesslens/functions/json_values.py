@@ -21,6 +21,12 @@ JSON_WHITESPACE = " \t\r\n"
 # do not recurse in the regex engine.
 _STRING_LITERAL = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 
+# One object, at most two levels deep, spanning the whole text: the common
+# case, settled by one regex pass without walking the brackets.
+_PLAIN = r'(?:' + _STRING_LITERAL + r'|[^"{}\[\]]++)'
+_INNER = r'(?:\{' + _PLAIN + r'*+\}|\[' + _PLAIN + r'*+\])'
+_SHALLOW_OBJECT = r'^\{(?:' + _PLAIN + r'|' + _INNER + r')*+\}$'
+
 # Optionally signed run of ASCII digits.
 DECIMAL_INTEGER = r"^[+-]?[0-9]+$"
 
@@ -38,6 +44,14 @@ def single_json_object(trimmed: Column, parsed: Column) -> Column:
     remain; the object is the whole text when the bracket depth returns to
     zero exactly once, at the last bracket, and the text ends with ``}``.
     """
+    starts = parsed.isNotNull() & trimmed.startswith("{") & trimmed.endswith("}")
+    shallow = trimmed.rlike(_SHALLOW_OBJECT)
+    return starts & F.when(shallow, F.lit(True)).otherwise(_closes_at_end(trimmed))
+
+
+def _closes_at_end(trimmed: Column) -> Column:
+    """Whether a text that starts with a valid JSON object has nothing after
+    it, by walking its brackets outside string literals."""
     skeleton = F.regexp_replace(trimmed, _STRING_LITERAL, "s")
     brackets = F.regexp_replace(skeleton, r"[^\[\]{}]", "")
     walk = F.aggregate(
@@ -50,13 +64,7 @@ def single_json_object(trimmed: Column, parsed: Column) -> Column:
             ).otherwise(0)).alias("closes"),
         ),
     )
-    return (
-        parsed.isNotNull()
-        & trimmed.startswith("{")
-        & skeleton.endswith("}")
-        & (walk["depth"] == 0)
-        & (walk["closes"] == 1)
-    )
+    return skeleton.endswith("}") & (walk["depth"] == 0) & (walk["closes"] == 1)
 
 
 def json_type(parsed: Column, path: str) -> Column:
