@@ -342,3 +342,6 @@ ORACLES["job_province_report"] = _upsert_after(
 ORACLES["job_province_report_from_ranges"] = _upsert_after(
     f"WITH {PARSED_LOG},{RANGE_LOOKUP},\ntotals AS (SELECT x_province AS province, nu,"
     " count(*) AS counts FROM by_range GROUP BY ALL)")
+
+# The incremental daily table ends equal to the daily report.
+ORACLES["job_daily_os_report_incremental"] = ORACLES["count_by_os_nu_daily"]
