@@ -57,7 +57,8 @@ def running_count(df: DataFrame, keys: list[str], order: list[str],
     group alone would send a whole group, possibly a third of the data, to
     one task. Instead the rows are range-partitioned on ``order`` into
     ``num_ranges`` slices; each slice numbers its own rows per group, and a
-    small table of per-slice group sizes gives each slice its offset.
+    small table of per-slice group sizes (slices x groups rows) gives each
+    slice its offset. Only that small table is ever grouped by key alone.
     """
     spark = df.sparkSession
     if num_ranges is None:
@@ -65,7 +66,10 @@ def running_count(df: DataFrame, keys: list[str], order: list[str],
     sliced = (df.repartitionByRange(num_ranges, *order)
               .withColumn("_slice", F.spark_partition_id()))
     local = Window.partitionBy("_slice", *keys).orderBy(*order)
-    numbered = sliced.withColumn("_local", F.row_number().over(local))
+    # Saved once (a reliable checkpoint in the cluster's checkpoint folder):
+    # both the slice sizes and the final rows read the same numbering, and a
+    # lost executor recomputes nothing upstream of it.
+    numbered = sliced.withColumn("_local", F.row_number().over(local)).checkpoint(eager=True)
     sizes = numbered.groupBy("_slice", *keys).agg(F.max("_local").alias("_size"))
     before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(
         Window.unboundedPreceding, -1)

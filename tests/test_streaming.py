@@ -91,3 +91,24 @@ def test_ingest_drops_redelivered_lines(spark):
     assert [(r["file_name"], r["line_no"], r["nu"]) for r in events] == [("f1", 1, 1)]
     bad = spark.read.parquet(f"{work}/bad").collect()
     assert [(r["line_no"], r["value"]) for r in bad] == [(2, "not json")]
+
+
+def test_log_report_stream_resumes_and_matches_batch(spark):
+    from accesslens.streaming import jobs as SJ
+    from accesslens.plans import jobs as J
+    from accesslens.sinks.text import read_lines_back
+
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    first = ['{"event":"startup","nu":1}', '{"event":"startup","nu":0}', "not json", "",
+             '{"event":"browse","nu":1}']
+    second = ['{"event":"startup","nu":1}', '{"event":"startup","nu":"1"}', '{"nu":"x"}']
+    _feed(f"{work}/in", [first])
+    SJ.new_user_report_stream(spark, f"{work}/in", f"{work}/out", f"{work}/state")
+    _feed(f"{work}/in", [second], start=1)
+    SJ.new_user_report_stream(spark, f"{work}/in", f"{work}/out", f"{work}/state")
+    lines = {r["line"] for r in read_lines_back(spark, f"{work}/out").collect()}
+    assert {"(1,1)", "(0,1)", "(1,3)"} <= lines
+    bad = sorted(r["value"] for r in SJ.quarantined(spark, f"{work}/state/parsed").collect())
+    assert bad == sorted(['{"nu":"x"}', "not json"])
+    batch = J.new_user_report(spark, J.LogInput(f"{work}/in", "text"), f"{work}/batch_out")
+    assert sorted(tuple(r) for r in batch.collect()) == [(0, 1), (1, 3)]
