@@ -209,3 +209,11 @@ def approx_distinct_users_by_os_nu(spark: SparkSession, data_dir: str,
     agg = startup_rows(spark, data_dir, ()).groupBy("os", "nu").agg(
         F.approx_count_distinct("uid", rsd).alias("users_est"))
     return agg.select("os", "nu", F.col("users_est").cast("double").alias("users_est"))
+
+
+def startup_volume_anomalies(spark: SparkSession, data_dir: str,
+                             threshold: float = 4.0) -> DataFrame:
+    """Hours whose startup counts per (os, nu) stray from the usual level of
+    that hour of day (robust score beyond ``threshold``)."""
+    from accesslens.operators.anomalies import startup_volume_anomalies as flag
+    return flag(startup_rows(spark, data_dir, ()), ["os"], threshold)
