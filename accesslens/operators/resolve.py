@@ -98,3 +98,17 @@ def geo_lookup_live(events: DataFrame, endpoint: str, fetcher_factory: Callable,
     lookup = live_lookup(events, endpoint, fetcher_factory, tasks, max_concurrency,
                          timeout).checkpoint(eager=True)
     return G.enrich_from_replies(events, lookup)
+
+
+def backfill_replies(events: DataFrame, stored: DataFrame, replies_path: str, endpoint: str,
+                     fetcher_factory: Callable, tasks: int, max_concurrency: int = 4,
+                     timeout: float = 5.0) -> DataFrame:
+    """Ask the service once for every address of ``events`` that has no
+    stored reply of any status, and append the answers to the replies table
+    at ``replies_path`` with new request ids. Returns the request list."""
+    requests = G.addresses_without_reply(events, stored.select("ip")).select(
+        "ip", "events", G.request_url(endpoint, F.col("ip")).alias("url")).checkpoint(eager=True)
+    replies = fetch_replies(requests, fetcher_factory, tasks, max_concurrency, timeout)
+    last = stored.agg(F.max("request_id")).first()[0] or 0
+    append_replies(number_replies(replies, last), replies_path)
+    return requests

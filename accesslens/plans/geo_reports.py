@@ -63,7 +63,7 @@ def geo_lookup_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 def job_geo_reply_backfill(spark: SparkSession, data_dir: str,
                            endpoint: str = DEFAULT_ENDPOINT) -> DataFrame:
     """The request list of a lookup run: addresses never asked, with their
-    event counts and request address (see :mod:`accesslens.sinks.replies`
+    event counts and request address (see ``operators.resolve.backfill_replies``
     for the run that fetches and appends the replies)."""
     backlog = geo_lookup_backlog(spark, data_dir)
     return backlog.select("ip", "events", G.request_url(endpoint, F.col("ip")).alias("url"))

@@ -60,3 +60,29 @@ def test_spike_and_outage_hours_are_flagged(spark):
     flagged = A.startup_volume_anomalies(events, ["os"]).collect()
     hours = sorted(int(r["hour_start"].timestamp() * 1000 - base) // hour for r in flagged)
     assert hours == [24 * 5 + 3, 24 * 7 + 9]
+
+
+def test_backfill_appends_once_per_missing_address(spark):
+    import tempfile
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/replies"
+    stored = spark.createDataFrame([(7, "10.0.0.1", 500, "x")],
+                                   "request_id long, ip string, status int, body string"
+                                   ).withColumn("fetched_at", F.current_timestamp())
+    stored.write.parquet(path)
+    events = spark.createDataFrame([("10.0.0.1", 1), ("10.0.0.4", 2), ("10.0.0.4", 3),
+                                    (None, 4)], "ip string, time long")
+    requests = R.backfill_replies(events, spark.read.parquet(path), path,
+                                  "https://geo.example.invalid/ip", _service(), tasks=2)
+    assert [(r["ip"], r["events"]) for r in requests.collect()] == [("10.0.0.4", 2)]
+    rows = sorted((r["request_id"], r["ip"], r["status"]) for r in spark.read.parquet(path).collect())
+    assert rows[0] == (7, "10.0.0.1", 500) and rows[1][1:] == ("10.0.0.4", 200)
+    assert rows[1][0] > 7 and len(rows) == 2
+
+
+def test_form_encoding_matches_python(spark):
+    from urllib.parse import quote_plus
+    from accesslens.operators.geo import form_encode
+    texts = ["10.0.0.1", " 10.0.0.1", "fe80::1", "a b*~", "中国", "x&y=z/%"]
+    df = spark.createDataFrame([(t,) for t in texts], "ip string")
+    got = [r[0] for r in df.select(form_encode(df["ip"])).collect()]
+    assert got == [quote_plus(t) for t in texts]
