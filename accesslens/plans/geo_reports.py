@@ -97,12 +97,12 @@ def geo_range_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.range_misses(startup_rows(spark, data_dir, ()), read_ip_ranges(spark, data_dir))
 
 
-def approx_distinct_ips_by_province(spark: SparkSession, data_dir: str,
-                                    rsd: float = 0.005) -> DataFrame:
-    """Estimated distinct client addresses per range-based province."""
-    agg = enriched_by_ranges(spark, data_dir, ()).groupBy("province").agg(
-        F.approx_count_distinct("ip", rsd).alias("ips_est"))
-    return agg.select("province", F.col("ips_est").cast("double").alias("ips_est"))
+def approx_distinct_ips_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct client addresses per range-based province: a
+    HyperLogLog++ sketch per group, exact counts for small groups."""
+    from accesslens.operators.sketches import distinct_estimates
+    return distinct_estimates(enriched_by_ranges(spark, data_dir, ()), ["province"], "ip",
+                              "ips_est")
 
 
 def geo_source_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:

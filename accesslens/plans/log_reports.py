@@ -201,14 +201,12 @@ def late_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ approximate
 
-def approx_distinct_users_by_os_nu(spark: SparkSession, data_dir: str,
-                                   rsd: float = 0.005) -> DataFrame:
-    """Estimated distinct non-null users behind startup events per (os, nu),
-    with a HyperLogLog++ sketch of relative standard deviation ``rsd`` per
-    group (merged across tasks, so state stays a few kilobytes per group)."""
-    agg = startup_rows(spark, data_dir, ()).groupBy("os", "nu").agg(
-        F.approx_count_distinct("uid", rsd).alias("users_est"))
-    return agg.select("os", "nu", F.col("users_est").cast("double").alias("users_est"))
+def approx_distinct_users_by_os_nu(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct non-null users behind startup events per (os, nu):
+    a HyperLogLog++ sketch per group, exact counts for small groups."""
+    from accesslens.operators.sketches import distinct_estimates
+    return distinct_estimates(startup_rows(spark, data_dir, ()), ["os", "nu"], "uid",
+                              "users_est")
 
 
 def startup_volume_anomalies(spark: SparkSession, data_dir: str,

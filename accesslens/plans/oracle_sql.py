@@ -345,3 +345,14 @@ ORACLES["job_province_report_from_ranges"] = _upsert_after(
 
 # The incremental daily table ends equal to the daily report.
 ORACLES["job_daily_os_report_incremental"] = ORACLES["count_by_os_nu_daily"]
+
+# Exact distinct counts the approximate reports are held to (within 5%, or
+# 1% for groups under 1,000).
+EXACT_DISTINCT = {
+    "approx_distinct_users_by_os_nu": _with(
+        "SELECT os, nu, CAST(count(DISTINCT uid) AS DOUBLE) AS users_est FROM startup"
+        " GROUP BY os, nu"),
+    "approx_distinct_ips_by_province": _with(
+        "SELECT x_province AS province, CAST(count(DISTINCT ip) AS DOUBLE) AS ips_est"
+        " FROM by_range GROUP BY ALL", "," + RANGE_LOOKUP),
+}

@@ -18,3 +18,13 @@ def test_distinct_estimates_within_bounds(spark):
     for name, n in groups.items():
         limit = 0.01 if n < 1000 else 0.05
         assert abs(est[name] - n) / n <= limit, (name, est[name])
+
+
+def test_hybrid_estimates_exact_for_small_groups(spark):
+    from accesslens.operators.sketches import distinct_estimates
+    rows = [("a", str(i % 37)) for i in range(500)] + [("b", None), (None, "x"), (None, "y")]
+    big = spark.range(30000).select(F.lit("c").alias("g"), (F.col("id") % 20000).cast("string").alias("u"))
+    df = spark.createDataFrame(rows, "g string, u string").unionByName(big)
+    got = {r["g"]: r["n"] for r in distinct_estimates(df, ["g"], "u", "n", exact_below=5000).collect()}
+    assert got["a"] == 37 and got["b"] == 0 and got[None] == 2
+    assert abs(got["c"] - 20000) / 20000 <= 0.05

@@ -68,3 +68,21 @@ REPORTS = {
 def test_report_matches_sql(spark, data_root, name, folder):
     data_dir = f"{data_root}/{folder}"
     compare(REPORTS[name](spark, data_dir), data_dir, ORACLES[name])
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,fn", [
+    ("approx_distinct_users_by_os_nu", log_reports.approx_distinct_users_by_os_nu),
+    ("approx_distinct_ips_by_province", geo_reports.approx_distinct_ips_by_province),
+])
+def test_distinct_estimates_within_bounds(spark, data_root, folder, name, fn):
+    from accesslens.plans.oracle_sql import EXACT_DISTINCT
+    from oracle_compare import duckdb_rows
+    data_dir = f"{data_root}/{folder}"
+    _, exact = duckdb_rows(data_dir, EXACT_DISTINCT[name])
+    truth = {tuple(r[:-1]): r[-1] for r in exact}
+    got = {tuple(r[:-1]): r[-1] for r in fn(spark, data_dir).collect()}
+    assert set(got) == set(truth)
+    for key, n in truth.items():
+        bound = 0.01 if n < 1000 else 0.05
+        assert abs(got[key] - n) <= bound * max(n, 1), (key, got[key], n)
