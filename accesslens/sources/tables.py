@@ -16,18 +16,28 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
+_SPLITS: dict[tuple[str, str], int] = {}
+
+
+def spread(df: DataFrame, key: str | None = None) -> DataFrame:
     """Round-robin small inputs over all cores.
 
     A small file is often one Parquet row group, which only one task can
     read, while the per-line JSON parse is the costly part of every log job.
     Inputs with at least as many splits as the cluster has cores (any large
-    input) are left untouched, so this never adds a shuffle at scale.
+    input) are left untouched, so this never adds a shuffle at scale. With
+    ``key`` (the input path) the split count is looked up once per session.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    sc = df.sparkSession.sparkContext
+    cores = sc.defaultParallelism
+    memo = (sc.applicationId, key) if key else None
+    if memo is not None and memo in _SPLITS:
+        splits = _SPLITS[memo]
+    else:
+        splits = df.rdd.getNumPartitions()
+        if memo is not None:
+            _SPLITS[memo] = splits
+    return df.repartition(cores) if splits < cores else df
 
 
 def _read(spark: SparkSession, data_dir: str, name: str, schema: T.StructType,
@@ -42,7 +52,7 @@ def read_log_lines(spark: SparkSession, data_dir: str,
                    spread_small: bool = True) -> DataFrame:
     """Raw access-log lines: file_name, line_no, arrived_at, value."""
     df = _read(spark, data_dir, "app_log_lines", S.LOG_LINE_SCHEMA, columns)
-    return spread(df) if spread_small else df
+    return spread(df, table_path(data_dir, "app_log_lines")) if spread_small else df
 
 
 def read_feed_lines(spark: SparkSession, data_dir: str,
