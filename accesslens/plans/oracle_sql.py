@@ -356,3 +356,12 @@ EXACT_DISTINCT = {
         "SELECT x_province AS province, CAST(count(DISTINCT ip) AS DOUBLE) AS ips_est"
         " FROM by_range GROUP BY ALL", "," + RANGE_LOOKUP),
 }
+
+# Request addresses use the reports' default endpoint.
+_ENDPOINT = "https://geo.example.invalid/v3/ip"
+_URL = f"'{_ENDPOINT}?ip=' || replace(url_encode(ip), '%20', '+') || '&output=json'"
+ORACLES["geo_request_urls"] = _with(
+    f"SELECT ip, {_URL} AS url FROM (SELECT DISTINCT ip FROM startup WHERE ip IS NOT NULL)")
+ORACLES["job_geo_reply_backfill"] = _with(
+    f"SELECT ip, count(*) AS events, {_URL} AS url FROM startup"
+    " WHERE ip IS NOT NULL AND ip NOT IN (SELECT ip FROM geo_replies) GROUP BY ip")
