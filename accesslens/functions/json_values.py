@@ -1,7 +1,8 @@
 """Column expressions that validate and read JSON text exactly.
 
-Spark's ``try_parse_json`` turns text into a VARIANT on the JVM side. Two
-details need care for a whole-line accept-or-reject rule:
+JSON is read on the JVM side (``from_json`` with VARIANT-typed fields, or
+``try_parse_json``). Two details need care for a whole-line accept-or-reject
+rule:
 
 * the parser stops after the first complete value, so text after the
   closing brace must be detected separately (``single_json_object``);
@@ -35,16 +36,18 @@ def trim_json_whitespace(text: Column) -> Column:
     return F.btrim(text, F.lit(JSON_WHITESPACE))
 
 
-def single_json_object(trimmed: Column, parsed: Column) -> Column:
+def single_json_object(trimmed: Column, valid_start: Column) -> Column:
     """True when ``trimmed`` is exactly one JSON object and nothing else.
 
-    ``parsed`` is ``try_parse_json(trimmed)``; it is non-null when a valid
-    JSON value starts the text. The value is an object when the text starts
-    with ``{``. With string literals blanked out, only structural brackets
-    remain; the object is the whole text when the bracket depth returns to
-    zero exactly once, at the last bracket, and the text ends with ``}``.
+    ``valid_start`` tells that a JSON parser read a valid value from the
+    start of the text (parsers stop after the first value). The value is an
+    object when the text starts with ``{``. Whether anything follows it is
+    settled by one regex pass for objects up to two levels deep, else by
+    walking the brackets outside string literals: the object is the whole
+    text when the depth returns to zero exactly once, at the last bracket,
+    and the text ends with ``}``.
     """
-    starts = parsed.isNotNull() & trimmed.startswith("{") & trimmed.endswith("}")
+    starts = valid_start & trimmed.startswith("{") & trimmed.endswith("}")
     shallow = trimmed.rlike(_SHALLOW_OBJECT)
     return starts & F.when(shallow, F.lit(True)).otherwise(_closes_at_end(trimmed))
 
@@ -67,10 +70,12 @@ def _closes_at_end(trimmed: Column) -> Column:
     return skeleton.endswith("}") & (walk["depth"] == 0) & (walk["closes"] == 1)
 
 
-def json_type(parsed: Column, path: str) -> Column:
+def json_type(parsed: Column, path: str = "$") -> Column:
     """JSON type name of the value at ``path``: NULL when absent, ``VOID`` for
     JSON null, ``STRING``, ``BIGINT`` for integers within 64 bits, ``DECIMAL(..)``
     or ``DOUBLE`` for other numbers, ``BOOLEAN``, ``OBJECT<..>``, ``ARRAY<..>``."""
+    if path == "$":
+        return F.schema_of_variant(parsed)
     return F.schema_of_variant(F.try_variant_get(parsed, path, "variant"))
 
 

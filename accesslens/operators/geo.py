@@ -55,7 +55,7 @@ def reply_fields(replies: DataFrame) -> DataFrame:
             body.alias("_body"), F.try_parse_json(body).alias("_parsed")))),
     )
     parsed = F.col("_parsed")
-    ok = (F.col("status") == 200) & single_json_object(F.col("_body"), parsed)
+    ok = (F.col("status") == 200) & single_json_object(F.col("_body"), parsed.isNotNull())
     ok = F.coalesce(ok, F.lit(False))
     return staged.select(
         *replies.columns,

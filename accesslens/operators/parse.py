@@ -7,14 +7,16 @@ report reads, rejects the line. Each line gets a status:
 * ``ok``: one JSON object whose known keys have the right types;
 * ``bad``: anything else; set aside with its raw text.
 
-The JSON text is parsed once per line, inside a generator so that filters
-on the status are not pushed below it and do not parse the text again.
+The JSON text is read once per line (``from_json`` with the known keys as
+VARIANT values), inside a generator so that filters on the status are not
+pushed below it and do not parse the text again.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from accesslens.functions.json_values import (
     json_type,
@@ -35,10 +37,25 @@ def _int_target(name: str) -> str:
     return "int" if EVENT_INT_FIELDS[name] == 32 else "bigint"
 
 
-def _path(name: str) -> str:
-    if name.startswith("product_"):
-        return f"$.product.{name[len('product_'):]}"
-    return f"$.{name}"
+# Top-level keys of an access event, as written in the log.
+EVENT_FIELDS = ("device", "deviceType", "os", "event", "net", "channel", "uid",
+                "nu", "nu2", "ip", "time", "version", "province", "city", "product")
+
+
+# Known keys read as VARIANT values, so that their JSON types can be checked;
+# unknown keys are skipped by the reader.
+_READ_SCHEMA = T.StructType(
+    [T.StructField(name, T.VariantType()) for name in EVENT_FIELDS]
+    + [T.StructField("_corrupt_record", T.StringType())])
+# Strict JSON: no single quotes, NaN or leading zeros; a syntax error marks
+# the whole line in the corrupt-record column instead of failing.
+_READ_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": "_corrupt_record",
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "allowNumericLeadingZeros": "false",
+}
 
 
 def parse_access(lines: DataFrame, value_col: str = "value",
@@ -65,19 +82,26 @@ def parse_access(lines: DataFrame, value_col: str = "value",
         F.inline(F.array(F.struct(
             value.isNull().alias("_null"),
             trimmed.alias("_trimmed"),
-            F.try_parse_json(trimmed).alias("_parsed"),
+            F.from_json(trimmed, _READ_SCHEMA, _READ_OPTIONS).alias("_read"),
         ))),
     )
-    parsed, trimmed = F.col("_parsed"), F.col("_trimmed")
-    per_field = [single_json_object(trimmed, parsed).alias("_object"),
-                 json_type(parsed, "$.product").alias("_t_product")]
+    read, trimmed = F.col("_read"), F.col("_trimmed")
+    valid_start = read.isNotNull() & read["_corrupt_record"].isNull()
+    product = read["product"]
+    per_field = [single_json_object(trimmed, valid_start).alias("_object"),
+                 json_type(product).alias("_t_product")]
     for name in EVENT_COLUMNS:
-        path = _path(name)
-        per_field.append(json_type(parsed, path).alias(f"_t_{name}"))
-        per_field.append(F.try_variant_get(parsed, path, "string").alias(f"_s_{name}"))
+        if name.startswith("product_"):
+            sub = f"$.{name[len('product_'):]}"
+            per_field.append(json_type(product, sub).alias(f"_t_{name}"))
+            per_field.append(F.try_variant_get(product, sub, "string").alias(f"_s_{name}"))
+            continue
+        field = read[name]
+        per_field.append(json_type(field).alias(f"_t_{name}"))
+        per_field.append(F.try_variant_get(field, "$", "string").alias(f"_s_{name}"))
         if name in EVENT_INT_FIELDS:
             per_field.append(
-                F.try_variant_get(parsed, path, _int_target(name)).alias(f"_n_{name}"))
+                F.try_variant_get(field, "$", _int_target(name)).alias(f"_n_{name}"))
     stage2 = stage1.select(
         *keep, "_null", "_trimmed",
         F.inline(F.array(F.struct(*per_field))),
