@@ -62,15 +62,17 @@ def start_quarantine(lines: DataFrame, checkpoint: str, path: str,
 
 
 def _partial_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Rows per (province, nu) within one task's share of a micro-batch."""
-    parts = [b[["province", "nu"]] for b in batches]
-    if not parts:
+    """Rows per (province, nu) within one task's share of a micro-batch,
+    summed batch by batch so only the per-key counts are held."""
+    total = None
+    for batch in batches:
+        if batch.empty:
+            continue
+        counted = batch.groupby(["province", "nu"], dropna=False, sort=False).size()
+        total = counted if total is None else total.add(counted, fill_value=0)
+    if total is None:
         return
-    frame = pd.concat(parts, ignore_index=True)
-    if frame.empty:
-        return
-    counted = frame.groupby(["province", "nu"], dropna=False, sort=False).size()
-    out = counted.reset_index(name="n")
+    out = total.reset_index(name="n")
     out["nu"] = out["nu"].astype("int32")
     out["n"] = out["n"].astype("int64")
     yield out
