@@ -7,6 +7,7 @@ from py4j.protocol import Py4JJavaError
 from accesslens.operators import feed as D
 from brute_force import split_feed_line
 
+# Feed lines made up for the test; the bad ones are broken on purpose.
 GOOD = {"a,1": ("a", 1), "a,1,extra": ("a", 1), ",1": ("", 1), "a,+1": ("a", 1),
         "a,-1": ("a", -1), "Ésvia ,0": ("Ésvia ", 0), "a,2147483647": ("a", 2147483647)}
 BAD = ["a", "a,", "a,x", "a, 1", "a,3000000000", "", "a,,1", ",", "a,1 "]

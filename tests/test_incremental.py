@@ -12,6 +12,7 @@ def test_rerunning_a_day_does_not_double_it(spark):
     store = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     day_ms = 86_400_000
     t0 = 1_790_000_000_000 // day_ms * day_ms
+    # made-up log lines, one deliberately broken
     rows = [("2026-09-22 10:00:00", f'{{"event":"startup","os":"A","time":{t0 + 5}}}'),
             ("2026-09-22 11:00:00", f'{{"event":"startup","os":"A","time":{t0 + 6}}}'),
             # a late line: arrives two days later, counts on its own day

@@ -23,7 +23,8 @@ LOG = [
     '{"os":"iOS","event":"startup","nu":1,"version":"V2","product":5}',
 ]
 
-# Edge lines and their expected status.
+# Edge lines and their expected status; made up for the test, including
+# deliberately broken JSON.
 EDGES = {
     '  {"nu":1}\t': "ok",
     "null": "blank",

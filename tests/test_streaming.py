@@ -30,6 +30,7 @@ def _feed(folder, batches, start=0):
 
 def test_keyed_and_running_counts_over_two_batches(spark):
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # made-up feed lines, one deliberately bad
     _feed(f"{work}/in", [["a,1", "a,1", "b,0", "bad"], ["a,1"]])
     SF.start_keyed_count(stream_lines(spark, f"{work}/in", max_files_per_trigger=1),
                          f"{work}/ck1", epoch_table_writer(f"{work}/changes")).awaitTermination()
@@ -67,6 +68,7 @@ def test_restart_resumes_and_replay_leaves_table_unchanged(spark):
 
 def test_ingest_drops_redelivered_lines(spark):
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # made-up log lines, one deliberately broken
     rows = [("f1", 1, "2026-10-01 00:00:00", '{"nu":1}'),
             ("f1", 2, "2026-10-01 00:00:00", "not json"),
             ("f1", 3, "2026-10-01 00:00:00", ""),
@@ -99,6 +101,7 @@ def test_log_report_stream_resumes_and_matches_batch(spark):
     from accesslens.sinks.text import read_lines_back
 
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # made-up log lines, some deliberately broken
     first = ['{"event":"startup","nu":1}', '{"event":"startup","nu":0}', "not json", "",
              '{"event":"browse","nu":1}']
     second = ['{"event":"startup","nu":1}', '{"event":"startup","nu":"1"}', '{"nu":"x"}']
