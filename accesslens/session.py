@@ -50,3 +50,23 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder path below the checkpoint root, unique to this call."""
     return f"{checkpoint_root(spark)}/accesslens/{name}-{uuid.uuid4().hex}"
+
+
+def ship_package(spark: SparkSession, folder: str) -> str:
+    """Zip this package into ``folder`` and add it to the session's Python
+    files, so executors can import it (for clusters where it is not
+    installed on every node). Returns the zip path."""
+    import os
+    import zipfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    root = os.path.dirname(package_dir)
+    target = os.path.join(folder, "accesslens.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    path = os.path.join(base, name)
+                    zf.write(path, os.path.relpath(path, root))
+    spark.sparkContext.addPyFile(target)
+    return target

@@ -3,7 +3,7 @@ import tempfile
 
 import pytest
 
-from accesslens.session import build_session
+from accesslens.session import build_session, ship_package
 
 
 @pytest.fixture(scope="session")
@@ -15,6 +15,7 @@ def spark():
     if not (session.conf.get("spark.checkpoint.dir", None)
             or session.sparkContext.getCheckpointDir()):
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    ship_package(session, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     yield session
     session.stop()
 
