@@ -17,12 +17,14 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from accesslens.functions.render import access_record
 from accesslens.operators import counts as C
 from accesslens.operators import feed as D
 from accesslens.operators import geo as G
 from accesslens.operators import parse as P
+from accesslens.schema import EVENT_SCHEMA
 from accesslens.session import new_work_dir
 from accesslens.sinks import kv_hash as H
 from accesslens.sinks import sql_table as Q
@@ -196,10 +198,9 @@ def log_to_table(spark: SparkSession, lines: DataFrame, table_path: str,
     writes one file per date it holds and no date is funnelled through a
     single task.
     """
-    parsed = P.parse_access(lines, keep=("file_name", "line_no", "value"))
-    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = parse_once(lines, tuple(P.EVENT_COLUMNS))
     quarantine(parsed, quarantine_path)
-    events = P.drop_malformed(parsed).withColumn("event_date", P.event_date(F.col("time")))
+    events = _ok(parsed).withColumn("event_date", P.event_date(F.col("time")))
     (events.select(*LOG_TABLE_COLUMNS).sortWithinPartitions("event_date")
      .write.mode("overwrite").partitionBy("event_date").parquet(table_path))
     parsed.unpersist()
@@ -207,8 +208,7 @@ def log_to_table(spark: SparkSession, lines: DataFrame, table_path: str,
 
 
 def read_log_table(spark: SparkSession, table_path: str) -> DataFrame:
-    from accesslens.schema import EVENT_SCHEMA
-    from pyspark.sql import types as T
+    """The typed table written by :func:`log_to_table`."""
     schema = T.StructType(
         [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType())]
         + list(EVENT_SCHEMA.fields) + [T.StructField("event_date", T.DateType())])

@@ -17,8 +17,7 @@ from accesslens.operators import parse as P
 from accesslens.operators import quality as Q
 from accesslens.sources.tables import read_log_lines
 
-EVENT_OUT = ("file_name", "line_no") + tuple(
-    c for c in P.EVENT_COLUMNS)
+EVENT_OUT = ("file_name", "line_no") + tuple(P.EVENT_COLUMNS)
 
 
 def parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:

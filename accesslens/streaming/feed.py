@@ -19,18 +19,11 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from accesslens.operators import feed as D
 from accesslens.operators.counts import DEFAULT_CHUNK
+from accesslens.streaming.sinks import apply_trigger
 
 KEY_SCHEMA = "province string, nu int"
 
 
-def _trigger(writer, available_now: bool, processing_time: str | None):
-    if available_now:
-        return writer.trigger(availableNow=True)
-    if processing_time:
-        return writer.trigger(processingTime=processing_time)
-    return writer
-
-
 def start_keyed_count(lines: DataFrame, checkpoint: str,
                       on_changes: Callable[[DataFrame, int], None],
                       available_now: bool = True, processing_time: str | None = None,
@@ -47,7 +40,7 @@ def start_keyed_count(lines: DataFrame, checkpoint: str,
               .option("checkpointLocation", checkpoint).foreachBatch(on_changes))
     if name:
         writer = writer.queryName(name)
-    return _trigger(writer, available_now, processing_time).start()
+    return apply_trigger(writer, available_now, processing_time).start()
 
 
 def start_quarantine(lines: DataFrame, checkpoint: str, path: str,
@@ -58,7 +51,7 @@ def start_quarantine(lines: DataFrame, checkpoint: str, path: str,
     bad = D.rejected_delimited_lines(lines)
     writer = (bad.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", path))
-    return _trigger(writer, available_now, processing_time).start()
+    return apply_trigger(writer, available_now, processing_time).start()
 
 
 def _partial_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -120,7 +113,7 @@ def start_running_totals(lines: DataFrame, checkpoint: str, path: str,
     """Append :func:`running_totals_stream` to a Parquet table, exactly once."""
     writer = (running_totals_stream(lines).writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", path))
-    return _trigger(writer, available_now, processing_time).start()
+    return apply_trigger(writer, available_now, processing_time).start()
 
 
 RUNNING_SCHEMA = T.StructType([

@@ -24,13 +24,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from accesslens.functions.render import tuple_line
+from accesslens.operators import geo as G
 from accesslens.operators import parse as P
 from accesslens.schema import EVENT_SCHEMA, LOG_LINE_SCHEMA
 from accesslens.sinks import kv_hash as H
 from accesslens.sources.text import stream_lines
-from accesslens.streaming.feed import _trigger
-from accesslens.streaming.sinks import hash_writer, upsert_writer
-from accesslens.functions.render import tuple_line
+from accesslens.streaming.sinks import apply_trigger, hash_writer, upsert_writer
 
 PARSED_SCHEMA = T.StructType(
     [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType()),
@@ -65,7 +65,7 @@ def start_parse_stage(lines: DataFrame, checkpoint: str, parsed_path: str,
     writer = (kept.writeStream.format("parquet").outputMode("append")
               .partitionBy("status")
               .option("checkpointLocation", checkpoint).option("path", parsed_path))
-    return _trigger(writer, available_now, processing_time).start()
+    return apply_trigger(writer, available_now, processing_time).start()
 
 
 def parsed_events(spark: SparkSession, parsed_path: str) -> DataFrame:
@@ -90,7 +90,7 @@ def start_report_stage(events: DataFrame, dims: list[str], checkpoint: str,
     totals = rows.groupBy(*dims, "nu").agg(F.count(F.lit(1)).alias("counts"))
     writer = (totals.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint).foreachBatch(on_changes))
-    return _trigger(writer, available_now, processing_time).start()
+    return apply_trigger(writer, available_now, processing_time).start()
 
 
 def text_lines_writer(path: str, cols: list[str]) -> Callable[[DataFrame, int], None]:
@@ -152,8 +152,6 @@ def province_report_stream(spark: SparkSession, input_folder: str, lookup: DataF
     """Startup events geolocated through a static reply lookup (see
     ``operators.geo.reply_lookup``), per (province, nu), upserted into a SQL
     table."""
-    from accesslens.operators import geo as G
-
     available_now = kw.get("available_now", True)
     parse_q = start_parse_stage(
         log_stream(spark, input_folder, kw.get("input_format", "text"),
@@ -166,6 +164,6 @@ def province_report_stream(spark: SparkSession, input_folder: str, lookup: DataF
     writer = (totals.writeStream.outputMode("update")
               .option("checkpointLocation", f"{work}/checkpoint_province")
               .foreachBatch(upsert_writer(connect, table, ["province", "nu"], ["counts"])))
-    q = _trigger(writer, available_now, None).start()
+    q = apply_trigger(writer, available_now, None).start()
     if available_now:
         q.awaitTermination()

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from accesslens.operators import geo as G
 from accesslens.operators import parse as P
 from accesslens.schema import LOG_LINE_SCHEMA
-from accesslens.streaming.feed import _trigger
+from accesslens.streaming.sinks import apply_trigger, epoch_table_writer
 
 
 def stream_log_files(spark: SparkSession, folder: str,
@@ -39,7 +39,7 @@ def start_keyed_totals(events: DataFrame, dims: list[str], checkpoint: str,
     totals = events.groupBy(*dims).agg(F.count(F.lit(1)).alias("counts"))
     writer = (totals.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint).foreachBatch(on_changes))
-    return _trigger(writer, available_now, processing_time).start()
+    return apply_trigger(writer, available_now, processing_time).start()
 
 
 def version_totals(lines: DataFrame) -> DataFrame:
@@ -65,7 +65,7 @@ def start_append(df: DataFrame, checkpoint: str, path: str, available_now: bool
     """Append a stream to a Parquet table, exactly once (file sink log)."""
     writer = (df.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", path))
-    return _trigger(writer, available_now, processing_time).start()
+    return apply_trigger(writer, available_now, processing_time).start()
 
 
 def deduplicated_lines(lines: DataFrame, delay: str = "1 hour") -> DataFrame:
@@ -84,8 +84,6 @@ def ingest_writer(table_path: str, quarantine_path: str) -> Callable[[DataFrame,
     """foreachBatch writer of parsed lines: ok rows to the typed table, bad
     rows (raw text) to quarantine, blank rows nowhere. Each batch replaces
     its own ``epoch`` partition in both, so a replay is harmless."""
-    from accesslens.streaming.sinks import epoch_table_writer
-
     to_table = epoch_table_writer(table_path)
     to_quarantine = epoch_table_writer(quarantine_path)
 
@@ -109,4 +107,4 @@ def start_ingest(lines: DataFrame, checkpoint: str, table_path: str, quarantine_
     writer = (parsed.writeStream.outputMode("append")
               .option("checkpointLocation", checkpoint)
               .foreachBatch(ingest_writer(table_path, quarantine_path)))
-    return _trigger(writer, available_now, processing_time).start()
+    return apply_trigger(writer, available_now, processing_time).start()

@@ -17,6 +17,16 @@ from accesslens.sinks import kv_hash as H
 from accesslens.sinks import sql_table as Q
 
 
+def apply_trigger(writer, available_now: bool, processing_time: str | None = None):
+    """``availableNow`` (process what has arrived, then stop), a fixed
+    processing-time interval, or Spark's default of back-to-back batches."""
+    if available_now:
+        return writer.trigger(availableNow=True)
+    if processing_time:
+        return writer.trigger(processingTime=processing_time)
+    return writer
+
+
 def epoch_table_writer(path: str) -> Callable[[DataFrame, int], None]:
     """Append each micro-batch to a Parquet table partitioned by ``epoch``;
     a replayed batch overwrites its own partition only."""
