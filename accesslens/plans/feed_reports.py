@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from accesslens.operators import counts as C
 from accesslens.operators import feed as D
@@ -38,3 +39,14 @@ def sink_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     feed disagree."""
     return reconcile(read_province_counts(spark, data_dir),
                      count_csv_by_province_nu(spark, data_dir), keys=["province", "nu"])
+
+
+def sql_table_stale_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored result-table rows whose (province, nu) the feed no longer
+    produces (NULL matching NULL), so stale rows can be reviewed."""
+    table = read_province_counts(spark, data_dir)
+    keys = count_csv_by_province_nu(spark, data_dir).select(
+        F.col("province").alias("_k_province"), F.col("nu").alias("_k_nu"))
+    cond = [table["province"].eqNullSafe(keys["_k_province"]),
+            table["nu"] == keys["_k_nu"]]
+    return table.join(keys, cond, "left_anti").select("province", "nu", "counts")

@@ -117,6 +117,17 @@ def new_user_share_by_os(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.withColumn("share", C.share(F.col("new_startups"), F.col("startups")))
 
 
+def new_user_share_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC event day: startups, those with nu = 1, and their share, the
+    daily trend of the new-user report."""
+    rows = startup_rows(spark, data_dir, ()).select(
+        P.event_date(F.col("time")).alias("event_date"), "nu")
+    agg = rows.groupBy("event_date").agg(
+        F.count(F.lit(1)).alias("startups"),
+        F.count_if(F.col("nu") == 1).alias("new_startups"))
+    return agg.withColumn("share", C.share(F.col("new_startups"), F.col("startups")))
+
+
 # ---------------------------------------------------------- running totals
 
 def running_count(spark: SparkSession, data_dir: str) -> DataFrame:

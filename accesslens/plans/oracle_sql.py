@@ -365,3 +365,12 @@ ORACLES["geo_request_urls"] = _with(
 ORACLES["job_geo_reply_backfill"] = _with(
     f"SELECT ip, count(*) AS events, {_URL} AS url FROM startup"
     " WHERE ip IS NOT NULL AND ip NOT IN (SELECT ip FROM geo_replies) GROUP BY ip")
+
+ORACLES["sql_table_stale_rows"] = (
+    f"WITH {FEED_PARSED}\nSELECT t.province, t.nu, t.counts FROM province_counts_table t"
+    " WHERE NOT EXISTS (SELECT 1 FROM feed_counts f"
+    " WHERE t.province IS NOT DISTINCT FROM f.province AND t.nu = f.nu)")
+ORACLES["new_user_share_daily"] = _with(
+    "SELECT CAST(to_timestamp(floor(time / 1000)) AT TIME ZONE 'UTC' AS DATE) AS event_date,"
+    " count(*) AS startups, count(*) FILTER (WHERE nu = 1) AS new_startups,"
+    " count(*) FILTER (WHERE nu = 1) / count(*) AS share FROM startup GROUP BY 1")

@@ -33,6 +33,8 @@ REPORTS = {
     "rejected_delimited_lines": feed_reports.rejected_delimited_lines,
     "count_csv_by_province_nu": feed_reports.count_csv_by_province_nu,
     "sink_reconcile": feed_reports.sink_reconcile,
+    "sql_table_stale_rows": feed_reports.sql_table_stale_rows,
+    "new_user_share_daily": log_reports.new_user_share_daily,
     "geo_reply_fields": geo_reports.geo_reply_fields,
     "geo_reply_latest": geo_reports.geo_reply_latest,
     "geo_lookup_enrich": geo_reports.geo_lookup_enrich,
