@@ -9,12 +9,13 @@ Two ways to set an event's province and city from its client address:
   wins, then the smallest range id; an address in no range keeps the logged
   values.
 
-Both are many-to-one left joins that never drop or duplicate an event. The
-reply lookup is keyed by address and joined with a shuffle (or a broadcast
-when adaptive execution measures it small). The range lookup is first cut
-into non-overlapping segments that already carry their winning range, then
-joined on a 64k-address bucket plus a BETWEEN test, so the plan is a hash
-join, never a nested loop, and each event meets at most one segment.
+Both are many-to-one left joins that never drop or duplicate an event. Each
+lookup is broadcast when its row count is under a limit, else joined with a
+salted shuffle that spreads hot keys (see :func:`lookup_join`). The range
+lookup is first cut into non-overlapping segments that already carry their
+winning range, then joined on a 64k-address bucket plus a BETWEEN test, so
+the plan is a hash join, never a nested loop, and each event meets at most
+one segment.
 """
 
 from __future__ import annotations
@@ -37,6 +38,39 @@ def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return df
 
 
+# Salts a hot lookup key's rows are spread over when the lookup is joined
+# with a shuffle.
+DEFAULT_SALTS = 16
+
+
+def lookup_join(big: DataFrame, small: DataFrame, keys: list[tuple[str, str]],
+                extra: Column | None = None, how: str = "left",
+                max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                salts: int = DEFAULT_SALTS) -> DataFrame:
+    """Join a many-rows table to a lookup on ``keys`` (pairs of big and small
+    column names; the small side's names must not clash with the big side's).
+
+    A lookup of at most ``max_broadcast_rows`` rows is broadcast, so the big
+    side is never shuffled. A larger one is joined with a shuffle in which
+    every big row gets a salt from a hash of its content and every lookup row
+    is repeated once per salt, so one hot key (a load-test address, a third of
+    all rows) is spread over ``salts`` tasks instead of one.
+    """
+    cond = [big[b] == small[s] for b, s in keys]
+    if extra is not None:
+        cond.append(extra)
+    if small.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
+        return big.join(F.broadcast(small), cond, how)
+    salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(*big.columns), F.lit(salts)))
+    salted_small = small.withColumn(
+        "_lookup_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))))
+    cond = [salted_big[b] == salted_small[s] for b, s in keys]
+    if extra is not None:
+        cond.append(extra)
+    cond.append(salted_big["_salt"] == salted_small["_lookup_salt"])
+    return salted_big.join(salted_small, cond, how).drop("_salt", "_lookup_salt")
+
+
 # ---------------------------------------------------------------- replies
 
 def reply_fields(replies: DataFrame) -> DataFrame:
@@ -89,7 +123,7 @@ def enrich_from_replies(events: DataFrame, lookup: DataFrame) -> DataFrame:
     look = lookup.select(
         F.col("ip").alias("_ip"), F.col("ok").alias("_ok"),
         F.col("province").alias("_province"), F.col("city").alias("_city"))
-    joined = events.join(look, events["ip"] == look["_ip"], "left")
+    joined = lookup_join(events, look, [("ip", "_ip")])
     hit = F.coalesce(F.col("_ok"), F.lit(False))
     out = []
     for c in events.columns:
@@ -98,7 +132,7 @@ def enrich_from_replies(events: DataFrame, lookup: DataFrame) -> DataFrame:
         elif c == "city":
             out.append(F.when(hit, F.col("_city")).otherwise(F.col("city")).alias(c))
         else:
-            out.append(events[c])
+            out.append(F.col(c))
     return joined.select(*out)
 
 
@@ -174,15 +208,16 @@ def range_segments(ranges: DataFrame) -> DataFrame:
 def locate_by_range(events: DataFrame, segments: DataFrame, ip_col: str = "ip") -> DataFrame:
     """Adds ``ip_num`` and the winning ``_range_id``, ``_range_province``,
     ``_range_city`` (NULL when no range matches)."""
-    seg = checked_broadcast(segments.select(
+    seg = segments.select(
         F.col("bucket").alias("_bucket"), "seg_lo", "seg_hi",
         F.col("range_id").alias("_range_id"),
         F.col("province").alias("_range_province"),
-        F.col("city").alias("_range_city")))
-    with_num = events.withColumn("ip_num", ipv4_to_bigint(F.col(ip_col)))
-    cond = ((ip_bucket(with_num["ip_num"]) == seg["_bucket"])
-            & (with_num["ip_num"] >= seg["seg_lo"]) & (with_num["ip_num"] <= seg["seg_hi"]))
-    return with_num.join(seg, cond, "left").drop("_bucket", "seg_lo", "seg_hi")
+        F.col("city").alias("_range_city"))
+    with_num = (events.withColumn("ip_num", ipv4_to_bigint(F.col(ip_col)))
+                .withColumn("_ip_bucket", ip_bucket(F.col("ip_num"))))
+    within = (F.col("ip_num") >= F.col("seg_lo")) & (F.col("ip_num") <= F.col("seg_hi"))
+    joined = lookup_join(with_num, seg, [("_ip_bucket", "_bucket")], extra=within)
+    return joined.drop("_ip_bucket", "_bucket", "seg_lo", "seg_hi")
 
 
 def enrich_from_ranges(events: DataFrame, ranges: DataFrame) -> DataFrame:

@@ -111,3 +111,15 @@ def test_ipv4_numbers(spark):
     df = spark.createDataFrame([(t,) for t in texts], "ip string")
     got = [r[0] for r in df.select(ipv4_to_bigint(df["ip"])).collect()]
     assert got == [ipv4_number(t) for t in texts]
+
+
+def test_salted_lookup_join_keeps_every_row(spark):
+    # a hot key holding most rows, joined without broadcast
+    big = spark.createDataFrame(
+        [(i, "hot" if i % 4 else f"k{i % 7}") for i in range(400)] + [(999, None)],
+        "n int, k string")
+    small = spark.createDataFrame([("hot", 1), ("k0", 2), ("k3", 3)], "_k string, v int")
+    salted = G.lookup_join(big, small, [("k", "_k")], max_broadcast_rows=1, salts=5)
+    plain = big.join(small, big["k"] == small["_k"], "left")
+    assert sorted(tuple(r) for r in salted.select("n", "k", "v").collect()) == \
+        sorted(tuple(r) for r in plain.select("n", "k", "v").collect())
