@@ -274,21 +274,50 @@ def range_overlaps(ranges: DataFrame) -> DataFrame:
     return overlaps.unionByName(inverted)
 
 
-def coalesce_ranges(ranges: DataFrame) -> DataFrame:
+def coalesce_ranges(ranges: DataFrame, num_slices: int | None = None) -> DataFrame:
     """Maximal runs of consecutive addresses per exact (province, city), NULL
     city equal to NULL: ranges that overlap or touch merge, transitively.
 
-    Gaps-and-islands over each group sorted by ``ip_lo``: a range starts a
-    new run when it begins after the largest end seen so far plus one. The
-    range table is a fixed-size dimension, so one group per task is fine.
+    Gaps and islands: in ``ip_lo`` order, a range starts a new run when it
+    begins after the largest end seen so far in its group plus one. The
+    ranges are range-partitioned on (province, city, ip_lo) into slices, so
+    no group has to fit one task: each slice works out its own part, and a
+    small table of per-slice, per-group figures (largest end, runs started)
+    carries the largest end and the run count over from earlier slices.
     """
     keys = ["province", "city"]
-    w = Window.partitionBy(*keys).orderBy("ip_lo", "ip_hi", "range_id")
-    prev_end = F.max("ip_hi").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    starts = valid_ranges(ranges).select(
-        *keys, "ip_lo", "ip_hi", "range_id",
-        F.when(prev_end.isNull() | (F.col("ip_lo") > prev_end + 1), 1).otherwise(0).alias("_new"))
-    runs = starts.withColumn("_run", F.sum("_new").over(w))
+    order = ["ip_lo", "ip_hi", "range_id"]
+    spark = ranges.sparkSession
+    if num_slices is None:
+        num_slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sliced = (valid_ranges(ranges).select(*keys, *order)
+              .repartitionByRange(num_slices, *keys, *order)
+              .withColumn("_slice", F.spark_partition_id())
+              .checkpoint(eager=True))
+    in_slice = Window.partitionBy("_slice", *keys).orderBy(*order)
+    local = sliced.withColumn(
+        "_prev_end", F.max("ip_hi").over(in_slice.rowsBetween(Window.unboundedPreceding, -1)))
+    per_slice = sliced.groupBy("_slice", *keys).agg(F.max("ip_hi").alias("_slice_end"))
+    before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(
+        Window.unboundedPreceding, -1)
+    carried = per_slice.select(
+        F.col("_slice").alias("_c_slice"), *[F.col(k).alias(f"_c_{k}") for k in keys],
+        F.max("_slice_end").over(before).alias("_end_before"))
+    cond = [F.col("_slice") == F.col("_c_slice")] + [
+        F.col(k).eqNullSafe(F.col(f"_c_{k}")) for k in keys]
+    seen_end = F.greatest(F.col("_prev_end"), F.col("_end_before"))
+    flagged = local.join(carried, cond, "inner").select(
+        "_slice", *keys, *order,
+        F.when(seen_end.isNull() | (F.col("ip_lo") > seen_end + 1), 1).otherwise(0).alias("_new"))
+    counted = flagged.withColumn("_local_run", F.sum("_new").over(in_slice))
+    runs_per_slice = flagged.groupBy("_slice", *keys).agg(F.sum("_new").alias("_runs"))
+    offsets = runs_per_slice.select(
+        F.col("_slice").alias("_o_slice"), *[F.col(k).alias(f"_o_{k}") for k in keys],
+        F.coalesce(F.sum("_runs").over(before), F.lit(0)).alias("_run_offset"))
+    cond = [F.col("_slice") == F.col("_o_slice")] + [
+        F.col(k).eqNullSafe(F.col(f"_o_{k}")) for k in keys]
+    runs = counted.join(offsets, cond, "inner").withColumn(
+        "_run", F.col("_local_run") + F.col("_run_offset"))
     return runs.groupBy(*keys, "_run").agg(
         F.min("ip_lo").alias("ip_lo"), F.max("ip_hi").alias("ip_hi"),
         F.count(F.lit(1)).alias("ranges")).drop("_run")

@@ -123,3 +123,14 @@ def test_salted_lookup_join_keeps_every_row(spark):
     plain = big.join(small, big["k"] == small["_k"], "left")
     assert sorted(tuple(r) for r in salted.select("n", "k", "v").collect()) == \
         sorted(tuple(r) for r in plain.select("n", "k", "v").collect())
+
+
+def test_coalesce_across_many_slices(spark):
+    ranges = _ranges(9, 80)
+    rdf = spark.createDataFrame(ranges, "range_id long, ip_lo long, ip_hi long, "
+                                        "province string, city string")
+    few = sorted((tuple(r) for r in G.coalesce_ranges(rdf, num_slices=1).select(
+        "province", "city", "ip_lo", "ip_hi", "ranges").collect()), key=str)
+    many = sorted((tuple(r) for r in G.coalesce_ranges(rdf, num_slices=13).select(
+        "province", "city", "ip_lo", "ip_hi", "ranges").collect()), key=str)
+    assert few == many
