@@ -39,7 +39,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        try:
+            root = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            root = None
     if not root:
         raise RuntimeError(
             "no shared checkpoint folder: set spark.checkpoint.dir for the session"

@@ -28,7 +28,10 @@ def spread(df: DataFrame, key: str | None = None) -> DataFrame:
     input) are left untouched, so this never adds a shuffle at scale. With
     ``key`` (the input path) the split count is looked up once per session.
     """
-    sc = df.sparkSession.sparkContext
+    try:
+        sc = df.sparkSession.sparkContext
+    except Exception:
+        return df  # sessions without a context (remote clients) read as is
     cores = sc.defaultParallelism
     memo = (sc.applicationId, key) if key else None
     if memo is not None and memo in _SPLITS:
