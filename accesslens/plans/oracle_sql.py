@@ -203,7 +203,8 @@ ORACLES: dict[str, str] = {
         " || coalesce(product_name, 'null') || '''}' ELSE 'null' END || '}' AS text"
         " FROM ok JOIN (SELECT DISTINCT file_name, line_no, trim(value, ' ' || chr(9) || chr(13)"
         " || chr(10)) AS t FROM app_log_lines) USING (file_name, line_no)"),
-    "dedupe_log_lines": "SELECT DISTINCT file_name, line_no, arrived_at, value FROM app_log_lines",
+    "dedupe_log_lines": "SELECT DISTINCT file_name, line_no, arrived_at AT TIME ZONE 'UTC'"
+                        " AS arrived_at, value FROM app_log_lines",
     "repeated_line_report": (
         "SELECT file_name, line_no, count(*) AS copies FROM app_log_lines"
         " GROUP BY file_name, line_no HAVING count(*) >= 2"),
@@ -211,7 +212,8 @@ ORACLES: dict[str, str] = {
         "SELECT file_name, count(*) AS rows, count(*) FILTER (WHERE status = 'ok') AS ok,"
         " count(*) FILTER (WHERE status = 'blank') AS blank,"
         " count(*) FILTER (WHERE status = 'bad') AS bad,"
-        " count(*) - count(DISTINCT line_no) AS copies, min(arrived_at) AS arrived_at"
+        " count(*) - count(DISTINCT line_no) AS copies,"
+        " min(arrived_at) AT TIME ZONE 'UTC' AS arrived_at"
         " FROM parsed GROUP BY file_name"),
     "late_line_report": _with(
         "SELECT event_date, arrival_date, count(*) AS events,"
@@ -255,7 +257,8 @@ ORACLES: dict[str, str] = {
     "geo_reply_fields": f"WITH {REPLY_LOOKUP.split('reply_latest AS')[0].rstrip().rstrip(',')}\n"
         "SELECT request_id, ip, ok, province, city FROM reply_values",
     "geo_reply_latest": _with(
-        "SELECT ip, request_id, status, fetched_at, ok, province, city FROM reply_latest",
+        "SELECT ip, request_id, status, fetched_at AT TIME ZONE 'UTC' AS fetched_at, ok,"
+        " province, city FROM reply_latest",
         "," + REPLY_LOOKUP),
     "geo_lookup_enrich": _with(
         "SELECT file_name, line_no, ip, nu, g_province AS province, g_city AS city FROM by_reply",
