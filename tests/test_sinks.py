@@ -70,3 +70,34 @@ def test_reconcile_lists_differences(spark):
                  key=str)
     assert got == sorted([(None, 1, 6, 2, 6), ("b", 0, 3, 1, None), ("c", 0, None, 0, 2)],
                          key=str)
+
+
+def test_upsert_statements_for_other_dialects():
+    update, insert = Q.upsert_statements("t", ["province", "nu"], ["counts"],
+                                         null_safe_eq="<=>", param="%s")
+    assert update == "UPDATE t SET counts = %s WHERE province <=> %s AND nu <=> %s"
+    assert insert == "INSERT INTO t (province, nu, counts) VALUES (%s, %s, %s)"
+
+
+def test_enriched_feed_text_matches_records(spark):
+    from accesslens.plans import jobs as J
+    work = _folder()
+    os.makedirs(f"{work}/in")
+    # made-up log lines, one deliberately broken
+    with open(f"{work}/in/a.log", "w") as f:
+        f.write('{"event":"startup","ip":"10.0.0.1","nu":1,"product":{}}\n'
+                '{"event":"startup","os":"iOS"}\nnot json\n{"event":"browse"}\n')
+    replies = spark.createDataFrame(
+        [(1, "10.0.0.1", 200, '{"province":"P","city":"C"}')],
+        "request_id long, ip string, status int, body string").selectExpr(
+        "*", "current_timestamp() AS fetched_at")
+    records = J.geo_enriched_feed(spark, J.LogInput(f"{work}/in", "text"), replies,
+                                  f"{work}/out", f"{work}/bad")
+    texts = sorted(r["text"] for r in records.collect())
+    written = sorted(r["line"] for r in read_lines_back(spark, f"{work}/out").collect())
+    assert texts == written and len(texts) == 2
+    assert any("province='P', city='C', product=Product{category='null', name='null'}" in t
+               for t in texts)
+    assert any("os='iOS'" in t and "product=null}" in t for t in texts)
+    bad = [r["value"] for r in spark.read.parquet(f"{work}/bad").collect()]
+    assert bad == ["not json"]
