@@ -1,0 +1 @@
+"""Column expressions: exact JSON validation, IPv4 numbers, text renderings."""

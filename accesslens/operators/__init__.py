@@ -1,0 +1 @@
+"""DataFrame operators: parsing, keyed and running counts, geolocation, quality, sketches."""

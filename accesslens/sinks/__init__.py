@@ -1,0 +1 @@
+"""Writers of totals: text lines, key-value hashes and SQL tables."""

@@ -1,0 +1 @@
+"""Readers for the input tables and line sources, batch and streaming."""
