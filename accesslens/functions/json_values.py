@@ -1,8 +1,7 @@
 """Column expressions that validate and read JSON text exactly.
 
-JSON is read on the JVM side (``from_json`` with VARIANT-typed fields, or
-``try_parse_json``). Two details need care for a whole-line accept-or-reject
-rule:
+JSON is read on the JVM side with ``from_json`` into VARIANT-typed fields.
+Two details need care for a whole-line accept-or-reject rule:
 
 * the parser stops after the first complete value, so text after the
   closing brace must be detected separately (``single_json_object``);
@@ -114,12 +113,12 @@ def lenient_integer_value(type_name: Column, text: Column, number: Column,
     return value.isNotNull(), value
 
 
-def json_field_text(parsed: Column, path: str) -> Column:
-    """Value at ``path`` as text: a string as is, absent or null as NULL, any
+def json_field_text(value: Column) -> Column:
+    """A VARIANT value as text: a string as is, absent or null as NULL, any
     other value as its compact JSON text (for example ``[]``)."""
-    t = json_type(parsed, path)
+    t = json_type(value)
     return (
         F.when(is_null_or_absent(t), F.lit(None).cast("string"))
-        .when(t == "STRING", F.try_variant_get(parsed, path, "string"))
-        .otherwise(F.to_json(F.try_variant_get(parsed, path, "variant")))
+        .when(t == "STRING", F.try_variant_get(value, "$", "string"))
+        .otherwise(F.to_json(value))
     )

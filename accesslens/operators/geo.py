@@ -22,10 +22,26 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from accesslens.functions.ipv4 import BUCKET_SHIFT, ip_bucket, ipv4_to_bigint
 from accesslens.functions.json_values import json_field_text, single_json_object, trim_json_whitespace
 
+# The two keys read from a reply body, as VARIANT values (any JSON type).
+_REPLY_SCHEMA = T.StructType([
+    T.StructField("province", T.VariantType()),
+    T.StructField("city", T.VariantType()),
+    T.StructField("_corrupt_record", T.StringType()),
+])
+# Strict JSON; a syntax error marks the body in the corrupt-record column.
+_REPLY_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": "_corrupt_record",
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "allowNumericLeadingZeros": "false",
+}
+
 # Rows up to which a derived lookup table is broadcast to every task.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
@@ -86,16 +102,18 @@ def reply_fields(replies: DataFrame) -> DataFrame:
     staged = replies.select(
         *[c for c in replies.columns],
         F.inline(F.array(F.struct(
-            body.alias("_body"), F.try_parse_json(body).alias("_parsed")))),
+            body.alias("_body"),
+            F.from_json(body, _REPLY_SCHEMA, _REPLY_OPTIONS).alias("_read")))),
     )
-    parsed = F.col("_parsed")
-    ok = (F.col("status") == 200) & single_json_object(F.col("_body"), parsed.isNotNull())
+    read = F.col("_read")
+    valid_start = read.isNotNull() & read["_corrupt_record"].isNull()
+    ok = (F.col("status") == 200) & single_json_object(F.col("_body"), valid_start)
     ok = F.coalesce(ok, F.lit(False))
     return staged.select(
         *replies.columns,
         ok.alias("ok"),
-        F.when(ok, json_field_text(parsed, "$.province")).alias("province"),
-        F.when(ok, json_field_text(parsed, "$.city")).alias("city"),
+        F.when(ok, json_field_text(read["province"])).alias("province"),
+        F.when(ok, json_field_text(read["city"])).alias("city"),
     )
 
 
