@@ -163,10 +163,10 @@ def find_overlaps(spark: SparkSession, docs: DataFrame, items: DataFrame, key: s
                         F.expr("cast(array() as array<string>)").alias("items"))
 
     def scan(block: list, keep_text: bool, before: DataFrame) -> DataFrame:
-        shared = spark.sparkContext.broadcast(block)
+        shared = spark.sparkContext.broadcast(ItemAutomaton(block, window))
 
         def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            automaton = ItemAutomaton(shared.value, window)
+            automaton = shared.value
             for batch in slices(batches):
                 counts, spans, found = [], [], []
                 for value, old, had in zip(*(batch.column(i).to_pylist() for i in (1, 3, 4)), strict=True):
@@ -238,11 +238,11 @@ def decontaminate(spark: SparkSession, docs: DataFrame, items: DataFrame, text:
     block = next(blocks, [])
     if next(blocks, None):
         raise ValueError("too many test items for one pass: split them and call again for each part")
-    shared = spark.sparkContext.broadcast(block)
+    shared = spark.sparkContext.broadcast(ItemAutomaton(block, window))
     at = docs.columns.index(text)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = ItemAutomaton(shared.value, window)
+        automaton = shared.value
         for batch in slices(batches):
             texts, kept = [], []
             for value in batch.column(at).to_pylist():

@@ -137,10 +137,10 @@ def identify(spark: SparkSession, docs: DataFrame, trees: ContextTrees, key: str
              text: str = "text") -> DataFrame:
     """Per row the key, ``lang_pred``, ``score`` and ``bits_per_byte``, as
     ``Identifier`` gives them. Other columns are ignored."""
-    shared = spark.sparkContext.broadcast(trees)
+    shared = spark.sparkContext.broadcast(Identifier(trees))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        identifier = Identifier(shared.value)
+        identifier = shared.value  # keeps its word costs for the tasks to come
         for batch in slices(batches):
             found = list(map(identifier, batch.column(1).to_pylist()))
             yield pa.RecordBatch.from_arrays(
@@ -191,11 +191,11 @@ def keep_identified(spark: SparkSession, docs: DataFrame, text: str = "text", la
                                         F.col(lang).alias("lang")), "key")
     if not trees.languages:
         return docs
-    shared = spark.sparkContext.broadcast(trees)
+    shared = spark.sparkContext.broadcast(Identifier(trees))
     at = docs.columns.index(text)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        identifier = Identifier(shared.value)
+        identifier = shared.value  # keeps its word costs for the tasks to come
         for batch in slices(batches):
             rates = [identifier(value)[2] for value in batch.column(at).to_pylist()]
             yield batch.filter(pa.array([rate is not None and rate <= max_bits for rate in rates], pa.bool_()))

@@ -24,11 +24,19 @@ def frequent_lengths(docs: DataFrame, vocabulary: Vocabulary, text: str = "text"
     They are picked from a bounded look at the corpus (``SAMPLE_ROWS`` rows,
     ``SAMPLE_CHARACTERS`` each). The choice affects speed alone: every text is
     counted whole, and a pre-token that is not in this table is encoded."""
-    split, encode, seen = vocabulary.splitter(), vocabulary.encoder(), Counter()
+    seen: Counter = Counter()
     for row in docs.select(F.substring(text, 1, SAMPLE_CHARACTERS)).take(SAMPLE_ROWS):
-        seen.update(split(row[0] or "") or ())
-    return {piece: len(encode(piece)) for piece, n in seen.most_common(FREQUENT_PIECES)
-            if n > 1 and len(piece) <= 64}
+        seen.update(vocabulary.split(row[0] or "") or ())
+    return {piece: vocabulary.piece_lengths[piece] for piece, n in seen.most_common(FREQUENT_PIECES) if n > 1}
+
+
+class FrequentLengths(dict):
+    """The broadcast table; what it lacks comes from the worker's own cache."""
+
+    rare: PreTokenCache
+
+    def __missing__(self, piece: str) -> int:
+        return self.rare[piece]
 
 
 def count_tokens(spark: SparkSession, docs: DataFrame, tokenizer_path: str, key: str = "doc_id",
@@ -43,25 +51,19 @@ def count_tokens(spark: SparkSession, docs: DataFrame, tokenizer_path: str, key:
     null key stays null, repeated rows each get their row, and an empty table
     gives none. Other columns are ignored."""
     vocabulary = Vocabulary(tokenizer_path)
-    shared = spark.sparkContext.broadcast((vocabulary, frequent_lengths(docs, vocabulary, text)))
+    shared = spark.sparkContext.broadcast((vocabulary, FrequentLengths(frequent_lengths(docs, vocabulary, text))))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, frequent = shared.value
-        encode, split = vocabulary.encoder(), vocabulary.splitter()
-        rare = PreTokenCache(encode, len)
-
-        class Lengths(dict):
-            def __missing__(self, piece: str) -> int:
-                return rare[piece]
-
-        length = Lengths(frequent).__getitem__
+        frequent.rare = vocabulary.piece_lengths
+        length = frequent.__getitem__
         for batch in slices(batches):
             n_bytes, n_tokens = [], []
             for value in batch.column(1).to_pylist():
                 value = value or ""
-                pieces = split(value)
+                pieces = vocabulary.split(value)
                 n_bytes.append(len(value.encode()))
-                n_tokens.append(len(encode(value)) if pieces is None else sum(map(length, pieces)))
+                n_tokens.append(len(vocabulary.encode(value)) if pieces is None else sum(map(length, pieces)))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(n_bytes, pa.int64()), pa.array(n_tokens, pa.int64())],
                 ["key", "n_bytes", "n_tokens"])

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accesslens.llm.common import running_offset, slices, written
-from accesslens.llm.tokenizer import PreTokenCache, Vocabulary
+from accesslens.llm.tokenizer import Vocabulary, id_bytes
 from accesslens.session import new_work_dir
 
 # The four lengths that each control byte stands for.
@@ -44,15 +44,14 @@ def decode_ranks(control: bytes, data: bytes, count: int) -> np.ndarray:
 
 def _token_ids(docs: DataFrame, vocabulary, key: str, text: str, end_id: int) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_text, split = vocabulary.value.encoder(), vocabulary.value.splitter()
-        ids_of = PreTokenCache(encode_text, lambda ids: np.array(ids, "<u4").tobytes())
-        end = np.array([end_id], "<u4").tobytes()
+        words = vocabulary.value
+        ids_of, end = words.piece_ids.__getitem__, id_bytes([end_id])
         for batch in slices(batches):
             ids = []
             for value in batch.column(1).to_pylist():
-                pieces = split(value or "")
-                ids.append((ids_of.value(encode_text(value)) if pieces is None
-                            else b"".join(map(ids_of.__getitem__, pieces))) + end)
+                pieces = words.split(value or "")
+                ids.append((id_bytes(words.encode(value or "")) if pieces is None
+                            else b"".join(map(ids_of, pieces))) + end)
             packed = [encode_ranks(np.frombuffer(x, "<u4")) for x in ids]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([len(x) // 4 for x in ids], pa.int64()),

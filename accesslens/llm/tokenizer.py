@@ -7,12 +7,15 @@ tokenizers library is asked only for those not seen before."""
 
 from __future__ import annotations
 
+import json
 import os
 import re
+import struct
 from collections.abc import Callable
+from functools import cached_property
 from pathlib import Path
 
-CACHE_ENTRIES = 400_000
+CACHE_ENTRIES = 500_000
 
 # The split rule of byte-level BPE, written out for the characters below
 # U+0250 and general punctuation. Texts with other characters go to the
@@ -31,21 +34,17 @@ class Vocabulary:
 
     ``.json`` files are read with tokenizers, ``.model`` files with
     sentencepiece. Special tokens are not added around a text; their strings
-    inside a text are handled as each library does by default."""
+    inside a text are handled as each library does by default. Broadcast it: a
+    worker then keeps one copy, with its caches, for all its tasks."""
 
     def __init__(self, path: str):
         self.blob = Path(path).read_bytes()
         self.kind = Path(path).suffix
 
-    def encoder(self) -> Callable[[str], list[int]]:
-        """The library's own text-to-ids function."""
-        if self.kind == ".model":
-            import sentencepiece
-            model = sentencepiece.SentencePieceProcessor(model_proto=self.blob)
-            return lambda text: model.encode(text, num_threads=1)
-        tokenizer = self._tokenizer()
-        return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+    def __getstate__(self) -> dict:
+        return {"blob": self.blob, "kind": self.kind}
 
+    @cached_property
     def _tokenizer(self):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
@@ -54,10 +53,24 @@ class Vocabulary:
         tokenizer.no_padding()
         return tokenizer
 
-    def splitter(self) -> Callable[[str], list[str] | None]:
+    @cached_property
+    def encode(self) -> Callable[[str], list[int]]:
+        """The library's own text-to-ids function."""
+        if self.kind == ".model":
+            import sentencepiece
+            model = sentencepiece.SentencePieceProcessor(model_proto=self.blob)
+            return lambda text: model.encode(text, num_threads=1)
+        return lambda text: self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _encode_piece(self, piece: str) -> list[int]:
+        """Ids of one pre-token, from the library's model alone."""
+        written = piece.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
+        return [token.id for token in self._tokenizer.model.tokenize(written)]
+
+    @cached_property
+    def split(self) -> Callable[[str], list[str] | None]:
         """A function that gives a text's pre-tokens, or None where the text
         has to be encoded whole."""
-        import json
         config = json.loads(self.blob) if self.kind == ".json" else {}
         rule = config.get("pre_tokenizer") or {}
         if (rule.get("type") != "ByteLevel" or rule.get("add_prefix_space")
@@ -71,19 +84,49 @@ class Vocabulary:
             return PRE_TOKEN.findall(text)
         return split
 
+    @cached_property
+    def piece_lengths(self) -> PreTokenCache:
+        """Token counts of pre-tokens."""
+        return PreTokenCache(lambda piece: len(self._encode_piece(piece)))
+
+    @cached_property
+    def piece_ids(self) -> PreTokenCache:
+        """Ids of pre-tokens, as little-endian unsigned 32-bit integers."""
+        return PreTokenCache(lambda piece: id_bytes(self._encode_piece(piece)))
+
+
+def id_bytes(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+def _byte_characters() -> dict[int, str]:
+    """How byte-level BPE writes bytes: printable characters of Latin-1 stand
+    for themselves, the others follow from U+0100 on, in order."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [byte for byte in range(0x100) if byte not in printable]
+    return {byte: chr(0x100 + i) for i, byte in enumerate(others)}
+
+
+_BYTE_CHARACTERS = _byte_characters()
+
 
 class PreTokenCache(dict):
-    """Pre-token to ``value(ids)``; encodes what it lacks and starts afresh
-    when full, so its memory is bounded."""
+    """Pre-token to what ``find`` gives for it.
+
+    When full it starts afresh but still looks into what it held before, so its
+    memory is bounded and common pre-tokens stay."""
 
-    def __init__(self, encode: Callable[[str], list[int]], value: Callable, entries: int = CACHE_ENTRIES):
+    def __init__(self, find: Callable, entries: int = CACHE_ENTRIES):
         super().__init__()
-        self.encode, self.value, self.entries = encode, value, entries
+        self.find, self.entries, self.before = find, entries, {}
 
     def __missing__(self, piece: str):
+        found = self.before.get(piece)
+        if found is None:
+            found = self.find(piece)
         if len(self) >= self.entries:
+            self.before = dict(self)
             self.clear()
-        found = self.value(self.encode(piece))
         if len(piece) <= 64:
             self[piece] = found
         return found
