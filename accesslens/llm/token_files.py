@@ -21,25 +21,36 @@ from accesslens.session import new_work_dir
 
 # The four lengths that each control byte stands for.
 LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3).astype(np.uint8) + 1
+# The bits that numbers of 0 to 4 bytes use.
+USED = np.array([0, 0xFF, 0xFFFF, 0xFFFFFF, 0xFFFFFFFF], np.uint32)
 
 
 def encode_ranks(ranks: np.ndarray) -> tuple[bytes, bytes]:
     """Control and data bytes of unsigned 32-bit numbers."""
-    ranks = np.ascontiguousarray(ranks, dtype="<u4")
-    lengths = 1 + (ranks > 0xFF).astype(np.uint8) + (ranks > 0xFFFF) + (ranks > 0xFFFFFF)
     codes = np.zeros(-(-len(ranks) // 4) * 4, np.uint8)
-    codes[:len(ranks)] = lengths - 1
-    control = (codes.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8)).sum(axis=1, dtype=np.uint8)
-    used = np.arange(4) < lengths[:, None]
-    return control.tobytes(), ranks.view(np.uint8).reshape(-1, 4)[used].tobytes()
+    longer = []
+    for i in (1, 2, 3):
+        if len(more := np.flatnonzero(ranks >> np.uint32(8 * i))):
+            codes[more] = i
+            longer.append((i, more))
+    ends = np.cumsum(codes[:len(ranks)], dtype=np.int64) + np.arange(1, len(ranks) + 1)
+    starts = ends - codes[:len(ranks)] - 1
+    data = np.empty(ends[-1] if len(ranks) else 0, np.uint8)
+    data[starts] = ranks.astype(np.uint8)
+    for i, more in longer:
+        data[starts[more] + i] = (ranks[more] >> np.uint32(8 * i)).astype(np.uint8)
+    quads = codes.reshape(-1, 4)
+    control = quads[:, 0] | quads[:, 1] << 2 | quads[:, 2] << 4 | quads[:, 3] << 6
+    return control.tobytes(), data.tobytes()
 
 
 def decode_ranks(control: bytes, data: bytes, count: int) -> np.ndarray:
-    """The numbers that ``encode_ranks`` was given."""
+    """The numbers that ``encode_ranks`` was given: lengths by table lookup,
+    then four bytes from each start, of which the length says how many count."""
     lengths = LENGTHS[np.frombuffer(control, np.uint8)].reshape(-1)[:count]
-    ranks = np.zeros((count, 4), np.uint8)
-    ranks[np.arange(4) < lengths[:, None]] = np.frombuffer(data, np.uint8)
-    return ranks.view("<u4").reshape(-1)
+    starts = np.cumsum(lengths, dtype=np.int64) - lengths
+    at_each_byte = np.ndarray(len(data), "<u4", data + bytes(3), strides=(1,))
+    return at_each_byte[starts] & USED[lengths]
 
 
 def _token_ids(docs: DataFrame, vocabulary, key: str, text: str, end_id: int) -> DataFrame:
@@ -67,11 +78,11 @@ def _count_ids(tokens: DataFrame) -> DataFrame:
     """How often each id occurs: one partial count per task and id."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(1, np.int64)
-        for batch in batches:
-            for n, control, data in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                found = np.bincount(decode_ranks(control, data, n), minlength=len(totals))
-                found[:len(totals)] += totals
-                totals = found
+        for batch in slices(batches):
+            rows = zip(*(column.to_pylist() for column in batch.columns), strict=True)
+            found = np.bincount(np.concatenate([decode_ranks(c, d, n) for n, c, d in rows]), minlength=len(totals))
+            found[:len(totals)] += totals
+            totals = found
         ids = np.flatnonzero(totals)
         yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(totals[ids])], ["id", "n"])
 

@@ -17,18 +17,30 @@ from pathlib import Path
 
 CACHE_ENTRIES = 500_000
 
-# The split rule of byte-level BPE, written out for the characters below
-# U+0250 and general punctuation. Texts with other characters go to the
-# library whole, since Unicode versions class some of those differently.
-_LETTER = "A-Za-zªµºÀ-ÖØ-öø-ɏ"
-_NUMBER = "0-9²³¹¼½¾"
-_SPACE = r"\t-\r \x85\xa0"
-PRE_TOKEN = re.compile(
-    rf"'(?:s|t|re|ve|m|ll|d)| ?[{_LETTER}]+| ?[{_NUMBER}]+| ?[^{_SPACE}{_LETTER}{_NUMBER}]+"
-    rf"|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
+
+def _pre_token(letter: str) -> re.Pattern:
+    """The split rule of byte-level BPE for texts with these letters."""
+    number, space = "0-9²³¹¼½¾", r"\t-\r \x85\xa0"
+    return re.compile(rf"'(?:s|t|re|ve|m|ll|d)| ?[{letter}]+| ?[{number}]+| ?[^{space}{letter}{number}]+"
+                      rf"|[{space}]+(?![^{space}])|[{space}]+")
+
+
+# Most texts stay within Latin-1, for which matching is faster. Texts beyond
+# U+024F and general punctuation go to the library whole, since Unicode
+# versions class some of those characters differently.
+LATIN_PRE_TOKEN = _pre_token("A-Za-zªµºÀ-ÖØ-öø-ÿ")
+PRE_TOKEN = _pre_token("A-Za-zªµºÀ-ÖØ-öø-ɏ")
 OTHER_CHARACTER = re.compile("[^\x00-ɏ‐-‧‰-⁞]")
 
 
+def _is_latin(text: str) -> bool:
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return False
+    return True
+
+
 class Vocabulary:
     """A tokenizer file, read once by the caller and sent to the workers.
 
@@ -79,9 +91,11 @@ class Vocabulary:
         special = [token["content"] for token in config.get("added_tokens") or []]
 
         def split(text: str) -> list[str] | None:
-            if OTHER_CHARACTER.search(text) or any(s in text for s in special):
+            if any(s in text for s in special):
                 return None
-            return PRE_TOKEN.findall(text)
+            if _is_latin(text):
+                return LATIN_PRE_TOKEN.findall(text)
+            return None if OTHER_CHARACTER.search(text) else PRE_TOKEN.findall(text)
         return split
 
     @cached_property
