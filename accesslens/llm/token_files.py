@@ -53,7 +53,8 @@ def decode_ranks(control: bytes, data: bytes, count: int) -> np.ndarray:
     return at_each_byte[starts] & USED[lengths]
 
 
-def _token_ids(docs: DataFrame, vocabulary, key: str, text: str, end_id: int) -> DataFrame:
+def _token_ids(docs: DataFrame, vocabulary, key: str, text: str, end_id: int, kind: str) -> DataFrame:
+    """``key`` and ``ids``, as plain numbers of the numpy type ``kind``."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = vocabulary.value
         ids_of, end = words.piece_ids.__getitem__, id_bytes([end_id])
@@ -61,32 +62,28 @@ def _token_ids(docs: DataFrame, vocabulary, key: str, text: str, end_id: int) ->
             ids = []
             for value in batch.column(1).to_pylist():
                 pieces = words.split(value or "")
-                ids.append((id_bytes(words.encode(value or "")) if pieces is None
-                            else b"".join(map(ids_of, pieces))) + end)
-            packed = [encode_ranks(np.frombuffer(x, "<u4")) for x in ids]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(x) // 4 for x in ids], pa.int64()),
-                 pa.array([c for c, _ in packed], pa.binary()), pa.array([d for _, d in packed], pa.binary())],
-                ["key", "n_tokens", "control", "data"])
+                found = id_bytes(words.encode(value or "")) if pieces is None else b"".join(map(ids_of, pieces))
+                ids.append(np.frombuffer(found + end, "<u4").astype(kind).tobytes())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["key", "ids"])
 
-    kind = docs.schema[key].dataType.simpleString()
+    key_type = docs.schema[key].dataType.simpleString()
     return docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInArrow(
-        encode, f"key {kind}, n_tokens long, control binary, data binary")
+        encode, f"key {key_type}, ids binary")
 
 
-def _count_ids(tokens: DataFrame) -> DataFrame:
+def _count_ids(tokens: DataFrame, kind: str) -> DataFrame:
     """How often each id occurs: one partial count per task and id."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(1, np.int64)
         for batch in slices(batches):
-            rows = zip(*(column.to_pylist() for column in batch.columns), strict=True)
-            found = np.bincount(np.concatenate([decode_ranks(c, d, n) for n, c, d in rows]), minlength=len(totals))
+            ids = np.frombuffer(b"".join(batch.column(0).to_pylist()), kind)
+            found = np.bincount(ids, minlength=len(totals))
             found[:len(totals)] += totals
             totals = found
         ids = np.flatnonzero(totals)
         yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(totals[ids])], ["id", "n"])
 
-    return (tokens.select("n_tokens", "control", "data").mapInArrow(count, "id long, n long")
+    return (tokens.select("ids").mapInArrow(count, "id long, n long")
             .groupBy("id").agg(F.sum("n").alias("n")))
 
 
@@ -99,12 +96,14 @@ def write_token_files(spark: SparkSession, docs: DataFrame, tokenizer_path: str,
     nulls first. ``path/ranks`` lists the id of every rank. A null text counts
     as an empty one and has the end id alone; repeated keys stay separate; an
     empty table gives an empty one. Other columns are ignored."""
-    vocabulary = spark.sparkContext.broadcast(Vocabulary(tokenizer_path))
-    tokens = _token_ids(docs, vocabulary, key, text, end_id).withColumn("row", F.monotonically_increasing_id())
+    words = Vocabulary(tokenizer_path)
+    kind = "<u2" if max(words.size, end_id + 1) <= 1 << 16 else "<u4"
+    vocabulary = spark.sparkContext.broadcast(words)
+    tokens = _token_ids(docs, vocabulary, key, text, end_id, kind).withColumn("row", F.monotonically_increasing_id())
     tokens = written(spark, tokens, "token_ids")
 
     # At most one row per vocabulary entry, so the ranks fit every worker.
-    by_rank = [row.id for row in _count_ids(tokens).orderBy(F.desc("n"), "id").select("id").collect()]
+    by_rank = [row.id for row in _count_ids(tokens, kind).orderBy(F.desc("n"), "id").select("id").collect()]
     spark.createDataFrame(list(enumerate(by_rank)), "rank long, id long").coalesce(1).write.parquet(f"{path}/ranks")
     rank_of = np.zeros(max(by_rank, default=0) + 1, np.uint32)
     rank_of[by_rank] = np.arange(len(by_rank), dtype=np.uint32)
@@ -112,16 +111,18 @@ def write_token_files(spark: SparkSession, docs: DataFrame, tokenizer_path: str,
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            rows = zip(*(batch.column(i).to_pylist() for i in (1, 2, 3)), strict=True)
-            packed = [encode_ranks(ranks.value[decode_ranks(c, d, n)]) for n, c, d in rows]
+            ids = [np.frombuffer(value, kind) for value in batch.column(1).to_pylist()]
+            packed = [encode_ranks(ranks.value[x]) for x in ids]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array([c for c, _ in packed], pa.binary()),
-                 pa.array([d for _, d in packed], pa.binary()), batch.column(4)], batch.schema.names)
+                [batch.column(2), batch.column(0), pa.array(list(map(len, ids)), pa.int64()),
+                 pa.array([c for c, _ in packed], pa.binary()), pa.array([d for _, d in packed], pa.binary())],
+                ["row", "key", "n_tokens", "control", "data"])
 
+    key_type = docs.schema[key].dataType.simpleString()
     # The sort key is read from the table alone: sampling it for the ranges
     # must not run the encoding twice.
     (tokens.repartitionByRange("key", "row").sortWithinPartitions("key", "row")
-     .mapInArrow(rank, tokens.schema)
+     .mapInArrow(rank, f"row long, key {key_type}, n_tokens long, control binary, data binary")
      .select(F.spark_partition_id().alias("shard"), "row", "key", "n_tokens", "control", "data")
      .write.option("compression", "zstd").parquet(f"{path}/documents"))
 

@@ -74,6 +74,14 @@ class Vocabulary:
             return lambda text: model.encode(text, num_threads=1)
         return lambda text: self._tokenizer.encode(text, add_special_tokens=False).ids
 
+    @property
+    def size(self) -> int:
+        """Number of ids, special ones included."""
+        if self.kind == ".model":
+            import sentencepiece
+            return sentencepiece.SentencePieceProcessor(model_proto=self.blob).get_piece_size()
+        return max(self._tokenizer.get_vocab(with_added_tokens=True).values(), default=0) + 1
+
     def _encode_piece(self, piece: str) -> list[int]:
         """Ids of one pre-token, from the library's model alone."""
         written = piece.encode().decode("latin-1").translate(_BYTE_CHARACTERS)

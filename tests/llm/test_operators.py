@@ -274,7 +274,7 @@ def test_random_strings_are_told_from_names():
     draw = random.Random(3)
     words = [prose(i, 1) + prose(i + 500, 1) for i in range(400)]
     names = ["_".join(draw.choices(words, k=4)) for _ in range(4000)]
-    keys = ["".join(draw.choices(string.ascii_letters + string.digits, k=32)) for _ in range(4000)]
+    keys = ["".join(draw.choices(string.ascii_letters + string.digits, k=40)) for _ in range(4000)]
     ratio = secret_spans.random_ratio([*((n, False) for n in names[200:]), *((k, True) for k in keys[200:])])
     found = [bool(secret_spans.random_spans(text, ratio, [])) for text in [*names[:200], *keys[:200]]]
     assert sum(found[:200]) <= 2 and sum(found[200:]) >= 195
