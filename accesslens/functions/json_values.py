@@ -25,10 +25,10 @@ _STRING_LITERAL = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 # case, settled by one regex pass without walking the brackets.
 _PLAIN = r'(?:' + _STRING_LITERAL + r'|[^"{}\[\]]++)'
 _INNER = r'(?:\{' + _PLAIN + r'*+\}|\[' + _PLAIN + r'*+\])'
-_SHALLOW_OBJECT = r'^\{(?:' + _PLAIN + r'|' + _INNER + r')*+\}$'
+_SHALLOW_OBJECT = r'^\{(?:' + _PLAIN + r'|' + _INNER + r')*+\}\z'
 
 # Optionally signed run of ASCII digits.
-DECIMAL_INTEGER = r"^[+-]?[0-9]+$"
+DECIMAL_INTEGER = r"^[+-]?[0-9]+\z"
 
 
 def trim_json_whitespace(text: Column) -> Column:

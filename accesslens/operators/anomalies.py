@@ -6,8 +6,9 @@ a drop, not as a missing row. Each count is compared with the group's
 baseline for the same hour of day: the median over all days and the median
 absolute deviation (MAD). The robust score ``(count - median) / (1.4826 *
 MAD + 1)`` flags hours beyond ``threshold`` in either direction, catching
-outages and load tests alike. Events without a time (0) are left out: they
-belong to no hour.
+outages and load tests alike. Baselines come from a stated window of days that
+ends with the newest arrival, so events with a missing or absurd time neither
+stretch a group's span nor count.
 """
 
 from __future__ import annotations
@@ -16,13 +17,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 HOUR_MS = 3_600_000
+WINDOW_DAYS = 60
+
+
+def in_window(events: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
+    """Events of the last ``days`` days before the newest ``arrived_at``."""
+    newest = events.agg(F.max(F.unix_millis("arrived_at"))).first()[0] or 0
+    return events.where(F.col("time").between(newest - days * 24 * HOUR_MS, newest))
 
 
 def hourly_counts(events: DataFrame, dims: list[str]) -> DataFrame:
     """Startups per ``dims`` + ``nu`` and hour, zeros filled inside each
     group's first-to-last hour."""
     keys = dims + ["nu"]
-    timed = events.where(F.col("time") > 0).select(
+    timed = events.select(
         *keys, F.floor(F.col("time") / F.lit(HOUR_MS)).cast("long").alias("hour"))
     counts = timed.groupBy(*keys, "hour").agg(F.count(F.lit(1)).alias("startups"))
     spans = counts.groupBy(*keys).agg(F.min("hour").alias("lo"), F.max("hour").alias("hi"))
@@ -63,6 +71,6 @@ def score_hours(hourly: DataFrame, dims: list[str], threshold: float = 4.0) -> D
 
 def startup_volume_anomalies(events: DataFrame, dims: list[str] | None = None,
                              threshold: float = 4.0) -> DataFrame:
-    """The flagged hours only."""
+    """The flagged hours only. ``events`` carries ``arrived_at``."""
     dims = ["os"] if dims is None else dims
-    return score_hours(hourly_counts(events, dims), dims, threshold).where("anomaly")
+    return score_hours(hourly_counts(in_window(events), dims), dims, threshold).where("anomaly")

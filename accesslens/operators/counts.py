@@ -42,7 +42,10 @@ def expand_running_totals(totals: DataFrame, keys: list[str], count_col: str = "
             F.floor((n.cast("long") - 1) / F.lit(chunk)).cast("long"),
         )).alias("_piece"),
     ).where(F.col("_n") > 0)
-    pieces = pieces.repartition(F.col("_piece"), *keys)
+    # With a stated number, adaptive execution does not merge these few small
+    # rows into one task that would then produce everything.
+    tasks = int(totals.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = pieces.repartition(tasks, F.col("_piece"), *keys)
     lo = F.col("_start") + F.col("_piece") * F.lit(chunk) + 1
     hi = F.least(F.col("_start") + F.col("_n"), lo + F.lit(chunk - 1))
     return pieces.select(*keys, F.explode(F.sequence(lo, hi)).alias(out_col))
@@ -63,7 +66,10 @@ def running_count(df: DataFrame, keys: list[str], order: list[str],
     spark = df.sparkSession
     if num_ranges is None:
         num_ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sliced = (df.repartitionByRange(num_ranges, *order)
+    # Finding the ranges reads the rows once more: save them first, so that
+    # what produced them (a parse of the log, say) runs once.
+    saved = df.checkpoint(eager=True)
+    sliced = (saved.repartitionByRange(num_ranges, *order)
               .withColumn("_slice", F.spark_partition_id()))
     local = Window.partitionBy("_slice", *keys).orderBy(*order)
     # Saved once (a reliable checkpoint in the cluster's checkpoint folder):

@@ -43,9 +43,10 @@ def parse_delimited(lines: DataFrame, on_error: str = "fail",
     keep = [c for c in lines.columns if c != value_col]
     if on_error == "drop":
         return lines.where(good).select(*keep, province.alias("province"), nu.alias("nu"))
-    checked_nu = F.when(good, nu).otherwise(
-        F.raise_error(F.concat(F.lit("bad feed line: '"), F.col(value_col), F.lit("'"))))
-    return lines.select(*keep, province.alias("province"), checked_nu.cast("int").alias("nu"))
+    # The check is a filter, so it runs whichever columns are used later.
+    error = F.raise_error(F.concat(F.lit("bad feed line: '"), F.col(value_col), F.lit("'")))
+    return (lines.where(F.when(good, F.lit(True)).otherwise(error.cast("boolean")))
+            .select(*keep, province.alias("province"), nu.alias("nu")))
 
 
 def rejected_delimited_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:

@@ -10,8 +10,8 @@ Two ways to set an event's province and city from its client address:
   values.
 
 Both are many-to-one left joins that never drop or duplicate an event. Each
-lookup is broadcast when its row count is under a limit, else joined with a
-salted shuffle that spreads hot keys (see :func:`lookup_join`). The range
+lookup is a plain equi-join: Spark broadcasts a small one by its size, and
+splits a hot address over tasks when it shuffles a large one. The range
 lookup is first cut into non-overlapping segments that already carry their
 winning range, then joined on a 64k-address bucket plus a BETWEEN test, so
 the plan is a hash join, never a nested loop, and each event meets at most
@@ -42,51 +42,6 @@ _REPLY_OPTIONS = {
     "allowNumericLeadingZeros": "false",
 }
 
-# Rows up to which a derived lookup table is broadcast to every task.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``
-    unchanged so that the join falls back to a shuffle."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-# Salts a hot lookup key's rows are spread over when the lookup is joined
-# with a shuffle.
-DEFAULT_SALTS = 16
-
-
-def lookup_join(big: DataFrame, small: DataFrame, keys: list[tuple[str, str]],
-                extra: Column | None = None, how: str = "left",
-                max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-                salts: int = DEFAULT_SALTS) -> DataFrame:
-    """Join a many-rows table to a lookup on ``keys`` (pairs of big and small
-    column names; the small side's names must not clash with the big side's).
-
-    A lookup of at most ``max_broadcast_rows`` rows is broadcast, so the big
-    side is never shuffled. A larger one is joined with a shuffle in which
-    every big row gets a salt from a hash of its content and every lookup row
-    is repeated once per salt, so one hot key (a load-test address, a third of
-    all rows) is spread over ``salts`` tasks instead of one.
-    """
-    cond = [big[b] == small[s] for b, s in keys]
-    if extra is not None:
-        cond.append(extra)
-    if small.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
-        return big.join(F.broadcast(small), cond, how)
-    salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(*big.columns), F.lit(salts)))
-    salted_small = small.withColumn(
-        "_lookup_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))))
-    cond = [salted_big[b] == salted_small[s] for b, s in keys]
-    if extra is not None:
-        cond.append(extra)
-    cond.append(salted_big["_salt"] == salted_small["_lookup_salt"])
-    return salted_big.join(salted_small, cond, how).drop("_salt", "_lookup_salt")
-
-
 # ---------------------------------------------------------------- replies
 
 def reply_fields(replies: DataFrame) -> DataFrame:
@@ -141,7 +96,7 @@ def enrich_from_replies(events: DataFrame, lookup: DataFrame) -> DataFrame:
     look = lookup.select(
         F.col("ip").alias("_ip"), F.col("ok").alias("_ok"),
         F.col("province").alias("_province"), F.col("city").alias("_city"))
-    joined = lookup_join(events, look, [("ip", "_ip")])
+    joined = events.join(look, events["ip"] == look["_ip"], "left")
     hit = F.coalesce(F.col("_ok"), F.lit(False))
     out = []
     for c in events.columns:
@@ -168,12 +123,13 @@ def request_url(endpoint: str, ip: Column) -> Column:
 
 def addresses_without_reply(events: DataFrame, replies: DataFrame) -> DataFrame:
     """Distinct non-null addresses of ``events`` with no recorded reply of
-    any status: ip, events (rows), first_time (smallest ``time``)."""
+    any status: ip, events (rows), first_time (smallest ``time``), the address
+    with most events first."""
     per_ip = (events.where(F.col("ip").isNotNull())
               .groupBy("ip")
               .agg(F.count(F.lit(1)).alias("events"), F.min("time").alias("first_time")))
     recorded = replies.select("ip").distinct()
-    return per_ip.join(recorded, "ip", "left_anti")
+    return per_ip.join(recorded, "ip", "left_anti").orderBy(F.desc("events"), "ip")
 
 
 # ----------------------------------------------------------------- ranges
@@ -234,7 +190,7 @@ def locate_by_range(events: DataFrame, segments: DataFrame, ip_col: str = "ip")
     with_num = (events.withColumn("ip_num", ipv4_to_bigint(F.col(ip_col)))
                 .withColumn("_ip_bucket", ip_bucket(F.col("ip_num"))))
     within = (F.col("ip_num") >= F.col("seg_lo")) & (F.col("ip_num") <= F.col("seg_hi"))
-    joined = lookup_join(with_num, seg, [("_ip_bucket", "_bucket")], extra=within)
+    joined = with_num.join(seg, (F.col("_ip_bucket") == F.col("_bucket")) & within, "left")
     return joined.drop("_ip_bucket", "_bucket", "seg_lo", "seg_hi")
 
 
@@ -258,12 +214,10 @@ def enrich_from_ranges(events: DataFrame, ranges: DataFrame) -> DataFrame:
 def range_misses(events: DataFrame, ranges: DataFrame) -> DataFrame:
     """Per distinct address (NULL included) that no range covers: whether it
     is valid IPv4, and the number of events."""
-    located = locate_by_range(events.select("ip"), range_segments(ranges))
-    return (located.where(F.col("_range_id").isNull())
-            .groupBy("ip")
-            .agg(F.count(F.lit(1)).alias("events"),
-                 F.first(F.col("ip_num").isNotNull()).alias("valid"))
-            .select("ip", "valid", "events"))
+    per_ip = events.groupBy("ip").agg(F.count(F.lit(1)).alias("events"))
+    located = locate_by_range(per_ip, range_segments(ranges))
+    return located.where(F.col("_range_id").isNull()).select(
+        "ip", F.col("ip_num").isNotNull().alias("valid"), "events")
 
 
 def range_overlaps(ranges: DataFrame) -> DataFrame:

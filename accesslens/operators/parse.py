@@ -32,6 +32,9 @@ STATUS_OK = "ok"
 STATUS_BLANK = "blank"
 STATUS_BAD = "bad"
 
+# 0001-01-01 and 9999-12-31 as days since 1970-01-01.
+FIRST_DAY, LAST_DAY = -719_162, 2_932_896
+
 
 def _int_target(name: str) -> str:
     return "int" if EVENT_INT_FIELDS[name] == 32 else "bigint"
@@ -80,7 +83,7 @@ def parse_access(lines: DataFrame, value_col: str = "value",
     stage1 = lines.select(
         *keep,
         F.inline(F.array(F.struct(
-            value.isNull().alias("_null"),
+            (value.isNull() | (value == "null")).alias("_null"),
             trimmed.alias("_trimmed"),
             F.from_json(trimmed, _READ_SCHEMA, _READ_OPTIONS).alias("_read"),
         ))),
@@ -119,7 +122,7 @@ def parse_access(lines: DataFrame, value_col: str = "value",
     valid = checks[0]
     for c in checks[1:]:
         valid = valid & c
-    blank = F.col("_null") | (F.col("_trimmed") == "") | (F.col("_trimmed") == "null")
+    blank = F.col("_null") | (F.col("_trimmed") == "")
     status = (
         F.when(blank, F.lit(STATUS_BLANK))
         .when(valid, F.lit(STATUS_OK))
@@ -183,9 +186,10 @@ def project_counts(events: DataFrame, *dims: str) -> DataFrame:
 
 def event_date(time_ms: Column) -> Column:
     """UTC calendar date of epoch milliseconds, independent of the session
-    time zone; 0 gives 1970-01-01."""
-    days = F.floor(time_ms / F.lit(86_400_000)).cast("int")
-    return F.date_from_unix_date(days)
+    time zone; 0 gives 1970-01-01. A time outside the years 1 to 9999 (often
+    one logged in a finer unit) has no date."""
+    days = F.floor(time_ms / F.lit(86_400_000))
+    return F.date_from_unix_date(F.when(days.between(FIRST_DAY, LAST_DAY), days).cast("int"))
 
 
 def utc_date(ts: Column) -> Column:

@@ -1,37 +1,20 @@
-"""Distinct counts with bounded error and small state.
-
-Every group gets a HyperLogLog++ sketch (a few kilobytes, merged across
-tasks). A sketch's relative error is a fraction of a percent for large
-groups but can be a whole value off for groups of a few dozen; so groups
-whose estimate is below ``exact_below`` are counted exactly in a second,
-small pass that touches only their rows. Large groups keep the estimate.
-"""
+"""Distinct counts with bounded error and small state."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from accesslens.operators.geo import checked_broadcast
+# 2^14 kept hashes: exact up to that many values, about 0.8% off beyond.
+LOG_ENTRIES = 14
 
 
 def distinct_estimates(df: DataFrame, keys: list[str], col: str, out: str,
-                       rsd: float = 0.01, exact_below: int = 5000) -> DataFrame:
-    """Per ``keys``: the number of distinct non-null ``col`` values, exact
-    for groups under ``exact_below`` and estimated (relative standard
-    deviation ``rsd``) above it. Returns a small, saved table."""
-    narrow = df.select(*keys, col).persist(StorageLevel.MEMORY_AND_DISK)
-    sketched = narrow.groupBy(*keys).agg(F.approx_count_distinct(col, rsd).alias("_est"))
-    small = sketched.where(F.col("_est") < exact_below).select(
-        *[F.col(k).alias(f"_s_{k}") for k in keys])
-    cond = [F.col(k).eqNullSafe(F.col(f"_s_{k}")) for k in keys]
-    in_small = narrow.join(checked_broadcast(small), cond, "left_semi")
-    exact = in_small.groupBy(*keys).agg(F.count_distinct(col).alias("_exact")).select(
-        *[F.col(k).alias(f"_x_{k}") for k in keys], "_exact")
-    joined = sketched.join(exact, [F.col(k).eqNullSafe(F.col(f"_x_{k}")) for k in keys], "left")
-    result = joined.select(
-        *keys, F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias(out)
-    ).checkpoint(eager=True)
-    narrow.unpersist()
-    return result
+                       log_entries: int = LOG_ENTRIES) -> DataFrame:
+    """Per ``keys``: the number of distinct non-null ``col`` values.
+
+    Each group has one theta sketch, merged across tasks in a single pass over
+    the rows, so a group of any size costs each task a few kilobytes."""
+    sketch = F.theta_sketch_agg(col, log_entries)
+    return df.groupBy(*keys).agg(
+        F.coalesce(F.theta_sketch_estimate(sketch), F.lit(0)).cast("double").alias(out))

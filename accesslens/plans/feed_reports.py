@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from accesslens.operators import counts as C
 from accesslens.operators import feed as D
+from accesslens.session import new_work_dir
 from accesslens.sinks.sql_table import reconcile
 from accesslens.sources.tables import read_feed_lines, read_province_counts
 
@@ -24,9 +25,12 @@ def parse_delimited_dropping(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_delimited_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feed lines that are not good ``province,nu`` lines, with raw text."""
+    """Feed lines that are not good ``province,nu`` lines, with raw text, written
+    to a quarantine table and read back."""
     lines = read_feed_lines(spark, data_dir, ("batch_id", "line_no", "value"))
-    return D.rejected_delimited_lines(lines)
+    path = new_work_dir(spark, "rejected_feed_lines")
+    D.rejected_delimited_lines(lines).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def count_csv_by_province_nu(spark: SparkSession, data_dir: str) -> DataFrame:

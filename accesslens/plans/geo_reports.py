@@ -109,28 +109,28 @@ def geo_source_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where reply-based and range-based geolocation of startup events
     differ, per address and pair of answers, with event counts.
 
-    Both lookups are applied to the same parsed rows in one pass: the reply
-    fields and the range fields are joined side by side, so no row identity
-    is needed.
+    Equal rows are counted first, so an address with very many events is one
+    row in both lookups. These are joined side by side to the same rows, so no
+    row identity is needed.
     """
-    events = startup_rows(spark, data_dir, ())
+    events = C.count_by(startup_rows(spark, data_dir, ()), "ip", "province", "city", name="_events")
     lookup = G.reply_lookup(read_geo_replies(spark, data_dir))
-    logged = events.select("ip", "province", "city",
+    logged = events.select("ip", "province", "city", "_events",
                            F.col("province").alias("_logged_province"),
                            F.col("city").alias("_logged_city"))
     by_reply = G.enrich_from_replies(logged, lookup).select(
         "ip", F.col("province").alias("reply_province"), F.col("city").alias("reply_city"),
-        "_logged_province", "_logged_city")
+        "_logged_province", "_logged_city", "_events")
     located = G.locate_by_range(by_reply, G.range_segments(read_ip_ranges(spark, data_dir)))
     hit = F.col("_range_id").isNotNull()
     both = located.select(
-        "ip", "reply_province", "reply_city",
+        "ip", "reply_province", "reply_city", "_events",
         F.when(hit, F.col("_range_province")).otherwise(F.col("_logged_province")).alias("range_province"),
         F.when(hit, F.col("_range_city")).otherwise(F.col("_logged_city")).alias("range_city"))
     differ = ~(F.col("reply_province").eqNullSafe(F.col("range_province"))
                & F.col("reply_city").eqNullSafe(F.col("range_city")))
-    return C.count_by(both.where(differ), "ip", "reply_province", "reply_city",
-                      "range_province", "range_city", name="events")
+    return both.where(differ).groupBy(
+        "ip", "reply_province", "reply_city", "range_province", "range_city").agg(F.sum("_events").alias("events"))
 
 
 def ip_range_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:

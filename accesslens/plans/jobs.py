@@ -1,9 +1,8 @@
 """End-to-end jobs: read the log or feed, count, publish.
 
 Every job takes its input and its sink as parameters. A job parses each log
-line once: the parsed lines are kept (narrowed to what the job needs, raw
-text only for bad lines) while the bad lines go to quarantine and the totals
-are computed. Totals are written as absolute values, so rerunning a job or
+line once into a work table (narrowed to what the job needs, raw text only for
+bad lines), from which the quarantine and the totals are read. Totals are written as absolute values, so rerunning a job or
 replaying a batch leaves every sink unchanged.
 
 Streaming forms of the same jobs live in :mod:`accesslens.streaming.jobs`;
@@ -14,7 +13,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,7 +29,7 @@ from accesslens.sinks import sql_table as Q
 from accesslens.sinks import sqlite_store as L
 from accesslens.sinks.text import tuple_lines, write_lines
 from accesslens.sources.tables import (
-    read_feed_lines, read_geo_replies, read_hash_snapshot, read_ip_ranges,
+    read_geo_replies, read_hash_snapshot, read_ip_ranges,
     read_log_lines, read_province_counts, spread,
 )
 from accesslens.sources.text import read_lines
@@ -60,16 +58,20 @@ class LogInput:
 
 def parse_once(lines: DataFrame, fields: tuple[str, ...],
                with_product_flag: bool = False) -> DataFrame:
-    """Parse ``lines`` and keep, persisted, only the status, ``fields`` and
-    the raw text of bad lines; both the quarantine and the totals read it."""
+    """Parse ``lines`` once into a table in the work folder that holds the
+    status, ``fields`` and the raw text of bad lines, partitioned by status;
+    both the quarantine and the totals read their own part of it."""
+    spark = lines.sparkSession
     parsed = P.parse_access(lines, keep=("file_name", "line_no", "value"),
                             with_product_flag=with_product_flag)
     extra = ("has_product",) if with_product_flag else ()
-    narrow = parsed.select(
-        "file_name", "line_no", "status",
+    narrow = parsed.where(F.col("status") != P.STATUS_BLANK).select(
+        "file_name", "line_no",
         F.when(F.col("status") == P.STATUS_BAD, F.col("value")).alias("value"),
-        *fields, *extra)
-    return narrow.persist(StorageLevel.MEMORY_AND_DISK)
+        *fields, *extra, "status")
+    path = new_work_dir(spark, "parsed")
+    narrow.write.partitionBy("status").parquet(path)
+    return spark.read.schema(narrow.schema).parquet(path)
 
 
 def quarantine(parsed: DataFrame, path: str | None) -> None:
@@ -84,14 +86,6 @@ def _ok(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("status") == P.STATUS_OK)
 
 
-def _finish(totals: DataFrame, parsed: DataFrame) -> DataFrame:
-    """Cut the totals off the parsed lines (a reliable checkpoint in the
-    cluster's checkpoint folder), then release the parsed lines."""
-    saved = totals.checkpoint(eager=True)
-    parsed.unpersist()
-    return saved
-
-
 # ----------------------------------------------------------- text reports
 
 def new_user_report(spark: SparkSession, source: LogInput, output_path: str,
@@ -99,7 +93,7 @@ def new_user_report(spark: SparkSession, source: LogInput, output_path: str,
     """Startup events per new-user flag, published as ``(nu,counts)`` lines."""
     parsed = parse_once(source.lines(spark), ("event", "nu"))
     quarantine(parsed, quarantine_path)
-    totals = _finish(C.count_by(P.only_event(_ok(parsed)), "nu"), parsed)
+    totals = C.count_by(P.only_event(_ok(parsed)), "nu").checkpoint(eager=True)
     write_lines(tuple_lines(totals, ["nu", "counts"]), output_path)
     return totals
 
@@ -109,7 +103,7 @@ def version_report(spark: SparkSession, source: LogInput, output_path: str,
     """All ok events per (version, nu), published as ``(version,nu,counts)``."""
     parsed = parse_once(source.lines(spark), ("version", "nu"))
     quarantine(parsed, quarantine_path)
-    totals = _finish(C.count_by(_ok(parsed), "version", "nu"), parsed)
+    totals = C.count_by(_ok(parsed), "version", "nu").checkpoint(eager=True)
     write_lines(tuple_lines(totals, ["version", "nu", "counts"]), output_path)
     return totals
 
@@ -120,7 +114,7 @@ def os_report(spark: SparkSession, source: LogInput, client_factory,
     ``<os>_<nu>`` fields. Returns the entries written."""
     parsed = parse_once(source.lines(spark), ("event", "os", "nu"))
     quarantine(parsed, quarantine_path)
-    totals = _finish(C.count_by(P.only_event(_ok(parsed)), "os", "nu"), parsed)
+    totals = C.count_by(P.only_event(_ok(parsed)), "os", "nu").checkpoint(eager=True)
     entries = H.kv_entries(totals, "os", hash_name)
     H.write_hash(entries, client_factory)
     return entries
@@ -128,34 +122,34 @@ def os_report(spark: SparkSession, source: LogInput, client_factory,
 
 def province_report(spark: SparkSession, source: LogInput, replies: DataFrame, connect,
                     table: str = RESULT_TABLE, quarantine_path: str | None = None,
-                    null_safe_eq: str = Q.NULL_SAFE_EQ) -> DataFrame:
+                    null_safe_eq: str = Q.NULL_SAFE_EQ, param: str = "?") -> DataFrame:
     """Startup events geolocated through recorded replies, counted per
     (province, nu) and upserted into a SQL table. Returns the totals."""
     parsed = parse_once(source.lines(spark), ("event", "ip", "nu", "province", "city"))
     quarantine(parsed, quarantine_path)
     events = G.enrich_from_replies(P.only_event(_ok(parsed)), G.reply_lookup(replies))
-    totals = _finish(C.count_by(events, "province", "nu"), parsed)
-    Q.upsert(totals, connect, table, ["province", "nu"], ["counts"], null_safe_eq)
+    totals = C.count_by(events, "province", "nu").checkpoint(eager=True)
+    Q.upsert(totals, connect, table, ["province", "nu"], ["counts"], null_safe_eq, param)
     return totals
 
 
 def province_report_from_ranges(spark: SparkSession, source: LogInput, ranges: DataFrame,
                                 connect, table: str = RESULT_TABLE,
                                 quarantine_path: str | None = None,
-                                null_safe_eq: str = Q.NULL_SAFE_EQ) -> DataFrame:
+                                null_safe_eq: str = Q.NULL_SAFE_EQ, param: str = "?") -> DataFrame:
     """Startup events located by IP range, counted per (province, nu) and
     upserted into a SQL table; no remote calls. Returns the totals."""
     parsed = parse_once(source.lines(spark), ("event", "ip", "nu", "province", "city"))
     quarantine(parsed, quarantine_path)
     events = G.enrich_from_ranges(P.only_event(_ok(parsed)), ranges)
-    totals = _finish(C.count_by(events, "province", "nu"), parsed)
-    Q.upsert(totals, connect, table, ["province", "nu"], ["counts"], null_safe_eq)
+    totals = C.count_by(events, "province", "nu").checkpoint(eager=True)
+    Q.upsert(totals, connect, table, ["province", "nu"], ["counts"], null_safe_eq, param)
     return totals
 
 
 def live_province_report(spark: SparkSession, feed: DataFrame, connect,
                          table: str = RESULT_TABLE, quarantine_path: str | None = None,
-                         null_safe_eq: str = Q.NULL_SAFE_EQ) -> DataFrame:
+                         null_safe_eq: str = Q.NULL_SAFE_EQ, param: str = "?") -> DataFrame:
     """Good feed lines per (province, nu), upserted into a SQL table; bad
     lines go to quarantine when a path is given, else they fail the job."""
     if quarantine_path:
@@ -164,7 +158,7 @@ def live_province_report(spark: SparkSession, feed: DataFrame, connect,
     else:
         rows = D.parse_delimited(feed, on_error="fail")
     totals = C.count_by(rows, "province", "nu").checkpoint(eager=True)
-    Q.upsert(totals, connect, table, ["province", "nu"], ["counts"], null_safe_eq)
+    Q.upsert(totals, connect, table, ["province", "nu"], ["counts"], null_safe_eq, param)
     return totals
 
 
@@ -178,9 +172,8 @@ def geo_enriched_feed(spark: SparkSession, source: LogInput, replies: DataFrame,
     events = G.enrich_from_replies(P.only_event(_ok(parsed)), G.reply_lookup(replies))
     records = events.select("file_name", "line_no",
                             access_record(F.col("has_product")).alias("text"))
-    saved = _finish(records, parsed)
-    write_lines(saved, output_path, col="text")
-    return saved
+    write_lines(records, output_path, col="text")
+    return records
 
 
 # --------------------------------------------------------- typed log table
@@ -194,16 +187,14 @@ def log_to_table(spark: SparkSession, lines: DataFrame, table_path: str,
     with bad lines in a quarantine table. Rerunning replaces both, so the
     same input always gives the same tables.
 
-    Rows are sorted by date inside each task before writing, so each task
-    writes one file per date it holds and no date is funnelled through a
-    single task.
+    Rows are rebalanced by date before the write: each date gets as many files
+    as its size needs, a large one several, a small one a single file.
     """
     parsed = parse_once(lines, tuple(P.EVENT_COLUMNS))
     quarantine(parsed, quarantine_path)
     events = _ok(parsed).withColumn("event_date", P.event_date(F.col("time")))
-    (events.select(*LOG_TABLE_COLUMNS).sortWithinPartitions("event_date")
+    (events.select(*LOG_TABLE_COLUMNS).hint("rebalance", "event_date")
      .write.mode("overwrite").partitionBy("event_date").parquet(table_path))
-    parsed.unpersist()
     return read_log_table(spark, table_path)
 
 
@@ -216,26 +207,19 @@ def read_log_table(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def all_reports(events: DataFrame) -> DataFrame:
-    """The new-user, OS and version reports from typed events in one scan.
-
-    One aggregation per (os, version, nu) counts startup events and all
-    events side by side; the OS and version reports are summed from that
-    small result, and the new-user report from the OS report.
-    """
-    grouped = events.groupBy("os", "version", "nu").agg(
-        F.count(F.lit(1)).alias("_all"),
-        F.count_if(F.col("event") == "startup").alias("_startups"))
-    by_os = grouped.groupBy("os", "nu").agg(F.sum("_startups").alias("counts")).where(
-        F.col("counts") > 0)
-    by_version = grouped.groupBy("version", "nu").agg(F.sum("_all").alias("counts"))
-    by_nu = by_os.groupBy("nu").agg(F.sum("counts").alias("counts"))
-    return (by_nu.select(F.lit("nu").alias("report"), F.lit(None).cast("string").alias("dim"),
-                         "nu", "counts")
-            .unionByName(by_os.select(F.lit("os").alias("report"), F.col("os").alias("dim"),
-                                      "nu", "counts"))
-            .unionByName(by_version.select(F.lit("version").alias("report"),
-                                           F.col("version").alias("dim"), "nu", "counts"))
-            .select("report", "dim", "nu", F.col("counts").cast("long").alias("counts")))
+    """The new-user, OS and version reports from typed events, as grouping
+    sets of one aggregation over one scan."""
+    startups = F.count_if(F.col("event") == "startup")
+    sets = events.groupingSets([["nu"], ["os", "nu"], ["version", "nu"]], "os", "version", "nu").agg(
+        F.grouping("os").alias("_no_os"), F.grouping("version").alias("_no_version"),
+        startups.alias("_startups"), F.count(F.lit(1)).alias("_all"))
+    by_version = F.col("_no_version") == 0
+    by_os = F.col("_no_os") == 0
+    return sets.select(
+        F.when(by_version, "version").when(by_os, "os").otherwise("nu").alias("report"),
+        F.when(by_version, F.col("version")).when(by_os, F.col("os")).alias("dim"), "nu",
+        F.when(by_version, F.col("_all")).otherwise(F.col("_startups")).alias("counts"),
+    ).where(F.col("counts") > 0)
 
 
 # ---------------------------------------------------------- registered runs
@@ -244,38 +228,6 @@ def _work(spark: SparkSession, name: str) -> str:
     return new_work_dir(spark, name)
 
 
-def job_new_user_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    work = _work(spark, "new_user_report")
-    return new_user_report(spark, LogInput(data_dir, "table"), f"{work}/out",
-                           f"{work}/quarantine")
-
-
-def job_version_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    work = _work(spark, "version_report")
-    return version_report(spark, LogInput(data_dir, "table"), f"{work}/out",
-                          f"{work}/quarantine")
-
-
-def job_os_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The OS report written into a hash that starts as the stored snapshot;
-    returns the hash contents afterwards."""
-    work = _work(spark, "os_report")
-    store = L.local_store_path(work, "hash.sqlite")
-    L.load_hash(read_hash_snapshot(spark, data_dir), store)
-    os_report(spark, LogInput(data_dir, "table"), L.SqliteHashFactory(store),
-              f"{work}/quarantine")
-    return L.read_hash(spark, store)
-
-
-def job_province_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    work = _work(spark, "province_report")
-    store = L.local_store_path(work, "result.sqlite")
-    L.load_counts_table(read_province_counts(spark, data_dir), store, RESULT_TABLE)
-    province_report(spark, LogInput(data_dir, "table"), read_geo_replies(spark, data_dir),
-                    L.SqliteConnect(store), RESULT_TABLE, f"{work}/quarantine")
-    return L.read_counts_table(spark, store, RESULT_TABLE)
-
-
 def job_province_report_from_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     work = _work(spark, "province_report_ranges")
     store = L.local_store_path(work, "result.sqlite")
@@ -286,16 +238,6 @@ def job_province_report_from_ranges(spark: SparkSession, data_dir: str) -> DataF
     return L.read_counts_table(spark, store, RESULT_TABLE)
 
 
-def job_live_province_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    work = _work(spark, "live_province_report")
-    store = L.local_store_path(work, "result.sqlite")
-    L.load_counts_table(read_province_counts(spark, data_dir), store, RESULT_TABLE)
-    feed = read_feed_lines(spark, data_dir, ("batch_id", "line_no", "value"))
-    live_province_report(spark, feed, L.SqliteConnect(store), RESULT_TABLE,
-                         f"{work}/quarantine")
-    return L.read_counts_table(spark, store, RESULT_TABLE)
-
-
 def job_geo_enriched_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     work = _work(spark, "geo_enriched_feed")
     return geo_enriched_feed(spark, LogInput(data_dir, "table"),

@@ -15,6 +15,7 @@ from accesslens.functions.render import access_record, tuple_line
 from accesslens.operators import counts as C
 from accesslens.operators import parse as P
 from accesslens.operators import quality as Q
+from accesslens.session import new_work_dir
 from accesslens.sources.tables import read_log_lines
 
 EVENT_OUT = ("file_name", "line_no") + tuple(P.EVENT_COLUMNS)
@@ -51,9 +52,12 @@ def drop_malformed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bad lines with their raw text, blank lines excluded."""
+    """The bad lines with their raw text, blank lines excluded, written to a
+    quarantine table and read back."""
     lines = read_log_lines(spark, data_dir, ("file_name", "line_no", "value"))
-    return P.rejected_lines(P.parse_access_with_text(lines))
+    path = new_work_dir(spark, "rejected_lines")
+    P.rejected_lines(P.parse_access_with_text(lines)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def filter_startup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,13 +193,12 @@ def top_versions_by_events(spark: SparkSession, data_dir: str, k: int = 10) -> D
 
 def dedupe_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per (file_name, line_no), repeated deliveries removed."""
-    return Q.dedupe_lines(read_log_lines(spark, data_dir, spread_small=False))
+    return Q.dedupe_lines(read_log_lines(spark, data_dir))
 
 
 def repeated_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines delivered more than once, with the number of copies."""
-    return Q.repeated_lines(read_log_lines(spark, data_dir, ("file_name", "line_no"),
-                                           spread_small=False))
+    return Q.repeated_lines(read_log_lines(spark, data_dir, ("file_name", "line_no")))
 
 
 def line_quality_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -224,4 +227,4 @@ def startup_volume_anomalies(spark: SparkSession, data_dir: str,
     """Hours whose startup counts per (os, nu) stray from the usual level of
     that hour of day (robust score beyond ``threshold``)."""
     from accesslens.operators.anomalies import startup_volume_anomalies as flag
-    return flag(startup_rows(spark, data_dir, ()), ["os"], threshold)
+    return flag(startup_rows(spark, data_dir, ("arrived_at",)), ["os"], threshold)

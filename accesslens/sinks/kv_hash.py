@@ -6,12 +6,14 @@ absolute, so writing a batch again leaves the hash unchanged.
 
 The client comes from a caller-supplied factory and needs two methods in
 the style of common key-value clients: ``hset(name, mapping=dict)`` and
-``close()``. One client per partition writes its rows in chunks.
+``close()``. A few writers send their rows in chunks,
+each through one client.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +23,8 @@ from accesslens.functions.render import hash_field
 HASH_NAME = "HASH_NAME"
 # Entries sent per command.
 CHUNK = 500
+# Totals are few; more clients would only load the server.
+WRITERS = 4
 
 
 def kv_entries(totals: DataFrame, dim: str, hash_name: str = HASH_NAME,
@@ -34,21 +38,23 @@ def kv_entries(totals: DataFrame, dim: str, hash_name: str = HASH_NAME,
     )
 
 
-def write_hash(entries: DataFrame, client_factory: Callable, num_writers: int | None = None) -> None:
+def write_hash(entries: DataFrame, client_factory: Callable, num_writers: int = WRITERS) -> None:
     """HSET every (hash_name, field, value) row through ``client_factory()``.
 
     Entries are partitioned by (hash_name, field), so one task writes each
     field per batch.
     """
-    n = num_writers or entries.sparkSession.sparkContext.defaultParallelism
-    parts = entries.select("hash_name", "field", "value").repartition(n, "hash_name", "field")
+    parts = entries.select("hash_name", "field", "value").repartition(num_writers, "hash_name", "field")
 
     def write(rows: Iterator) -> None:
+        first = next(rows, None)
+        if first is None:
+            return
         client = client_factory()
         try:
             pending: dict[str, dict[str, str]] = {}
             size = 0
-            for row in rows:
+            for row in chain([first], rows):
                 pending.setdefault(row["hash_name"], {})[row["field"]] = row["value"]
                 size += 1
                 if size >= CHUNK:

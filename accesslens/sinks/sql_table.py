@@ -2,17 +2,19 @@
 
 The writer sets absolute totals: every written key updates the rows whose
 key matches (NULL matching NULL, text compared exactly) or inserts one row
-when none matches. Nothing is deleted. Because totals are absolute, writing
+when none matches. A query tells which; drivers differ in whether an update
+that changes nothing counts as a match. Nothing is deleted. Because totals are absolute, writing
 the same batch again changes nothing, which makes stream replays harmless.
 
 Writes go through a DB-API connection from a caller-supplied factory, one
-connection and one transaction per partition. Rows are first partitioned by
+connection and one transaction for each of a few writers. Rows are first partitioned by
 key, so each key has exactly one writer per batch.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,29 +22,38 @@ from pyspark.sql import types as T
 
 # Null-safe equality as most SQL databases write it; MySQL uses ``<=>``.
 NULL_SAFE_EQ = "IS NOT DISTINCT FROM"
+# Result tables are small; more connections would only load the server.
+WRITERS = 4
 
 
 def upsert_statements(table: str, keys: list[str], values: list[str],
-                      null_safe_eq: str = NULL_SAFE_EQ, param: str = "?") -> tuple[str, str]:
-    """The UPDATE and INSERT statements of one keyed upsert."""
+                      null_safe_eq: str = NULL_SAFE_EQ, param: str = "?") -> tuple[str, str, str]:
+    """The existence query, UPDATE and INSERT of one keyed upsert."""
     sets = ", ".join(f"{v} = {param}" for v in values)
     where = " AND ".join(f"{k} {null_safe_eq} {param}" for k in keys)
     cols = keys + values
+    exists = f"SELECT COUNT(*) FROM {table} WHERE {where}"
     update = f"UPDATE {table} SET {sets} WHERE {where}"
     insert = f"INSERT INTO {table} ({', '.join(cols)}) VALUES ({', '.join([param] * len(cols))})"
-    return update, insert
+    return exists, update, insert
 
 
-def _upsert_partition(rows: Iterable, connect: Callable, update: str, insert: str,
+def _upsert_partition(rows: Iterable, connect: Callable, exists: str, update: str, insert: str,
                       keys: list[str], values: list[str]) -> None:
+    rows = iter(rows)
+    first = next(rows, None)
+    if first is None:
+        return
     conn = connect()
     try:
         cur = conn.cursor()
-        for row in rows:
+        for row in chain([first], rows):
             key_vals = [row[k] for k in keys]
             new_vals = [row[v] for v in values]
-            cur.execute(update, new_vals + key_vals)
-            if cur.rowcount == 0:
+            cur.execute(exists, key_vals)
+            if cur.fetchone()[0]:
+                cur.execute(update, new_vals + key_vals)
+            else:
                 cur.execute(insert, key_vals + new_vals)
         conn.commit()
     finally:
@@ -51,18 +62,17 @@ def _upsert_partition(rows: Iterable, connect: Callable, update: str, insert: st
 
 def upsert(df: DataFrame, connect: Callable, table: str, keys: list[str], values: list[str],
            null_safe_eq: str = NULL_SAFE_EQ, param: str = "?",
-           num_writers: int | None = None) -> None:
+           num_writers: int = WRITERS) -> None:
     """Upsert every row of ``df`` into ``table`` through ``connect()``.
 
     ``df`` must hold one row per key (a keyed count does). Rows are
     hash-partitioned on the keys so that a key is written by one task.
     """
-    update, insert = upsert_statements(table, keys, values, null_safe_eq, param)
-    n = num_writers or df.sparkSession.sparkContext.defaultParallelism
-    parts = df.select(*keys, *values).repartition(n, *keys)
+    exists, update, insert = upsert_statements(table, keys, values, null_safe_eq, param)
+    parts = df.select(*keys, *values).repartition(num_writers, *keys)
 
     def write(rows: Iterator) -> None:
-        _upsert_partition(rows, connect, update, insert, keys, values)
+        _upsert_partition(rows, connect, exists, update, insert, keys, values)
 
     parts.foreachPartition(write)
 

@@ -16,31 +16,18 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-_SPLITS: dict[tuple[str, str], int] = {}
-
-
-def spread(df: DataFrame, key: str | None = None) -> DataFrame:
-    """Round-robin small inputs over all cores.
-
-    A small file is often one Parquet row group, which only one task can
-    read, while the per-line JSON parse is the costly part of every log job.
-    Inputs with at least as many splits as the cluster has cores (any large
-    input) are left untouched, so this never adds a shuffle at scale. With
-    ``key`` (the input path) the split count is looked up once per session.
-    """
-    try:
-        sc = df.sparkSession.sparkContext
-    except Exception:
-        return df  # sessions without a context (remote clients) read as is
-    cores = sc.defaultParallelism
-    memo = (sc.applicationId, key) if key else None
-    if memo is not None and memo in _SPLITS:
-        splits = _SPLITS[memo]
-    else:
-        splits = df.rdd.getNumPartitions()
-        if memo is not None:
-            _SPLITS[memo] = splits
-    return df.repartition(cores) if splits < cores else df
+# Session setting: how many tasks parse the log, where its files would give too few.
+INPUT_PARTITIONS = "spark.accesslens.inputPartitions"
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Deal the lines out to as many tasks as ``INPUT_PARTITIONS`` says.
+
+    A small log is often one Parquet row group, which only one task can read,
+    while parsing is the costly part of every log job. Unset, the default, the
+    lines are read as their files are split and nothing is shuffled."""
+    partitions = df.sparkSession.conf.get(INPUT_PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def _read(spark: SparkSession, data_dir: str, name: str, schema: T.StructType,
@@ -51,11 +38,9 @@ def _read(spark: SparkSession, data_dir: str, name: str, schema: T.StructType,
 
 
 def read_log_lines(spark: SparkSession, data_dir: str,
-                   columns: tuple[str, ...] | None = None,
-                   spread_small: bool = True) -> DataFrame:
+                   columns: tuple[str, ...] | None = None) -> DataFrame:
     """Raw access-log lines: file_name, line_no, arrived_at, value."""
-    df = _read(spark, data_dir, "app_log_lines", S.LOG_LINE_SCHEMA, columns)
-    return spread(df, table_path(data_dir, "app_log_lines")) if spread_small else df
+    return spread(_read(spark, data_dir, "app_log_lines", S.LOG_LINE_SCHEMA, columns))
 
 
 def read_feed_lines(spark: SparkSession, data_dir: str,

@@ -27,14 +27,15 @@ KEY_SCHEMA = "province string, nu int"
 def start_keyed_count(lines: DataFrame, checkpoint: str,
                       on_changes: Callable[[DataFrame, int], None],
                       available_now: bool = True, processing_time: str | None = None,
-                      name: str | None = None) -> StreamingQuery:
+                      name: str | None = None, on_error: str = "drop") -> StreamingQuery:
     """Running total per (province, nu) of good feed lines; each micro-batch
     hands the keys it changed, with their totals so far, to ``on_changes``.
+    With ``on_error='fail'`` a bad line ends the query.
 
     A streaming aggregation in update mode: partial counts before the
     shuffle, one long of state per key, checkpointed.
     """
-    totals = D.parse_delimited(lines, on_error="drop").groupBy("province", "nu").agg(
+    totals = D.parse_delimited(lines, on_error=on_error).groupBy("province", "nu").agg(
         F.count(F.lit(1)).alias("counts"))
     writer = (totals.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint).foreachBatch(on_changes))

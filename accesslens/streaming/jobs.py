@@ -1,6 +1,7 @@
-"""Streaming forms of the log report jobs.
+"""Streaming forms of the report jobs.
 
-Two chained queries, so that every line is parsed exactly once:
+Log reports run as two chained queries, so that every line is parsed exactly
+once:
 
 1. the parse stage reads arriving log files and appends each parsed line to
    a Parquet table partitioned by status, through the file sink's commit
@@ -10,9 +11,10 @@ Two chained queries, so that every line is parsed exactly once:
    total per key for ok lines (no watermark: nothing is ever late) and hands
    each micro-batch's changed totals to a sink.
 
-With ``available_now`` both stages process what has arrived and stop, which
-is the one-shot batch form with equal totals; both resume from their
-checkpoints when started again.
+With ``available_now`` the stages process what has arrived and stop, which is
+the one-shot batch form with equal totals; otherwise they run on, every
+``processing_time`` if that is given. Both resume from their checkpoints when
+started again. Every job returns its query handles, to wait for or to stop.
 """
 
 from __future__ import annotations
@@ -24,18 +26,21 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from accesslens.functions.render import tuple_line
+from accesslens.functions.render import access_record, tuple_line
 from accesslens.operators import geo as G
 from accesslens.operators import parse as P
 from accesslens.schema import EVENT_SCHEMA, LOG_LINE_SCHEMA
 from accesslens.sinks import kv_hash as H
+from accesslens.sinks import sql_table as Q
 from accesslens.sources.text import stream_lines
+from accesslens.streaming import feed as D
 from accesslens.streaming.sinks import apply_trigger, hash_writer, upsert_writer
 
 PARSED_SCHEMA = T.StructType(
     [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType()),
      T.StructField("value", T.StringType())]
-    + list(EVENT_SCHEMA.fields) + [T.StructField("status", T.StringType())])
+    + list(EVENT_SCHEMA.fields)
+    + [T.StructField("has_product", T.BooleanType()), T.StructField("status", T.StringType())])
 
 
 def log_stream(spark: SparkSession, folder: str, fmt: str = "text",
@@ -57,11 +62,9 @@ def start_parse_stage(lines: DataFrame, checkpoint: str, parsed_path: str,
                       ) -> StreamingQuery:
     """Parse each line once and append it, by status, to ``parsed_path``.
     Blank lines are dropped; bad lines keep their raw text."""
-    parsed = P.parse_access(lines, keep=("file_name", "line_no", "value"))
-    kept = parsed.where(F.col("status") != P.STATUS_BLANK).select(
-        "file_name", "line_no",
-        F.when(F.col("status") == P.STATUS_BAD, F.col("value")).alias("value"),
-        *P.EVENT_COLUMNS, "status")
+    parsed = P.parse_access(lines, keep=("file_name", "line_no", "value"), with_product_flag=True)
+    kept = parsed.where(F.col("status") != P.STATUS_BLANK).withColumn(
+        "value", F.when(F.col("status") == P.STATUS_BAD, F.col("value"))).select(*PARSED_SCHEMA.names)
     writer = (kept.writeStream.format("parquet").outputMode("append")
               .partitionBy("status")
               .option("checkpointLocation", checkpoint).option("path", parsed_path))
@@ -105,65 +108,138 @@ def text_lines_writer(path: str, cols: list[str]) -> Callable[[DataFrame, int],
     return write
 
 
+def _run_parse(spark: SparkSession, input_folder: str, work: str, input_format: str,
+               max_files_per_trigger: int | None, available_now: bool,
+               processing_time: str | None) -> StreamingQuery:
+    query = start_parse_stage(
+        log_stream(spark, input_folder, input_format, max_files_per_trigger),
+        f"{work}/checkpoint_parse", f"{work}/parsed", available_now, processing_time)
+    if available_now:
+        query.awaitTermination()
+    return query
+
+
 def run_log_report(spark: SparkSession, input_folder: str, work: str, dims: list[str],
                    on_changes: Callable[[DataFrame, int], None], startup_only: bool = True,
                    input_format: str = "text", available_now: bool = True,
-                   max_files_per_trigger: int | None = None) -> tuple[StreamingQuery, StreamingQuery]:
+                   max_files_per_trigger: int | None = None, processing_time: str | None = None
+                   ) -> tuple[StreamingQuery, StreamingQuery]:
     """Start the parse and report stages of one report under ``work``
     (checkpoints and the parsed table live there). With ``available_now``
     the stages run one after the other to completion."""
-    parse_q = start_parse_stage(
-        log_stream(spark, input_folder, input_format, max_files_per_trigger),
-        f"{work}/checkpoint_parse", f"{work}/parsed", available_now)
-    if available_now:
-        parse_q.awaitTermination()
+    parse_q = _run_parse(spark, input_folder, work, input_format, max_files_per_trigger,
+                         available_now, processing_time)
     report_q = start_report_stage(parsed_events(spark, f"{work}/parsed"), dims,
                                   f"{work}/checkpoint_{'_'.join(dims) or 'nu'}", on_changes,
-                                  startup_only, available_now)
+                                  startup_only, available_now, processing_time)
     if available_now:
         report_q.awaitTermination()
     return parse_q, report_q
 
 
 def new_user_report_stream(spark: SparkSession, input_folder: str, output_path: str,
-                           work: str, **kw) -> None:
+                           work: str, **kw) -> tuple[StreamingQuery, StreamingQuery]:
     """Startup events per nu, as ``(nu,counts)`` text lines."""
-    run_log_report(spark, input_folder, work, [], text_lines_writer(output_path, ["nu", "counts"]),
-                   startup_only=True, **kw)
+    return run_log_report(spark, input_folder, work, [],
+                          text_lines_writer(output_path, ["nu", "counts"]), startup_only=True, **kw)
 
 
 def version_report_stream(spark: SparkSession, input_folder: str, output_path: str,
-                          work: str, **kw) -> None:
+                          work: str, **kw) -> tuple[StreamingQuery, StreamingQuery]:
     """All ok events per (version, nu), as ``(version,nu,counts)`` lines."""
-    run_log_report(spark, input_folder, work, ["version"],
-                   text_lines_writer(output_path, ["version", "nu", "counts"]),
-                   startup_only=False, **kw)
+    return run_log_report(spark, input_folder, work, ["version"],
+                          text_lines_writer(output_path, ["version", "nu", "counts"]),
+                          startup_only=False, **kw)
 
 
 def os_report_stream(spark: SparkSession, input_folder: str, client_factory: Callable,
-                     work: str, hash_name: str = H.HASH_NAME, **kw) -> None:
+                     work: str, hash_name: str = H.HASH_NAME, **kw) -> tuple[StreamingQuery, StreamingQuery]:
     """Startup events per (os, nu), kept in a key-value hash."""
-    run_log_report(spark, input_folder, work, ["os"],
-                   hash_writer(client_factory, "os", hash_name), startup_only=True, **kw)
-
-
-def province_report_stream(spark: SparkSession, input_folder: str, lookup: DataFrame,
-                           connect: Callable, table: str, work: str, **kw) -> None:
-    """Startup events geolocated through a static reply lookup (see
-    ``operators.geo.reply_lookup``), per (province, nu), upserted into a SQL
-    table."""
-    available_now = kw.get("available_now", True)
-    parse_q = start_parse_stage(
-        log_stream(spark, input_folder, kw.get("input_format", "text"),
-                   kw.get("max_files_per_trigger")),
-        f"{work}/checkpoint_parse", f"{work}/parsed", available_now)
+    return run_log_report(spark, input_folder, work, ["os"],
+                          hash_writer(client_factory, "os", hash_name), startup_only=True, **kw)
+
+
+def current_replies(replies: DataFrame | Callable[[], DataFrame]) -> DataFrame:
+    """The reply lookup as of now. A function is called for every batch, so a
+    long-running job sees replies that were recorded after it started."""
+    return G.reply_lookup(replies() if callable(replies) else replies)
+
+
+def province_report_stream(spark: SparkSession, input_folder: str,
+                           replies: DataFrame | Callable[[], DataFrame], connect: Callable,
+                           table: str, work: str, null_safe_eq: str = Q.NULL_SAFE_EQ, param: str = "?",
+                           input_format: str = "text", available_now: bool = True,
+                           max_files_per_trigger: int | None = None, processing_time: str | None = None
+                           ) -> tuple[StreamingQuery, StreamingQuery]:
+    """Startup events geolocated through recorded replies, per (province, nu),
+    upserted into a SQL table.
+
+    Each batch is located by the replies recorded when it runs (see
+    :func:`current_replies`) and its counts are stored by epoch; the totals of
+    the provinces it touches are summed from there, so a replayed batch replaces
+    its own share and the table stays right."""
+    parse_q = _run_parse(spark, input_folder, work, input_format, max_files_per_trigger,
+                         available_now, processing_time)
+    shares = f"{work}/province_counts"
+    schema = "province string, nu int, counts long, epoch long"
+    upsert = upsert_writer(connect, table, ["province", "nu"], ["counts"], null_safe_eq, param)
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        located = G.enrich_from_replies(batch, current_replies(replies))
+        (located.groupBy("province", "nu").agg(F.count(F.lit(1)).alias("counts"))
+         .write.mode("overwrite").parquet(f"{shares}/epoch={epoch_id}"))
+        stored = batch.sparkSession.read.schema(schema).parquet(shares)
+        totals = stored.groupBy("province", "nu").agg(
+            F.sum("counts").alias("counts"), F.max("epoch").alias("epoch"))
+        upsert(totals.where(F.col("epoch") == epoch_id), epoch_id)
+
+    events = P.only_event(parsed_events(spark, f"{work}/parsed"))
+    writer = events.writeStream.option("checkpointLocation", f"{work}/checkpoint_province").foreachBatch(write)
+    query = apply_trigger(writer, available_now, processing_time).start()
     if available_now:
-        parse_q.awaitTermination()
-    events = G.enrich_from_replies(P.only_event(parsed_events(spark, f"{work}/parsed")), lookup)
-    totals = events.groupBy("province", "nu").agg(F.count(F.lit(1)).alias("counts"))
-    writer = (totals.writeStream.outputMode("update")
-              .option("checkpointLocation", f"{work}/checkpoint_province")
-              .foreachBatch(upsert_writer(connect, table, ["province", "nu"], ["counts"])))
-    q = apply_trigger(writer, available_now, None).start()
+        query.awaitTermination()
+    return parse_q, query
+
+
+def enriched_feed_stream(spark: SparkSession, input_folder: str,
+                         replies: DataFrame | Callable[[], DataFrame], output_path: str, work: str,
+                         input_format: str = "text", available_now: bool = True,
+                         max_files_per_trigger: int | None = None, processing_time: str | None = None
+                         ) -> tuple[StreamingQuery, StreamingQuery]:
+    """Every ok startup event, located by the replies recorded when its batch
+    runs, as one ``Access{...}`` text line under ``output_path/epoch=N``. A
+    replayed batch rewrites its own folder."""
+    parse_q = _run_parse(spark, input_folder, work, input_format, max_files_per_trigger,
+                         available_now, processing_time)
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        located = G.enrich_from_replies(batch, current_replies(replies))
+        (located.select(access_record(F.col("has_product")).alias("value"))
+         .write.mode("overwrite").text(f"{output_path}/epoch={epoch_id}"))
+
+    events = P.only_event(parsed_events(spark, f"{work}/parsed"))
+    writer = events.writeStream.option("checkpointLocation", f"{work}/checkpoint_feed").foreachBatch(write)
+    query = apply_trigger(writer, available_now, processing_time).start()
+    if available_now:
+        query.awaitTermination()
+    return parse_q, query
+
+
+def live_province_report_stream(lines: DataFrame, connect: Callable, table: str, work: str,
+                                on_error: str = "fail", null_safe_eq: str = Q.NULL_SAFE_EQ,
+                                param: str = "?", available_now: bool = True,
+                                processing_time: str | None = None) -> list[StreamingQuery]:
+    """The live ``province,nu`` feed counted per (province, nu) and upserted into
+    a SQL table. By default a bad line ends the job with an error that shows it;
+    with ``on_error='drop'`` bad lines are set aside under ``work/quarantine``."""
+    queries = []
+    if on_error == "drop":
+        queries.append(D.start_quarantine(lines, f"{work}/checkpoint_bad", f"{work}/quarantine",
+                                          available_now, processing_time))
+    sink = upsert_writer(connect, table, ["province", "nu"], ["counts"], null_safe_eq, param)
+    queries.append(D.start_keyed_count(lines, f"{work}/checkpoint", sink, available_now,
+                                       processing_time, on_error=on_error))
     if available_now:
-        q.awaitTermination()
+        for query in queries:
+            query.awaitTermination()
+    return queries

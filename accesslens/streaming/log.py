@@ -3,22 +3,24 @@
 The log arrives as files in a watched folder: plain text (one record per
 line) or Parquet files of lines that carry ``file_name``, ``line_no`` and
 ``arrived_at``. The file source lists each file once and remembers it in
-the checkpoint, so a restart neither skips nor rereads a file. Totals have
-no watermark: no event is dropped as late, however old its ``time``.
+the checkpoint, so a restart neither skips nor rereads a file. Nothing has a
+watermark: no event or line is dropped as late, however old it is.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from accesslens.operators import geo as G
 from accesslens.operators import parse as P
-from accesslens.schema import LOG_LINE_SCHEMA
-from accesslens.streaming.sinks import apply_trigger, epoch_table_writer
+from accesslens.schema import EVENT_SCHEMA, LOG_LINE_SCHEMA
+from accesslens.streaming.sinks import apply_trigger
 
 
 def stream_log_files(spark: SparkSession, folder: str,
@@ -68,43 +70,67 @@ def start_append(df: DataFrame, checkpoint: str, path: str, available_now: bool
     return apply_trigger(writer, available_now, processing_time).start()
 
 
-def deduplicated_lines(lines: DataFrame, delay: str = "1 hour") -> DataFrame:
-    """Drop redelivered copies of a line, known by (file_name, line_no).
+INGESTED_SCHEMA = T.StructType(
+    [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType()),
+     T.StructField("value", T.StringType())] + list(EVENT_SCHEMA.fields)
+    + [T.StructField("arrival_date", T.DateType()), T.StructField("status", T.StringType()),
+       T.StructField("epoch", T.LongType())])
 
-    Copies are identical, ``arrived_at`` included, so the arrival time is the
-    event time of the deduplication: a line's key is remembered for
-    ``delay`` after it arrived, then its state is released. State therefore
-    holds only recent lines, and survives restarts in the checkpoint.
-    """
-    return (lines.withWatermark("arrived_at", delay)
-            .dropDuplicatesWithinWatermark(["file_name", "line_no"]))
 
+def _ingested(spark: SparkSession, path: str) -> DataFrame | None:
+    """Everything stored below ``path``, or None before the first batch."""
+    try:
+        return spark.read.schema(INGESTED_SCHEMA).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
-def ingest_writer(table_path: str, quarantine_path: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch writer of parsed lines: ok rows to the typed table, bad
-    rows (raw text) to quarantine, blank rows nowhere. Each batch replaces
-    its own ``epoch`` partition in both, so a replay is harmless."""
-    to_table = epoch_table_writer(table_path)
-    to_quarantine = epoch_table_writer(quarantine_path)
+
+def ingest_writer(path: str) -> Callable[[DataFrame, int], None]:
+    """foreachBatch writer that stores each log line once.
+
+    Lines are known by (file_name, line_no). Copies of a line share its
+    arrival time, so the table is partitioned by arrival day and a batch is
+    compared only with what is stored for its own days, however late it comes.
+    Ok and bad lines lie in partitions of their own; bad ones keep their text.
+    A replayed batch ignores what it stored before and replaces it."""
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        parsed = batch.persist()
-        to_table(P.drop_malformed(parsed).drop("value", "arrived_at"), epoch_id)
-        to_quarantine(parsed.where(F.col("status") == P.STATUS_BAD)
-                      .select("file_name", "line_no", "value"), epoch_id)
-        parsed.unpersist()
+        spark = batch.sparkSession
+        lines = (batch.dropDuplicates(["file_name", "line_no"])
+                 .withColumn("arrival_date", P.utc_date(F.col("arrived_at"))))
+        stored = _ingested(spark, path)
+        if stored is not None:
+            days = [row[0] for row in lines.select("arrival_date").distinct().collect()]
+            known = stored.where(F.col("arrival_date").isin(days) & (F.col("epoch") != epoch_id))
+            lines = lines.join(known.select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
+        parsed = P.parse_access(lines, keep=("file_name", "line_no", "value", "arrival_date"))
+        (parsed.where(F.col("status") != P.STATUS_BLANK)
+         .withColumn("value", F.when(F.col("status") == P.STATUS_BAD, F.col("value")))
+         .withColumn("epoch", F.lit(epoch_id).cast("long")).select(*INGESTED_SCHEMA.names)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("arrival_date", "status", "epoch").parquet(path))
 
     return write
 
 
-def start_ingest(lines: DataFrame, checkpoint: str, table_path: str, quarantine_path: str,
-                 delay: str = "1 hour", available_now: bool = True,
+def start_ingest(lines: DataFrame, checkpoint: str, path: str, available_now: bool = True,
                  processing_time: str | None = None) -> StreamingQuery:
-    """Ingest a line stream into a typed table exactly once per line:
-    redelivered copies dropped, each line parsed once, bad lines
-    quarantined."""
-    parsed = P.parse_access_with_text(deduplicated_lines(lines, delay))
-    writer = (parsed.writeStream.outputMode("append")
-              .option("checkpointLocation", checkpoint)
-              .foreachBatch(ingest_writer(table_path, quarantine_path)))
+    """Ingest a line stream exactly once per line: redelivered copies dropped,
+    each line parsed once, bad lines set aside."""
+    writer = (lines.writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(ingest_writer(path)))
     return apply_trigger(writer, available_now, processing_time).start()
+
+
+def ingested_events(spark: SparkSession, path: str) -> DataFrame:
+    """The typed ok events that :func:`start_ingest` stored."""
+    return (spark.read.schema(INGESTED_SCHEMA).parquet(path).where(F.col("status") == P.STATUS_OK)
+            .select("file_name", "line_no", *P.EVENT_COLUMNS))
+
+
+def ingest_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """The bad lines, with their text, that :func:`start_ingest` set aside."""
+    return (spark.read.schema(INGESTED_SCHEMA).parquet(path).where(F.col("status") == P.STATUS_BAD)
+            .select("file_name", "line_no", "value"))

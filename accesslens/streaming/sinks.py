@@ -61,10 +61,10 @@ def hash_writer(client_factory: Callable, dim: str,
 
 
 def upsert_writer(connect: Callable, table: str, keys: list[str], values: list[str],
-                  null_safe_eq: str = Q.NULL_SAFE_EQ) -> Callable[[DataFrame, int], None]:
+                  null_safe_eq: str = Q.NULL_SAFE_EQ, param: str = "?") -> Callable[[DataFrame, int], None]:
     """Upsert the changed totals of each batch into a SQL table."""
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        Q.upsert(batch, connect, table, keys, values, null_safe_eq)
+        Q.upsert(batch, connect, table, keys, values, null_safe_eq, param)
 
     return write

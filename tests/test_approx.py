@@ -2,29 +2,15 @@
 
 from pyspark.sql import functions as F
 
+from accesslens.operators.sketches import distinct_estimates
 
-def test_distinct_estimates_within_bounds(spark):
-    groups = {"small": 700, "mid": 5000, "large": 60000}
-    frames = []
-    for name, n in groups.items():
-        # every id repeated three times: repeats must add nothing
-        frames.append(spark.range(n * 3).select(
-            F.lit(name).alias("g"), (F.col("id") % n).cast("string").alias("uid")))
-    df = frames[0].unionByName(frames[1]).unionByName(frames[2])
-    df = df.unionByName(spark.createDataFrame([("nulls", None)], "g string, uid string"))
-    est = {r["g"]: r["e"] for r in df.groupBy("g").agg(
-        F.approx_count_distinct("uid", 0.005).alias("e")).collect()}
-    assert est["nulls"] == 0
-    for name, n in groups.items():
-        limit = 0.01 if n < 1000 else 0.05
-        assert abs(est[name] - n) / n <= limit, (name, est[name])
 
-
-def test_hybrid_estimates_exact_for_small_groups(spark):
-    from accesslens.operators.sketches import distinct_estimates
-    rows = [("a", str(i % 37)) for i in range(500)] + [("b", None), (None, "x"), (None, "y")]
-    big = spark.range(30000).select(F.lit("c").alias("g"), (F.col("id") % 20000).cast("string").alias("u"))
-    df = spark.createDataFrame(rows, "g string, u string").unionByName(big)
-    got = {r["g"]: r["n"] for r in distinct_estimates(df, ["g"], "u", "n", exact_below=5000).collect()}
-    assert got["a"] == 37 and got["b"] == 0 and got[None] == 2
-    assert abs(got["c"] - 20000) / 20000 <= 0.05
+def test_estimates_exact_for_small_groups_and_close_for_large(spark):
+    sizes = {"small": 16, "middle": 5000, "large": 60000}
+    rows = spark.createDataFrame([("nulls", None), (None, "x"), (None, "y")], "g string, u string")
+    for name, n in sizes.items():
+        # every id three times: repeats add nothing
+        rows = rows.union(spark.range(n * 3).select(F.lit(name), (F.col("id") % n).cast("string")))
+    got = {r["g"]: r["n"] for r in distinct_estimates(rows, ["g"], "u", "n").collect()}
+    assert (got["small"], got["middle"], got["nulls"], got[None]) == (16, 5000, 0, 2)
+    assert abs(got["large"] - 60000) / 60000 <= 0.03

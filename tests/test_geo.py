@@ -107,22 +107,17 @@ def test_overlaps_and_coalesce_match_brute_force(spark):
 
 def test_ipv4_numbers(spark):
     texts = ["0.0.0.0", "255.255.255.255", "10.1.2.3", "010.1.2.3", "256.1.1.1", "1.2.3",
-             "1.2.3.4.5", " 1.2.3.4", "a.b.c.d", "1.2.3.٤"]
+             "1.2.3.4.5", " 1.2.3.4", "1.2.3.4\n", "a.b.c.d", "1.2.3.٤"]
     df = spark.createDataFrame([(t,) for t in texts], "ip string")
     got = [r[0] for r in df.select(ipv4_to_bigint(df["ip"])).collect()]
     assert got == [ipv4_number(t) for t in texts]
 
 
-def test_salted_lookup_join_keeps_every_row(spark):
-    # a hot key holding most rows, joined without broadcast
-    big = spark.createDataFrame(
-        [(i, "hot" if i % 4 else f"k{i % 7}") for i in range(400)] + [(999, None)],
-        "n int, k string")
-    small = spark.createDataFrame([("hot", 1), ("k0", 2), ("k3", 3)], "_k string, v int")
-    salted = G.lookup_join(big, small, [("k", "_k")], max_broadcast_rows=1, salts=5)
-    plain = big.join(small, big["k"] == small["_k"], "left")
-    assert sorted(tuple(r) for r in salted.select("n", "k", "v").collect()) == \
-        sorted(tuple(r) for r in plain.select("n", "k", "v").collect())
+def test_backlog_lists_busiest_addresses_first(spark):
+    events = spark.createDataFrame([("b", 1), ("a", 1), ("c", 5), ("c", 4), ("known", 1)], "ip string, time long")
+    replies = spark.createDataFrame([("known",)], "ip string")
+    got = [tuple(r) for r in G.addresses_without_reply(events, replies).collect()]
+    assert got == [("c", 2, 4), ("a", 1, 1), ("b", 1, 1)]
 
 
 def test_coalesce_across_many_slices(spark):

@@ -8,6 +8,16 @@ from pyspark.sql import functions as F
 from accesslens.plans import incremental as I
 
 
+def test_a_day_without_startups_is_applied_and_replaces_its_counts(spark):
+    store = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    day = datetime.date(2026, 9, 22)
+    # made-up log lines
+    lines = spark.createDataFrame([('{"event":"startup","os":"A"}',)], "value string")
+    assert I.merge_arrival_day(lines, day, store).count() == 1
+    assert I.merge_arrival_day(lines.where("false"), day, store).count() == 0
+    assert [tuple(r) for r in I.applied_days(spark, store).collect()] == [(day, 0)]
+
+
 def test_rerunning_a_day_does_not_double_it(spark):
     store = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     day_ms = 86_400_000

@@ -54,12 +54,7 @@ REPORTS = {
     "sink_text": jobs.sink_text,
     "sink_kv_hash": jobs.sink_kv_hash,
     "sink_sql_upsert": jobs.sink_sql_upsert,
-    "job_new_user_report": jobs.job_new_user_report,
-    "job_version_report": jobs.job_version_report,
-    "job_os_report": jobs.job_os_report,
-    "job_province_report": jobs.job_province_report,
     "job_province_report_from_ranges": jobs.job_province_report_from_ranges,
-    "job_live_province_report": jobs.job_live_province_report,
     "job_geo_enriched_feed": jobs.job_geo_enriched_feed,
     "job_log_to_table": jobs.job_log_to_table,
     "job_all_reports_one_pass": jobs.job_all_reports_one_pass,

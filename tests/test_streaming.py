@@ -2,6 +2,9 @@
 
 import os
 import tempfile
+
+import pytest
+from pyspark.sql import functions as F
 from collections import Counter
 
 from pyspark.sql import types as T
@@ -88,13 +91,70 @@ def test_ingest_drops_redelivered_lines(spark):
                 os.rename(f"{work}/in/{sub}/{name}", dst)
                 os.utime(dst, (1_700_000_000 + i, 1_700_000_000 + i))
     SL.start_ingest(SL.stream_log_files(spark, folder, max_files_per_trigger=1),
-                    f"{work}/ck", f"{work}/events", f"{work}/bad").awaitTermination()
-    events = spark.read.parquet(f"{work}/events").collect()
+                    f"{work}/ck", f"{work}/lines").awaitTermination()
+    events = SL.ingested_events(spark, f"{work}/lines").collect()
     assert [(r["file_name"], r["line_no"], r["nu"]) for r in events] == [("f1", 1, 1)]
-    bad = spark.read.parquet(f"{work}/bad").collect()
+    bad = SL.ingest_quarantine(spark, f"{work}/lines").collect()
     assert [(r["line_no"], r["value"]) for r in bad] == [(2, "not json")]
 
 
+def test_ingest_keeps_old_lines_and_drops_late_copies(spark):
+    path = f"{tempfile.mkdtemp(prefix='run-', dir='/tmp')}/lines"
+    write = SL.ingest_writer(path)
+
+    def batch(*rows):
+        # made-up log lines
+        return spark.createDataFrame(rows, "file_name string, line_no long, arrived_at string, value string").withColumn(
+            "arrived_at", F.to_timestamp("arrived_at"))
+
+    new = ("new", 1, "2026-10-09 00:00:00", '{"nu":1}')
+    old = ("old", 1, "2026-10-01 00:00:00", '{"nu":2}')
+    bad = ("old", 2, "2026-10-01 00:00:00", "not json")
+    write(batch(new), 0)
+    write(batch(old, bad), 1)
+    write(batch(new, bad), 2)
+    write(batch(old, bad), 1)
+    assert sorted(r["file_name"] for r in SL.ingested_events(spark, path).collect()) == ["new", "old"]
+    assert SL.ingest_quarantine(spark, path).count() == 1
+
+
+def test_live_province_job_fails_on_a_bad_line_by_default(spark):
+    from accesslens.streaming import jobs as SJ
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _feed(f"{work}/in", [["a,1", "a,x"]])
+    store = f"{work}/t.sqlite"
+    L.load_counts_table(spark.createDataFrame([], "province string, nu int, counts long"), store, "t")
+    lines = stream_lines(spark, f"{work}/in")
+    with pytest.raises(Exception, match="bad feed line: 'a,x'"):
+        SJ.live_province_report_stream(lines, L.SqliteConnect(store), "t", f"{work}/fail")
+    SJ.live_province_report_stream(lines, L.SqliteConnect(store), "t", f"{work}/drop", on_error="drop")
+    assert [tuple(r) for r in L.read_counts_table(spark, store, "t").collect()] == [("a", 1, 1)]
+
+
+def test_province_stream_and_enriched_feed_see_new_replies(spark):
+    from accesslens.streaming import jobs as SJ
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    schema = "ip string, request_id long, status int, body string, fetched_at timestamp"
+    recorded = []
+
+    def replies():
+        return spark.createDataFrame(recorded, schema)
+
+    # made-up log lines and replies
+    line = '{"event":"startup","ip":"1.1.1.1","nu":1,"province":"logged"}'
+    store = f"{work}/t.sqlite"
+    L.load_counts_table(spark.createDataFrame([], "province string, nu int, counts long"), store, "t")
+    for step in range(2):
+        _feed(f"{work}/in", [[line]], start=step)
+        SJ.province_report_stream(spark, f"{work}/in", replies, L.SqliteConnect(store), "t", f"{work}/a")
+        queries = SJ.enriched_feed_stream(spark, f"{work}/in", replies, f"{work}/out", f"{work}/b")
+        assert not any(query.isActive for query in queries)
+        recorded.append(("1.1.1.1", 1, 200, '{"province":"P","city":"C"}', None))
+    assert sorted(tuple(r) for r in L.read_counts_table(spark, store, "t").collect()) == [("P", 1, 1), ("logged", 1, 1)]
+    texts = sorted(r["value"] for r in spark.read.text(f"{work}/out").collect())
+    assert len(texts) == 2 and all(text.startswith("Access{") for text in texts)
+
+
 def test_log_report_stream_resumes_and_matches_batch(spark):
     from accesslens.streaming import jobs as SJ
     from accesslens.plans import jobs as J
