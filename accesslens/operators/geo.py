@@ -246,6 +246,37 @@ def range_overlaps(ranges: DataFrame) -> DataFrame:
     return overlaps.unionByName(inverted)
 
 
+def ranges_from_replies(replies: DataFrame) -> DataFrame:
+    """An IP range table made of recorded replies.
+
+    Per address number the latest usable reply with a ``province`` counts. Runs
+    of neighbours with equal province and city form a range; an address whose
+    province is no text ends a run. Ranges stay within one 64k-address bucket,
+    so each bucket is worked out on its own."""
+    body = trim_json_whitespace(F.col("body"))
+    read = F.from_json(body, _REPLY_SCHEMA, _REPLY_OPTIONS)
+    usable = replies.where("status = 200").select(
+        ipv4_to_bigint(F.col("ip")).alias("number"), "fetched_at", "request_id",
+        F.inline(F.array(F.struct(body.alias("_body"), read.alias("_read")))))
+    valid = F.col("_read").isNotNull() & F.col("_read._corrupt_record").isNull()
+
+    def text(name: str) -> Column:
+        value = F.col(f"_read.{name}")
+        return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+
+    known = (usable.where(F.col("number").isNotNull() & single_json_object(F.col("_body"), valid)
+                          & F.col("_read.province").isNotNull())
+             .groupBy("number").agg(F.max_by(F.struct(text("province").alias("province"), text("city").alias("city")),
+                                             F.struct("fetched_at", "request_id")).alias("at"))
+             .select("number", ip_bucket(F.col("number")).alias("bucket"), "at.province", "at.city"))
+    in_order = Window.partitionBy("bucket").orderBy("number")
+    same = (F.lag("province").over(in_order) == F.col("province")) & F.lag("city").over(in_order).eqNullSafe(F.col("city"))
+    runs = known.withColumn("new", F.when(same, 0).otherwise(1)).withColumn("run", F.sum("new").over(in_order))
+    return (runs.where("province is not null").groupBy("bucket", "run", "province", "city")
+            .agg(F.min("number").alias("ip_lo"), F.max("number").alias("ip_hi"), F.count("*").alias("addresses"))
+            .select(F.col("ip_lo").alias("range_id"), "ip_lo", "ip_hi", "province", "city", "addresses"))
+
+
 def coalesce_ranges(ranges: DataFrame, num_slices: int | None = None) -> DataFrame:
     """Maximal runs of consecutive addresses per exact (province, city), NULL
     city equal to NULL: ranges that overlap or touch merge, transitively.

@@ -9,6 +9,7 @@ from accesslens.functions.ipv4 import ipv4_to_bigint
 from accesslens.operators import counts as C
 from accesslens.operators import geo as G
 from accesslens.plans.log_reports import ok_rows, startup_rows
+from accesslens.session import new_work_dir
 from accesslens.sources.tables import read_geo_replies, read_ip_ranges
 
 # Address of the geolocation service, without query or key.
@@ -142,3 +143,16 @@ def ip_range_coalesce(spark: SparkSession, data_dir: str) -> DataFrame:
     """The IP range table merged into maximal runs per (province, city)."""
     return G.coalesce_ranges(read_ip_ranges(spark, data_dir)).select(
         "province", "city", "ip_lo", "ip_hi", "ranges")
+
+
+def range_table_from_replies(replies: DataFrame, path: str) -> DataFrame:
+    """Write the range table that recorded replies give, in place of an earlier
+    one, for the range-based reports to read."""
+    ranges = G.ranges_from_replies(replies)
+    ranges.write.mode("overwrite").parquet(path)
+    return replies.sparkSession.read.schema(ranges.schema).parquet(path)
+
+
+def job_range_table_from_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The range table of all recorded replies."""
+    return range_table_from_replies(read_geo_replies(spark, data_dir), new_work_dir(spark, "range_table"))

@@ -75,6 +75,7 @@ def test_reconcile_lists_differences(spark):
 def test_upsert_statements_for_other_dialects():
     exists, update, insert = Q.upsert_statements("t", ["province", "nu"], ["counts"],
                                          null_safe_eq="<=>", param="%s")
+    assert exists == "SELECT COUNT(*) FROM t WHERE province <=> %s AND nu <=> %s"
     assert update == "UPDATE t SET counts = %s WHERE province <=> %s AND nu <=> %s"
     assert insert == "INSERT INTO t (province, nu, counts) VALUES (%s, %s, %s)"
 
