@@ -15,6 +15,8 @@ def distinct_estimates(df: DataFrame, keys: list[str], col: str, out: str,
 
     Each group has one theta sketch, merged across tasks in a single pass over
     the rows, so a group of any size costs each task a few kilobytes."""
-    sketch = F.theta_sketch_agg(col, log_entries)
+    # Hashed first, since the sketch itself passes over empty strings.
+    value = F.when(F.col(col).isNotNull(), F.xxhash64(col))
+    sketch = F.theta_sketch_agg(value, log_entries)
     return df.groupBy(*keys).agg(
         F.coalesce(F.theta_sketch_estimate(sketch), F.lit(0)).cast("double").alias(out))

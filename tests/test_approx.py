@@ -7,7 +7,7 @@ from accesslens.operators.sketches import distinct_estimates
 
 def test_estimates_exact_for_small_groups_and_close_for_large(spark):
     sizes = {"small": 16, "middle": 5000, "large": 60000}
-    rows = spark.createDataFrame([("nulls", None), (None, "x"), (None, "y")], "g string, u string")
+    rows = spark.createDataFrame([("nulls", None), (None, "x"), (None, "")], "g string, u string")
     for name, n in sizes.items():
         # every id three times: repeats add nothing
         rows = rows.union(spark.range(n * 3).select(F.lit(name), (F.col("id") % n).cast("string")))

@@ -56,7 +56,8 @@ def test_spike_and_outage_hours_are_flagged(spark):
             n = 0                                    # one outage
         rows += [("Android", 0, base + h * hour + 1)] * n
     rows += [("iOS", 1, 0)]                          # no time: not counted
-    events = spark.createDataFrame(rows, "os string, nu int, time long")
+    events = spark.createDataFrame(rows, "os string, nu int, time long").withColumn(
+        "arrived_at", F.timestamp_millis(F.lit(base + 240 * hour)))
     flagged = A.startup_volume_anomalies(events, ["os"]).collect()
     hours = sorted(int(r["hour_start"].timestamp() * 1000 - base) // hour for r in flagged)
     assert hours == [24 * 5 + 3, 24 * 7 + 9]
