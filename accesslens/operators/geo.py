@@ -89,14 +89,36 @@ def reply_lookup(replies: DataFrame) -> DataFrame:
         "ip", "request_id", "status", "body", "fetched_at")))
 
 
-def enrich_from_replies(events: DataFrame, lookup: DataFrame) -> DataFrame:
+def reply_lookup_at_arrival(events: DataFrame, replies: DataFrame) -> DataFrame:
+    """Per address and ``arrived_at`` of ``events``: ``ok``, ``province`` and
+    ``city`` of the newest reply fetched by then, ties to the largest request id.
+
+    Each pair is asked once, however many events share it. Questions and replies
+    of an address are put in time order and each question takes the last reply
+    before it, so the work grows with their number, not with their product.
+    """
+    asked = events.select("ip", "arrived_at").dropna().distinct()
+    recorded = (replies.where(F.col("fetched_at").isNotNull())
+                .join(asked.select("ip").distinct(), "ip", "left_semi")
+                .select("ip", F.col("fetched_at").alias("arrived_at"), "request_id",
+                        F.struct("status", "body").alias("reply")))
+    in_time = Window.partitionBy("ip").orderBy(
+        "arrived_at", F.col("reply").isNull(), "request_id").rowsBetween(Window.unboundedPreceding, 0)
+    found = (recorded.unionByName(asked, allowMissingColumns=True)
+             .withColumn("newest", F.last("reply", ignorenulls=True).over(in_time))
+             .where(F.col("reply").isNull()))
+    return reply_fields(found.select("ip", "arrived_at", "newest.status", "newest.body"))
+
+
+def enrich_from_replies(events: DataFrame, lookup: DataFrame, on: tuple[str, ...] = ("ip",)) -> DataFrame:
     """Overwrite province and city from the usable current reply of each
     event's exact address; failed or missing lookups keep the logged values.
-    ``lookup`` comes from :func:`reply_lookup`."""
+    ``lookup`` comes from :func:`reply_lookup`, or, with ``on`` set to ``ip``
+    and ``arrived_at``, from :func:`reply_lookup_at_arrival`."""
     look = lookup.select(
-        F.col("ip").alias("_ip"), F.col("ok").alias("_ok"),
+        *[F.col(c).alias(f"_{c}") for c in on], F.col("ok").alias("_ok"),
         F.col("province").alias("_province"), F.col("city").alias("_city"))
-    joined = events.join(look, events["ip"] == look["_ip"], "left")
+    joined = events.join(look, [events[c] == look[f"_{c}"] for c in on], "left")
     hit = F.coalesce(F.col("_ok"), F.lit(False))
     out = []
     for c in events.columns:

@@ -32,7 +32,8 @@ def stream_lines(spark: SparkSession, path: str, max_files_per_trigger: int | No
 
     The file source records every file it has read in the query's
     checkpoint, so after a restart each file is still read exactly once and
-    a failed micro-batch is replayed from the same files.
+    a failed micro-batch is replayed from the same files. With ``with_file``
+    the file's path and time are added as ``source_file`` and ``arrived_at``.
     """
     reader = spark.readStream.schema(TEXT_SCHEMA)
     if max_files_per_trigger:
@@ -41,7 +42,8 @@ def stream_lines(spark: SparkSession, path: str, max_files_per_trigger: int | No
         reader = reader.option(key, value)
     df = reader.text(path)
     if with_file:
-        df = df.select("value", F.col("_metadata.file_path").alias("source_file"))
+        df = df.select("value", F.col("_metadata.file_path").alias("source_file"),
+                       F.col("_metadata.file_modification_time").alias("arrived_at"))
     return df
 
 

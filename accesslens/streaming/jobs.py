@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from accesslens.functions.render import access_record, tuple_line
+from accesslens.operators import counts as C
 from accesslens.operators import geo as G
 from accesslens.operators import parse as P
 from accesslens.schema import EVENT_SCHEMA, LOG_LINE_SCHEMA
@@ -38,23 +39,23 @@ from accesslens.streaming.sinks import apply_trigger, hash_writer, upsert_writer
 
 PARSED_SCHEMA = T.StructType(
     [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType()),
-     T.StructField("value", T.StringType())]
+     T.StructField("arrived_at", T.TimestampType()), T.StructField("value", T.StringType())]
     + list(EVENT_SCHEMA.fields)
     + [T.StructField("has_product", T.BooleanType()), T.StructField("status", T.StringType())])
 
 
 def log_stream(spark: SparkSession, folder: str, fmt: str = "text",
                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Arriving log files as (file_name, line_no, value): text files give
-    the file path and no line number; Parquet files carry both."""
+    """Arriving log files as (file_name, line_no, arrived_at, value): text files
+    give their path and time and no line number; Parquet files carry all."""
     if fmt == "text":
         lines = stream_lines(spark, folder, max_files_per_trigger, with_file=True)
         return lines.select(F.col("source_file").alias("file_name"),
-                            F.lit(None).cast("long").alias("line_no"), "value")
+                            F.lit(None).cast("long").alias("line_no"), "arrived_at", "value")
     reader = spark.readStream.schema(LOG_LINE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder).select("file_name", "line_no", "value")
+    return reader.parquet(folder).select("file_name", "line_no", "arrived_at", "value")
 
 
 def start_parse_stage(lines: DataFrame, checkpoint: str, parsed_path: str,
@@ -62,7 +63,7 @@ def start_parse_stage(lines: DataFrame, checkpoint: str, parsed_path: str,
                       ) -> StreamingQuery:
     """Parse each line once and append it, by status, to ``parsed_path``.
     Blank lines are dropped; bad lines keep their raw text."""
-    parsed = P.parse_access(lines, keep=("file_name", "line_no", "value"), with_product_flag=True)
+    parsed = P.parse_access(lines, keep=("file_name", "line_no", "arrived_at", "value"), with_product_flag=True)
     kept = parsed.where(F.col("status") != P.STATUS_BLANK).withColumn(
         "value", F.when(F.col("status") == P.STATUS_BAD, F.col("value"))).select(*PARSED_SCHEMA.names)
     writer = (kept.writeStream.format("parquet").outputMode("append")
@@ -108,6 +109,40 @@ def text_lines_writer(path: str, cols: list[str]) -> Callable[[DataFrame, int],
     return write
 
 
+def accumulate(counts: DataFrame, path: str, epoch_id: int) -> DataFrame:
+    """Add a batch's ``counts`` per key to the totals so far. Returns the keys
+    of the batch with their total ``before`` it and what it ``added``.
+
+    Each batch stores the totals of all keys below ``path``, made from those of
+    the batch before it. So a replayed batch gives the same result, and the work
+    per batch depends on the number of keys, not on how long the job has run."""
+    keys = [c for c in counts.columns if c != "counts"]
+    now = counts.select(*keys, F.lit(0).cast("long").alias("before"), F.col("counts").alias("added"))
+    reader = counts.sparkSession.read.schema(now.schema)
+    if epoch_id > 0:
+        past = reader.parquet(f"{path}/epoch={epoch_id - 1}").select(
+            *keys, (F.col("before") + F.col("added")).alias("before"), F.lit(0).cast("long").alias("added"))
+        now = now.unionByName(past)
+    stored = f"{path}/epoch={epoch_id}"
+    (now.groupBy(*keys).agg(F.sum("before").alias("before"), F.sum("added").alias("added"))
+     .write.mode("overwrite").parquet(stored))
+    return reader.parquet(stored).where(F.col("added") > 0)
+
+
+def running_lines_writer(path: str, totals_path: str, cols: list[str]) -> Callable[[DataFrame, int], None]:
+    """Write every intermediate total of each key as ``(a,b,k)`` lines under
+    ``path/epoch=N``: a batch goes on counting where the one before it ended,
+    and a replayed batch rewrites its own folder."""
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        added = accumulate(C.count_by(batch, *cols), totals_path, epoch_id)
+        lines = C.expand_running_totals(added, cols, "added", start_col="before")
+        (lines.select(tuple_line(*[F.col(c) for c in [*cols, "counts"]]).alias("value"))
+         .write.mode("overwrite").text(f"{path}/epoch={epoch_id}"))
+
+    return write
+
+
 def _run_parse(spark: SparkSession, input_folder: str, work: str, input_format: str,
                max_files_per_trigger: int | None, available_now: bool,
                processing_time: str | None) -> StreamingQuery:
@@ -169,29 +204,29 @@ def province_report_stream(spark: SparkSession, input_folder: str,
                            replies: DataFrame | Callable[[], DataFrame], connect: Callable,
                            table: str, work: str, null_safe_eq: str = Q.NULL_SAFE_EQ, param: str = "?",
                            input_format: str = "text", available_now: bool = True,
-                           max_files_per_trigger: int | None = None, processing_time: str | None = None
-                           ) -> tuple[StreamingQuery, StreamingQuery]:
+                           max_files_per_trigger: int | None = None, processing_time: str | None = None,
+                           at_arrival: bool = False) -> tuple[StreamingQuery, StreamingQuery]:
     """Startup events geolocated through recorded replies, per (province, nu),
     upserted into a SQL table.
 
     Each batch is located by the replies recorded when it runs (see
-    :func:`current_replies`) and its counts are stored by epoch; the totals of
-    the provinces it touches are summed from there, so a replayed batch replaces
-    its own share and the table stays right."""
+    :func:`current_replies`). With ``at_arrival`` each event is located by the
+    newest reply fetched before its own file arrived, so the result does not
+    depend on when the job runs. Later replies move no event in either case."""
     parse_q = _run_parse(spark, input_folder, work, input_format, max_files_per_trigger,
                          available_now, processing_time)
-    shares = f"{work}/province_counts"
-    schema = "province string, nu int, counts long, epoch long"
     upsert = upsert_writer(connect, table, ["province", "nu"], ["counts"], null_safe_eq, param)
+    on = ("ip", "arrived_at") if at_arrival else ("ip",)
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        located = G.enrich_from_replies(batch, current_replies(replies))
-        (located.groupBy("province", "nu").agg(F.count(F.lit(1)).alias("counts"))
-         .write.mode("overwrite").parquet(f"{shares}/epoch={epoch_id}"))
-        stored = batch.sparkSession.read.schema(schema).parquet(shares)
-        totals = stored.groupBy("province", "nu").agg(
-            F.sum("counts").alias("counts"), F.max("epoch").alias("epoch"))
-        upsert(totals.where(F.col("epoch") == epoch_id), epoch_id)
+        alike = C.count_by(batch, *on, "province", "nu")
+        if at_arrival:
+            lookup = G.reply_lookup_at_arrival(alike, replies() if callable(replies) else replies)
+        else:
+            lookup = current_replies(replies)
+        counts = G.enrich_from_replies(alike, lookup, on).groupBy("province", "nu").agg(F.sum("counts").alias("counts"))
+        changed = accumulate(counts, f"{work}/province_counts", epoch_id)
+        upsert(changed.select("province", "nu", (F.col("before") + F.col("added")).alias("counts")), epoch_id)
 
     events = P.only_event(parsed_events(spark, f"{work}/parsed"))
     writer = events.writeStream.option("checkpointLocation", f"{work}/checkpoint_province").foreachBatch(write)
@@ -201,6 +236,28 @@ def province_report_stream(spark: SparkSession, input_folder: str,
     return parse_q, query
 
 
+def console_reports_stream(spark: SparkSession, input_folder: str, output_path: str, work: str,
+                           input_format: str = "text", available_now: bool = True,
+                           max_files_per_trigger: int | None = None, processing_time: str | None = None
+                           ) -> list[StreamingQuery]:
+    """Every intermediate total of the new-user and version reports as text
+    lines, below ``output_path/report=nu`` and ``output_path/report=version``.
+
+    Both reports read the lines that one parse stage stored; bad lines stay in
+    its quarantine. After a restart the totals go on from where they were."""
+    queries = [_run_parse(spark, input_folder, work, input_format, max_files_per_trigger,
+                          available_now, processing_time)]
+    events = parsed_events(spark, f"{work}/parsed")
+    for report, rows, cols in (("nu", P.only_event(events), ["nu"]), ("version", events, ["version", "nu"])):
+        write = running_lines_writer(f"{output_path}/report={report}", f"{work}/totals_{report}", cols)
+        writer = rows.writeStream.option("checkpointLocation", f"{work}/checkpoint_{report}").foreachBatch(write)
+        queries.append(apply_trigger(writer, available_now, processing_time).start())
+    if available_now:
+        for query in queries:
+            query.awaitTermination()
+    return queries
+
+
 def enriched_feed_stream(spark: SparkSession, input_folder: str,
                          replies: DataFrame | Callable[[], DataFrame], output_path: str, work: str,
                          input_format: str = "text", available_now: bool = True,

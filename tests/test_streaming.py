@@ -155,6 +155,38 @@ def test_province_stream_and_enriched_feed_see_new_replies(spark):
     assert len(texts) == 2 and all(text.startswith("Access{") for text in texts)
 
 
+def test_events_are_located_by_what_was_known_when_they_arrived(spark):
+    from accesslens.operators import geo as G
+    # made-up events and replies
+    events = spark.createDataFrame(
+        [("a", 1), ("a", 5), ("a", 5), ("a", 9), ("b", 9), (None, 9), ("a", None)], "ip string, at int").select(
+        "ip", F.timestamp_seconds("at").alias("arrived_at"), F.lit("logged").alias("province"))
+    replies = spark.createDataFrame(
+        [("a", 1, 200, '{"province":"P1"}', 5), ("a", 2, 200, '{"province":"P2"}', 5), ("a", 3, 500, "", 7),
+         ("a", 4, 200, '{"province":"late"}', 10), ("a", 5, 200, '{"province":"never"}', None)],
+        "ip string, request_id long, status int, body string, at int").withColumn("fetched_at", F.timestamp_seconds("at"))
+    located = G.enrich_from_replies(events, G.reply_lookup_at_arrival(events, replies), ("ip", "arrived_at"))
+    assert Counter(r["province"] for r in located.collect()) == Counter(logged=5, P2=2)
+
+
+def test_console_reports_print_every_total_once(spark):
+    from accesslens.streaming import jobs as SJ
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # made-up log lines, one deliberately broken
+    first = ['{"event":"startup","nu":1,"version":"v"}', '{"event":"startup","nu":1}', "not json"]
+    for step, lines in enumerate([first, ['{"event":"startup","nu":1}', '{"event":"browse"}']]):
+        _feed(f"{work}/in", [lines], start=step)
+        SJ.console_reports_stream(spark, f"{work}/in", f"{work}/out", f"{work}/state")
+    printed = sorted((r["report"], r["value"]) for r in spark.read.text(f"{work}/out").collect())
+    assert printed == [("nu", "(1,1)"), ("nu", "(1,2)"), ("nu", "(1,3)"), ("version", "(null,0,1)"),
+                       ("version", "(null,1,1)"), ("version", "(null,1,2)"), ("version", "(v,1,1)")]
+    again = spark.createDataFrame([(1,)], "nu int")
+    write = SJ.running_lines_writer(f"{work}/again", f"{work}/totals", ["nu"])
+    for epoch in (0, 1, 1):
+        write(again, epoch)
+    assert sorted(r["value"] for r in spark.read.text(f"{work}/again").collect()) == ["(1,1)", "(1,2)"]
+
+
 def test_log_report_stream_resumes_and_matches_batch(spark):
     from accesslens.streaming import jobs as SJ
     from accesslens.plans import jobs as J
