@@ -121,7 +121,8 @@ class Identifier:
 
     def __call__(self, text: str | None) -> tuple[str, float, float | None]:
         words = _WORD.findall((text or "").lower())
-        if not words or not self.trees.languages:
+        # Words may hold number signs such as ½, which are no letters.
+        if not self.trees.languages or not any(c.isalpha() for word in words for c in word):
             return UNDETERMINED, 0.0, None
         if len(self.costs) > CACHED_WORDS:
             self.costs = _WordCosts(self.trees)

@@ -286,12 +286,13 @@ def test_languages_on_held_out_texts(spark, empty):
     draw = random.Random(2)
     rows = [(i, " ".join(draw.choices((english if i % 2 else german).split(), k=30)), "en" if i % 2 else "de")
             for i in range(120)]
-    odd = [(200, None, "en"), (201, "123 !!", "de"), (202, "", None), (None, "the other", None)]
+    odd = [(200, None, "en"), (201, "123 !!", "de"), (202, "", None), (203, "½ Ⅷ", "en"),
+           (None, "the other", None)]
     data = spark.createDataFrame(rows + odd, "doc_id long, text string, lang string")
     found = {r.doc_id: r for r in language.predict_languages(spark, data).collect()}
     assert all(found[key].held_out == (zlib.crc32(str(key).encode()) % 3 == 1) for key, *_ in rows)
     assert all(found[key].lang_pred == lang for key, _, lang in rows)
-    assert {found[k].lang_pred for k in (200, 201, 202)} == {"und"} and found[None].lang_pred == "en"
+    assert {found[k].lang_pred for k in (200, 201, 202, 203)} == {"und"} and found[None].lang_pred == "en"
     noise = spark.createDataFrame([(300, " ".join("".join(draw.choices("qxzjkvw", k=9)) for _ in range(9)), None)],
                                   data.schema)
     kept = {r.doc_id for r in language.keep_identified(spark, data.union(noise)).collect()}
