@@ -177,28 +177,28 @@ def range_segments(ranges: DataFrame) -> DataFrame:
     range: bucket, seg_lo, seg_hi, range_id, province, city.
 
     Inside every bucket, all range starts and ends split the bucket into
-    elementary segments; a segment's winner is the narrowest range covering
-    it, then the smallest range id. Gaps get no segment. The work stays
-    inside each bucket, so it scales with the ranges, not the events.
+    numbered elementary segments; a segment's winner is the narrowest range
+    covering it, then the smallest range id. Gaps get no segment. A range is
+    paired only with the segments it covers, which it knows by number, so a
+    bucket full of single addresses costs one pair for each.
     """
     pieces = _bucket_pieces(valid_ranges(ranges), ["range_id", "province", "city"])
     bounds = pieces.select("bucket", F.col("piece_lo").alias("p")).union(
         pieces.select("bucket", (F.col("piece_hi") + 1).alias("p"))).distinct()
     w = Window.partitionBy("bucket").orderBy("p")
     segs = bounds.select(
-        "bucket", F.col("p").alias("seg_lo"),
-        (F.lead("p").over(w) - 1).alias("seg_hi"),
-    ).where(F.col("seg_hi").isNotNull())
-    cand = segs.join(
-        pieces.select("bucket", "piece_lo", "piece_hi", "ip_lo", "ip_hi",
-                      "range_id", "province", "city"),
-        on="bucket",
-    ).where((F.col("piece_lo") <= F.col("seg_lo")) & (F.col("piece_hi") >= F.col("seg_hi")))
-    best = cand.groupBy("bucket", "seg_lo", "seg_hi").agg(F.min_by(
+        "bucket", F.row_number().over(w).alias("number"), F.col("p").alias("seg_lo"),
+        (F.lead("p").over(w) - 1).alias("seg_hi"))
+    first = segs.select("bucket", F.col("seg_lo").alias("piece_lo"), F.col("number").alias("first"))
+    after = segs.select("bucket", (F.col("seg_lo") - 1).alias("piece_hi"), F.col("number").alias("after"))
+    covered = (pieces.join(first, ["bucket", "piece_lo"]).join(after, ["bucket", "piece_hi"])
+               .withColumn("number", F.explode(F.sequence(F.col("first"), F.col("after") - 1))))
+    best = covered.groupBy("bucket", "number").agg(F.min_by(
         F.struct("range_id", "province", "city"),
         F.struct((F.col("ip_hi") - F.col("ip_lo")).alias("width"), F.col("range_id")),
     ).alias("w"))
-    return best.select("bucket", "seg_lo", "seg_hi", "w.range_id", "w.province", "w.city")
+    return best.join(segs, ["bucket", "number"]).select(
+        "bucket", "seg_lo", "seg_hi", "w.range_id", "w.province", "w.city")
 
 
 def locate_by_range(events: DataFrame, segments: DataFrame, ip_col: str = "ip") -> DataFrame:

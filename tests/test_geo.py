@@ -129,3 +129,13 @@ def test_coalesce_across_many_slices(spark):
     many = sorted((tuple(r) for r in G.coalesce_ranges(rdf, num_slices=13).select(
         "province", "city", "ip_lo", "ip_hi", "ranges").collect()), key=str)
     assert few == many
+
+
+def test_a_bucket_full_of_single_addresses(spark):
+    from accesslens.operators import geo as G
+    single = spark.range(1 << 16).selectExpr("id range_id", "id ip_lo", "id ip_hi", "'p' province", "'c' city")
+    wide = spark.createDataFrame([(-1, 0, (1 << 17) - 1, "w", "c")], single.schema)
+    segments = G.range_segments(single.union(wide))
+    assert segments.where("province = 'p' and seg_lo = seg_hi and seg_lo = range_id").count() == 1 << 16
+    assert [tuple(r) for r in segments.where("province = 'w'").select("seg_lo", "seg_hi").collect()] == [
+        (1 << 16, (1 << 17) - 1)]
