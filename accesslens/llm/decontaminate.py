@@ -10,8 +10,9 @@ import re
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from accesslens.llm.common import slices, written
 
@@ -155,12 +156,10 @@ def find_overlaps(spark: SparkSession, docs: DataFrame, items: DataFrame, key: s
 
     Each worker holds an automaton of about ``max_words`` item words; a larger
     set of items takes one more pass over the texts for every so many words."""
-    kind = docs.schema[key].dataType.simpleString()
-    schema = (f"key {kind}, text string, n_words long, "
-              "spans array<struct<start:int,end:int>>, items array<string>")
     state = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.lit(0).cast("long").alias("n_words"),
                         F.expr("cast(array() as array<struct<start:int,end:int>>)").alias("spans"),
                         F.expr("cast(array() as array<string>)").alias("items"))
+    schema = StructType([*state.schema.fields])
 
     def scan(block: list, keep_text: bool, before: DataFrame) -> DataFrame:
         shared = spark.sparkContext.broadcast(ItemAutomaton(block, window))
@@ -202,7 +201,7 @@ def merge_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return merged
 
 
-def remove_spans(text: str, spans: list[tuple[int, int]]) -> str:
+def remove_spans(text: str | None, spans: list[tuple[int, int]]) -> str | None:
     """``text`` without the given runs of words and what stands between them."""
     if not spans:
         return text
@@ -214,45 +213,45 @@ def remove_spans(text: str, spans: list[tuple[int, int]]) -> str:
     return "".join([*kept, text[at:]])
 
 
+def _hit_words() -> Column:
+    return F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+
+
+def _contaminated() -> Column:
+    return (_hit_words() > 0) & (_hit_words() * MIN_SHARE >= F.col("n_words"))
+
+
 def contamination_report(spark: SparkSession, docs: DataFrame, items: DataFrame, key: str = "doc_id",
                          **options) -> DataFrame:
     """Per document: ``n_words``, ``n_hit``, ``n_items``, ``items_sha256`` (of the
     comma-joined item ids) and ``contaminated``: at least one hit word in
     ``MIN_SHARE``. Options and odd rows are those of ``find_overlaps``."""
-    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
-    return (find_overlaps(spark, docs, items, key, **options)
-            .select(key, "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
-                    F.sha2(F.array_join("items", ","), 256).alias("items_sha256"))
-            .withColumn("contaminated", (F.col("n_hit") > 0) & (F.col("n_hit") * MIN_SHARE >= F.col("n_words"))))
+    return find_overlaps(spark, docs, items, key, **options).select(
+        key, "n_words", _hit_words().alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), _contaminated().alias("contaminated"))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, items: DataFrame, text: str = "text",
-                  item_text: str = "text", window: int = WINDOW_WORDS, cut: bool = False) -> DataFrame:
+                  cut: bool = False, **options) -> DataFrame:
     """Keep the documents that hold no more of the test items than allowed.
 
     A document with one hit word in ``MIN_SHARE`` or more goes whole. Shorter
     quotes in long documents stay, or are cut out of the text with ``cut``.
-    All columns are kept, whatever their names; null texts stay. The items
-    must fit one automaton (``MAX_WORDS_PER_PASS`` words), or an error says so."""
-    blocks = _passes(items, items.columns[0], item_text, MAX_WORDS_PER_PASS)
-    block = next(blocks, [])
-    if next(blocks, None):
-        raise ValueError("too many test items for one pass: split them and call again for each part")
-    shared = spark.sparkContext.broadcast(ItemAutomaton(block, window))
-    at = docs.columns.index(text)
-
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = shared.value
+    All columns are kept, whatever their names; null texts stay. Options are
+    those of ``find_overlaps``, which also takes any number of items."""
+    rows = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"))
+    kept = find_overlaps(spark, rows, items, "row", **options).filter(~_contaminated())
+    if not cut:
+        return kept.select("row.*")
+    names = docs.columns
+    at = names.index(text)
+
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            texts, kept = [], []
-            for value in batch.column(at).to_pylist():
-                words = normal_words(value)
-                spans, _ = automaton.overlaps(words)
-                hit = sum(end - start for start, end in spans)
-                kept.append(not hit or hit * MIN_SHARE < len(words))
-                texts.append(remove_spans(value, spans) if cut and kept[-1] and spans else value)
-            if cut:
-                batch = batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.types[at]))
-            yield batch.filter(pa.array(kept, pa.bool_()))
-
-    return docs.mapInArrow(keep, docs.schema)
+            columns = batch.column(0).flatten()
+            spans = ([(x["start"], x["end"]) for x in found] for found in batch.column(1).to_pylist())
+            texts = map(remove_spans, columns[at].to_pylist(), spans)
+            columns[at] = pa.array(texts, columns[at].type)
+            yield pa.RecordBatch.from_arrays(columns, names)
+
+    return kept.select("row", "spans").mapInArrow(shorten, docs.schema)

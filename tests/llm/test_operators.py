@@ -211,13 +211,24 @@ def test_overlaps_equal_brute_force(spark, docs, rows, empty):
             digest = hashlib.sha256(",".join(sorted(names)).encode()).hexdigest()
             assert tuple(found[key]) == (key, len(words), len(hit), len(names), digest,
                                          bool(hit) and 20 * len(hit) >= len(words))
-    kept = decontaminate.decontaminate(spark, docs, benchmark)
-    assert kept.columns == docs.columns
-    assert {r.doc_id for r in kept.collect()} == {k for k, r in found.items() if not r.contaminated}
+        clean = {key for key, r in found.items() if not r.contaminated}
+        for cut in (False, True):
+            kept = decontaminate.decontaminate(spark, docs, benchmark, cut=cut, max_words=limit)
+            assert kept.columns == docs.columns
+            assert {r.doc_id for r in kept.collect()} == clean
     assert decontaminate.contamination_report(spark, empty, benchmark).count() == 0
     assert decontaminate.contamination_report(spark, docs, benchmark.limit(0)).filter("n_hit > 0").count() == 0
 
 
+def test_short_quotes_are_cut_and_long_ones_drop_the_text(spark):
+    quote = " ".join(f"q{i}" for i in range(13))
+    rows = [(1, f"{prose(1, 400)} {quote} {prose(2, 5)}", 4), (2, f"{prose(3, 100)} {quote}", 5), (3, None, 6)]
+    data = spark.createDataFrame(rows, "doc_id long, text string, n_words int")
+    items = spark.createDataFrame([(1, quote)], "item_id long, text string")
+    found = decontaminate.decontaminate(spark, data, items, cut=True).collect()
+    assert {tuple(r) for r in found} == {(1, f"{prose(1, 400)}  {prose(2, 5)}", 4), (3, None, 6)}
+
+
 def test_spans_are_cut_from_the_text():
     text = "Keep this, drop all of that! Keep the end."
     assert decontaminate.remove_spans(text, [(2, 6)]) == "Keep this, ! Keep the end."
