@@ -23,6 +23,9 @@ from accesslens.llm.common import slices
 SHINGLE_WORDS = 5
 SKETCH_SIZE = 128
 HASH_BITS = 48
+# Merging by group: tasks that share a group, and groups that a task holds at once.
+MERGE_PARTS = 256
+MERGE_GROUPS = 100_000
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -99,26 +102,37 @@ def fingerprints(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
 def merge_fingerprints(parts: DataFrame, group: str, column: str = "fingerprint") -> DataFrame:
     """One fingerprint for all rows of each ``group``, null being a group too.
 
-    The least hashes are picked per task first, so a group that holds most of
-    the rows sends at most ``SKETCH_SIZE`` of them from each task."""
+    Each task first merges what it holds of a group, then ``MERGE_PARTS`` tasks
+    merge those results, and one task the at most so many fingerprints left of
+    each group. So a group may hold most of the rows."""
     def least(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        merged: dict = {}
+        types = None
         for batch in batches:
-            merged: dict = {}
-            for name, value in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            types = batch.schema.types[0]
+            for name, value in zip(*(c.to_pylist() for c in batch.columns[:2]), strict=True):
                 merged[name] = merge(merged.get(name, np.empty(0, np.uint64)), from_string(value or ""))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(list(merged), batch.schema.types[0]),
-                 pa.array([to_string(x) for x in merged.values()], pa.string())], ["name", "part"])
+            if len(merged) > MERGE_GROUPS:
+                yield _merged_batch(merged, types)
+                merged = {}
+        if merged:
+            yield _merged_batch(merged, types)
 
     kind = parts.schema[group].dataType.simpleString()
-    rows = parts.select(F.col(group).alias("name"), F.col(column).alias("part"))
     schema = f"name {kind}, part string"
-    dealt = rows.mapInArrow(least, schema).repartition("name").sortWithinPartitions("name")
-    return (dealt.groupBy("name").applyInArrow(
-        lambda table: pa.Table.from_batches(least(table.combine_chunks().to_batches())), schema)
+    by_task = parts.select(F.col(group).alias("name"), F.col(column).alias("part")).mapInArrow(least, schema)
+    by_share = (by_task.withColumn("share", F.pmod(F.spark_partition_id(), F.lit(MERGE_PARTS)))
+                .repartition("name", "share").sortWithinPartitions("name").mapInArrow(least, schema))
+    return (by_share.groupBy("name").applyInArrow(
+        lambda table: pa.Table.from_batches(list(least(table.combine_chunks().to_batches()))), schema)
         .select(F.col("name").alias(group), F.col("part").alias(column)))
 
 
+def _merged_batch(merged: dict, kind: pa.DataType) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array(list(merged), kind), pa.array([to_string(x) for x in merged.values()], pa.string())], ["name", "part"])
+
+
 def _order(key, tie) -> tuple:
     return key is not None, key, tie
 
