@@ -57,7 +57,7 @@ def template_vectors(spark: SparkSession) -> tuple[DataFrame, DataFrame]:
 
 def declared_licenses(spark: SparkSession, lines: DataFrame) -> DataFrame:
     """The best template for each file with a line at least ``MIN_SIMILARITY``
-    like it, among its declaring lines. ``lines`` has ``path`` and ``line``; equal lines are scored once.
+    like it, among its declaring lines. ``lines`` has ``file`` and ``line``; equal lines are scored once.
     Words that no template has count as rare ones."""
     idf, templates = template_vectors(spark)
     idf, templates = F.broadcast(idf), F.broadcast(templates)  # a few dozen fixed words
@@ -71,8 +71,8 @@ def declared_licenses(spark: SparkSession, lines: DataFrame) -> DataFrame:
               .select("line", "license", (F.col("dot") / F.col("norm")).alias("similarity"))
               .filter(F.col("similarity") >= MIN_SIMILARITY))
     best = F.max(F.struct("similarity", "license")).alias("best")
-    return (lines.join(scores.groupBy("line").agg(best), "line").groupBy("path").agg(F.max("best").alias("best"))
-            .select("path", F.col("best.license").alias("license"), F.col("best.similarity").alias("similarity")))
+    return (lines.join(scores.groupBy("line").agg(best), "line").groupBy("file").agg(F.max("best").alias("best"))
+            .select("file", F.col("best.license").alias("license"), F.col("best.similarity").alias("similarity")))
 
 
 def _directories(path: Column) -> Column:
@@ -82,43 +82,47 @@ def _directories(path: Column) -> Column:
                        lambda n: F.array_join(F.slice(parts, F.lit(1), n), "/"))
 
 
-def scan_licenses(spark: SparkSession, files: DataFrame, path: str = "path", text: str = "text") -> DataFrame:
+def scan_licenses(spark: SparkSession, files: DataFrame, path: str = "path", text: str = "text",
+                  key: str | None = None) -> DataFrame:
     """Find the licence of every file.
 
     A licence file is named like one (LICENSE, COPYING, ...) or is the index of
     its directory (a path that ends in a slash). Returns one row per distinct
-    path: the path, ``license`` (null if none is found), ``similarity`` to the
-    template, and ``declared_in``: the path itself, or the directory that the
-    licence comes from. Null texts declare nothing; rows with a null path are
-    one file in no directory; repeated paths are one file. An empty table gives
-    no rows; other columns are ignored."""
-    rows = files.select(F.col(path).alias("path"), F.col(text).alias("text"))
-    named = rows.select(F.coalesce("path", F.lit("\x00")).alias("path"), "text")
-    lines = named.select("path", F.explode(F.split("text", r"[\r\n]+")).alias("line"))
+    path, or per distinct ``key`` and path where a key column is named: these,
+    ``license`` (null if none is found), ``similarity`` to the template, and
+    ``declared_in``: the path itself, or the directory that the licence comes
+    from. Null texts declare nothing; rows with a null path are in no directory;
+    repeated rows are one file. An empty table gives no rows; other columns are
+    ignored."""
+    names = [path] if key is None else [key, path]
+    # Null keys and paths within a struct are equal to each other in joins.
+    file = F.struct(*[F.col(name).alias(field) for name, field in zip(names[::-1], ("path", "key"))])
+    rows = files.select(file.alias("file"), F.col(text).alias("text"))
+    lines = rows.select("file", F.explode(F.split("text", r"[\r\n]+")).alias("line"))
     own = declared_licenses(spark, lines)
-    paths = named.select("path").distinct().join(own, "path", "left")
-    above = _directories(F.col("path"))
+    above = _directories(F.col("file.path"))
+    home = F.get(above, F.lit(0))
+    paths = rows.select("file").distinct().join(own, "file", "left").withColumn("home", home)
     directories = (
-        own.filter(F.element_at(F.split("path", "/"), -1).rlike(LICENSE_FILE) | F.col("path").endswith("/"))
-        .groupBy(F.get(above, F.lit(0)).alias("directory"))
+        own.filter(F.element_at(F.split("file.path", "/"), -1).rlike(LICENSE_FILE) | F.col("file.path").endswith("/"))
+        .groupBy(home.alias("directory"))
         .agg(F.max(F.struct("similarity", "license")).alias("found")))
     # Each directory looks up once; its files then join their own directory.
-    homes = (paths.filter("license is null and path <> '\x00'").select(F.get(above, F.lit(0)).alias("home")).distinct()
+    homes = (paths.filter("license is null and home is not null").select("home").distinct()
              .select("home", F.posexplode(F.concat(F.array("home"), _directories(F.col("home")))).alias("steps", "directory"))
              .join(directories, "directory").groupBy("home")
              .agg(F.min_by(F.struct("directory", "found"), "steps").alias("inherited")))
-    found = paths.withColumn("home", F.get(above, F.lit(0))).join(homes, "home", "left")
-    own_or = F.col("license").isNotNull()
-    return found.select(
-        F.nullif("path", F.lit("\x00")).alias(path),
+    return paths.join(homes, "home", "left").select(
+        *[F.col(f"file.{field}").alias(name) for name, field in zip(names, ("path",) if key is None else ("key", "path"))],
         F.coalesce("license", "inherited.found.license").alias("license"),
         F.coalesce("similarity", "inherited.found.similarity").alias("similarity"),
-        F.when(own_or, F.nullif("path", F.lit("\x00"))).otherwise(F.col("inherited.directory")).alias("declared_in"))
+        F.when(F.col("license").isNotNull(), F.col("file.path")).otherwise(F.col("inherited.directory")).alias("declared_in"))
 
 
 def page_licenses(spark: SparkSession, pages: DataFrame) -> DataFrame:
-    """``scan_licenses`` over web pages: the address without scheme, query and
-    fragment is the path; tags end lines."""
+    """``scan_licenses`` over web pages, one row per ``page_id``: the address
+    without scheme, query and fragment is the path, which finds directories;
+    tags end lines."""
     address = F.regexp_replace("url", r"^[A-Za-z][A-Za-z0-9+.-]*://|[?#].*$", "")
     text = F.regexp_replace(F.regexp_replace("html", r"(?is)<(script|style)\b.*?</\1>", "\n"), "<[^>]*>", "\n")
-    return scan_licenses(spark, pages.select(address.alias("path"), text.alias("text")))
+    return scan_licenses(spark, pages.select("page_id", address.alias("path"), text.alias("text")), key="page_id")

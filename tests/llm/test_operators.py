@@ -325,6 +325,16 @@ def test_licenses_of_files_and_directories(spark):
     assert licenses.scan_licenses(spark, data.limit(0)).count() == 0
 
 
+def test_pages_told_apart_by_query_keep_their_own_licence(spark):
+    # made-up pages
+    rows = [(1, "http://a.example/index.php?id=1", "<p>Released under the MIT License</p>"),
+            (2, "http://a.example/index.php?id=2", "<p>Licensed under the Apache License, Version 2.0</p>"),
+            (3, "http://a.example/index.php?id=3", "<p>none</p>"), (4, None, None), (None, None, "<p>The MIT License (MIT)</p>")]
+    found = licenses.page_licenses(spark, spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert len(found) == len(rows)
+    assert {r.page_id: r.license for r in found} == {1: "MIT", 2: "Apache-2.0", 3: None, 4: None, None: "MIT"}
+
+
 def test_shards_are_stable_and_gapless(spark, docs, rows, empty):
     found = sharding.assign_shards(spark, docs).collect()
     assert len(found) == len(rows)
