@@ -1,9 +1,9 @@
 """Licences of files, by TF-IDF similarity to notices and by directory.
 
-Every line of a file is compared with short templates: the titles and notices
-by which licences are declared. A file without a declaration of its own takes
-that of the nearest directory above it that has a licence file. All of it is
-DataFrame operations."""
+Licence names after words like "licensed under", and titles, are brought to one
+short form and compared with the names of known licences. A file without a
+declaration of its own takes that of the nearest directory above it that has a
+licence file. All of it is DataFrame operations."""
 
 from __future__ import annotations
 
@@ -12,33 +12,72 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# SPDX identifiers and the usual wording of titles and notices.
-TEMPLATES = (
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
-    ("MIT", "Released under the MIT License"),
-    ("MIT", "The MIT License (MIT)"),
-    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License"),
-    ("BSD-3-Clause", "Licensed under the BSD 3-Clause License"),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
-    ("GPL-3.0", "GNU General Public License Version 3, 29 June 2007"),
-    ("LGPL-3.0", "Licensed under the GNU Lesser General Public License, version 3"),
-    ("AGPL-3.0", "Licensed under the GNU Affero General Public License, version 3"),
-    ("MPL-2.0", "This file is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("ISC", "Released under the ISC License"),
-    ("CC-BY-4.0", "Licensed under the Creative Commons Attribution 4.0 International License"),
-    ("CC0-1.0", "CC0 1.0 Universal public domain dedication"),
-    ("Unlicense", "This is free and unencumbered software released into the public domain"),
+# Long names and their short forms, in this order.
+SHORT_FORMS = (
+    ("as published by the free software foundation", ""), ("creativecommons.org", "cc"), ("creative commons", "cc"),
+    ("cc zero", "cc0"), ("cc 0", "cc0"), ("attribution", "by"), ("non ?commercial", "nc"), ("share ?alike", "sa"),
+    ("no ?deriv(?:ative)?s?", "nd"),
+    ("(?:lesser|library) (?:general public licen[cs]e|gpl)", "lgpl"), ("affero (?:general public licen[cs]e|gpl)", "agpl"),
+    ("general public licen[cs]e", "gpl"), ("free documentation licen[cs]e", "gfdl"), ("mozilla public licen[cs]e", "mpl"),
+    ("eclipse public licen[cs]e", "epl"), ("european union public licen[cs]e", "eupl"), ("open font licen[cs]e", "ofl"),
+    ("boost software licen[cs]e", "bsl"), ("academic free licen[cs]e", "afl"), ("bsd zero clause", "0bsd"),
+    ("free and unencumbered software released into the public domain", "under unlicense"),
+    ("(?:2|two) clause", "2clause"), ("(?:3|three) clause", "3clause"), ("(?:4|four) clause", "4clause"),
+    ("simplified bsd", "2clause bsd"), ("(?:new|modified|revised) bsd", "3clause bsd"), ("original bsd", "4clause bsd"),
 )
-MIN_SIMILARITY = 0.75
-# Only lines that speak of a licence or the public domain declare one.
-DECLARING = r"(?i)licen[cs]|public domain"
+VERSIONS = {"gpl": ("GPL", "1.0 2.0 3.0"), "lgpl": ("LGPL", "2.0 2.1 3.0"), "agpl": ("AGPL", "1.0 3.0"),
+            "gfdl": ("GFDL", "1.1 1.2 1.3"), "apache": ("Apache", "1.0 1.1 2.0"), "mpl": ("MPL", "1.0 1.1 2.0"),
+            "epl": ("EPL", "1.0 2.0"), "eupl": ("EUPL", "1.0 1.1 1.2"), "ofl": ("OFL", "1.0 1.1"), "bsl": ("BSL", "1.0"),
+            "afl": ("AFL", "1.1 1.2 2.0 2.1 3.0"), "artistic": ("Artistic", "1.0 2.0"),
+            **{f"cc {kind}": (f"CC-{kind.upper().replace(' ', '-')}", "1.0 2.0 2.5 3.0 4.0")
+               for kind in ("by", "by sa", "by nc", "by nd", "by nc sa", "by nc nd")}}
+SINGLE = {"mit": "MIT", "isc": "ISC", "zlib": "Zlib", "unlicense": "Unlicense", "wtfpl": "WTFPL", "0bsd": "0BSD",
+          "cc0": "CC0-1.0", "bsd": "BSD", "2clause bsd": "BSD-2-Clause", "3clause bsd": "BSD-3-Clause",
+          "4clause bsd": "BSD-4-Clause"}
+# SPDX identifiers and short forms; a name given without its version has none here.
+TEMPLATES = (*((name, words) for words, name in SINGLE.items()),
+             *((name, words) for words, (name, _) in VERSIONS.items()),
+             *((f"{name}-{version}", f"{words} {version}")
+               for words, (name, versions) in VERSIONS.items() for version in versions.split()))
+UNVERSIONED = ("BSD", *(name for name, _ in VERSIONS.values()))
+MIN_SIMILARITY = 0.9
+# Only texts that speak of a licence, Creative Commons or the public domain declare one.
+DECLARING = r"(?i)licen[cs]|public\s+domain|creative\s*commons|\bcc[ -]?(by|0|zero)\b|\bunder\b.*\b[al]?gpl"
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying|unlicense|notice)([.-].*)?$"
 
+_FILLER = (r"(?: (?:\||the|an?|of|or|at|your|option|any|later|either|version|v|ver|only|gnu|terms|conditions|and|to|"
+           r"licen[cs]e[ds]?|software|public|international|unported|generic|universal|sil|identifier|spdx|under))")
+_VERSION = rf"(?:{_FILLER}{{0,12}} [0-9]\.[0-9](?= ))?"
+_NAME = (r"(?: (?:mit|isc|zlib|unlicense|wtfpl|0bsd|cc0)(?= )"
+         rf"|(?: [234]clause)? bsd(?= )(?:{_FILLER}{{0,2}} [234]clause(?= ))?"
+         rf"|(?: [0-9]\.[0-9]{_FILLER}{{1,6}})? (?:[al]?gpl|gfdl|apache|mpl|epl|eupl|ofl|bsl|afl|artistic)(?= ){_VERSION}"
+         rf"|(?: cc(?= ))(?:{_FILLER}{{0,2}} (?:by|nc|sa|nd)(?= )){{1,4}}{_VERSION})")
+# A name that is declared, is the title on a line of its own, or says "licensed" itself.
+_DECLARED = (rf"(?: (?:under|terms|licen[cs]e[ds]?|identifier)(?= ){_FILLER}{{0,8}}{_NAME})"
+             rf"|(?: \|{_FILLER}{{0,3}}{_NAME}(?={_FILLER}{{0,4}} (?:\||mit|[0-9.]+|january|june|november) ))"
+             rf"|(?:{_NAME}(?= licen[cs]ed ))|(?: cc0(?= ))|(?: cc by(?= )(?: (?:nc|sa|nd)(?= )){{0,2}} [0-9]\.[0-9](?= ))")
+
+
+def _short(text: Column) -> Column:
+    """Lower-case words between single spaces, with short forms of licence
+    names; a bar stands for a line end."""
+    text = F.concat(F.lit(" | "), F.regexp_replace(F.lower(text), r"\r\n?|\n", " | "), F.lit(" | "))
+    text = F.regexp_replace(text, r"[^a-z0-9.|]+|(?<![0-9a-z])\.|\.(?![0-9a-z])", " ")
+    text = F.regexp_replace(text, r"\b([al]?gpl|gfdl|[me]pl|eupl|apache|version|v) ?v?([0-9])", "$1 $2")
+    text = F.regexp_replace(text, " +", " ")
+    for long, short in SHORT_FORMS:
+        text = F.regexp_replace(text, rf"(?<= ){long.replace(' ', r'(?: [|])? ').replace('(?: [|])? ?', ' ?')}(?= )", short)
+    return F.regexp_replace(F.regexp_replace(text, " +", " "), "(?<= )([1-9])(?= )", "$1.0")
+
+
+def declared_names(text: Column) -> Column:
+    """The licence names that a text declares, in short form and in order."""
+    return F.transform(F.regexp_extract_all(_short(text), F.lit(_DECLARED), F.lit(0)), lambda found: F.trim(
+        F.regexp_replace(found, rf"(?:{_FILLER}(?= |$))+", "")))
+
 
 def _words(text: Column) -> Column:
-    return F.filter(F.split(F.lower(text), r"[^a-z0-9]+"), lambda word: word != "")
+    return F.filter(F.split(text, " +"), lambda word: word != "")
 
 
 def template_vectors(spark: SparkSession) -> tuple[DataFrame, DataFrame]:
@@ -55,23 +94,26 @@ def template_vectors(spark: SparkSession) -> tuple[DataFrame, DataFrame]:
     return idf, words.join(idf, "word").select("word", "template", "license", (weight / norm).alias("weight"))
 
 
-def declared_licenses(spark: SparkSession, lines: DataFrame) -> DataFrame:
-    """The best template for each file with a line at least ``MIN_SIMILARITY``
-    like it, among its declaring lines. ``lines`` has ``file`` and ``line``; equal lines are scored once.
-    Words that no template has count as rare ones."""
+def declared_licenses(spark: SparkSession, texts: DataFrame) -> DataFrame:
+    """The licence that each file declares by a name at least ``MIN_SIMILARITY``
+    like a template. ``texts`` has ``file`` and ``text``; equal names are scored
+    once. Names with a version go before those without, then the most similar,
+    then the first. Words that no template has count as rare ones."""
     idf, templates = template_vectors(spark)
     idf, templates = F.broadcast(idf), F.broadcast(templates)  # a few dozen fixed words
-    lines = lines.filter(F.col("line").rlike(DECLARING))
-    counted = (lines.select("line").distinct().select("line", F.explode(_words(F.col("line"))).alias("word"))
+    names = (texts.filter(F.col("text").rlike(DECLARING))
+             .select("file", F.posexplode(declared_names(F.col("text"))).alias("place", "line")))
+    counted = (names.select("line").distinct().select("line", F.explode(_words(F.col("line"))).alias("word"))
                .groupBy("line", "word").agg(F.count("*").alias("tf")).join(idf, "word", "left")
                .select("line", "word", (F.col("tf") * F.coalesce("idf", F.lit(1 + math.log(1 + len(TEMPLATES))))).alias("w")))
     norms = counted.groupBy("line").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
     scores = (counted.join(templates, "word").groupBy("line", "template", "license")
               .agg(F.sum(F.col("w") * F.col("weight")).alias("dot")).join(norms, "line")
-              .select("line", "license", (F.col("dot") / F.col("norm")).alias("similarity"))
+              .select("line", "license", F.round(F.col("dot") / F.col("norm"), 6).alias("similarity"))
               .filter(F.col("similarity") >= MIN_SIMILARITY))
-    best = F.max(F.struct("similarity", "license")).alias("best")
-    return (lines.join(scores.groupBy("line").agg(best), "line").groupBy("file").agg(F.max("best").alias("best"))
+    scores = scores.groupBy("line").agg(F.max(F.struct("similarity", "license")).alias("best"))
+    rank = F.struct(~F.col("best.license").isin(*UNVERSIONED), F.col("best.similarity"), -F.col("place"))
+    return (names.join(scores, "line").groupBy("file").agg(F.max_by("best", rank).alias("best"))
             .select("file", F.col("best.license").alias("license"), F.col("best.similarity").alias("similarity")))
 
 
@@ -98,8 +140,7 @@ def scan_licenses(spark: SparkSession, files: DataFrame, path: str = "path", tex
     # Null keys and paths within a struct are equal to each other in joins.
     file = F.struct(*[F.col(name).alias(field) for name, field in zip(names[::-1], ("path", "key"))])
     rows = files.select(file.alias("file"), F.col(text).alias("text"))
-    lines = rows.select("file", F.explode(F.split("text", r"[\r\n]+")).alias("line"))
-    own = declared_licenses(spark, lines)
+    own = declared_licenses(spark, rows)
     above = _directories(F.col("file.path"))
     home = F.get(above, F.lit(0))
     paths = rows.select("file").distinct().join(own, "file", "left").withColumn("home", home)

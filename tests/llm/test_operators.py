@@ -335,6 +335,20 @@ def test_pages_told_apart_by_query_keep_their_own_licence(spark):
     assert {r.page_id: r.license for r in found} == {1: "MIT", 2: "Apache-2.0", 3: None, 4: None, None: "MIT"}
 
 
+def test_close_licence_names_are_told_apart(spark):
+    long = "licensed under a Creative Commons Attribution"
+    expected = {
+        "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0", f"{long} 4.0 International License": "CC-BY-4.0",
+        f"{long}-NonCommercial 4.0 International License": "CC-BY-NC-4.0", f"{long}-ShareAlike 3.0 Unported": "CC-BY-SA-3.0",
+        f"{long}-NonCommercial-ShareAlike 4.0 International": "CC-BY-NC-SA-4.0", f"{long}-NoDerivatives 4.0": "CC-BY-ND-4.0",
+        "CC BY-NC-ND 2.5": "CC-BY-NC-ND-2.5", "under the GNU Lesser General Public License v2.1": "LGPL-2.1",
+        "under the GNU General Public License, version 2": "GPL-2.0", "Licensed under GPLv3": "GPL-3.0",
+        "under the GNU Affero General Public License v3.0": "AGPL-3.0", "licensed under the 3-clause BSD license": "BSD-3-Clause",
+        "Licensed under the BSD 2-Clause License": "BSD-2-Clause", "Licensed under the GPL, version 7": None}
+    data = spark.createDataFrame([(text, text) for text in expected], "path string, text string")
+    assert {r.path: r.license for r in licenses.scan_licenses(spark, data).collect()} == expected
+
+
 def test_shards_are_stable_and_gapless(spark, docs, rows, empty):
     found = sharding.assign_shards(spark, docs).collect()
     assert len(found) == len(rows)
