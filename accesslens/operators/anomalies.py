@@ -3,17 +3,16 @@
 Startup events are counted per (os, nu, UTC hour of ``time``). Hours with no
 event inside a group's active span count as zero, so an outage shows up as
 a drop, not as a missing row. Each count is compared with the group's
-baseline for the same hour of day: the median over all days and the median
-absolute deviation (MAD). The robust score ``(count - median) / (1.4826 *
+baseline for the same hour of day: the median over the days around it and the
+median absolute deviation (MAD). The robust score ``(count - median) / (1.4826 *
 MAD + 1)`` flags hours beyond ``threshold`` in either direction, catching
-outages and load tests alike. Baselines come from a stated window of days that
-ends with the newest arrival, so events with a missing or absurd time neither
-stretch a group's span nor count.
+outages and load tests alike. The whole log is scored; times outside the span of
+its arrivals are missing or absurd, and neither stretch a group's span nor count.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 HOUR_MS = 3_600_000
@@ -21,9 +20,11 @@ WINDOW_DAYS = 60
 
 
 def in_window(events: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
-    """Events of the last ``days`` days before the newest ``arrived_at``."""
-    newest = events.agg(F.max(F.unix_millis("arrived_at"))).first()[0] or 0
-    return events.where(F.col("time").between(newest - days * 24 * HOUR_MS, newest))
+    """Events from ``days`` days before the first ``arrived_at``, since events
+    arrive after they happen, up to the newest."""
+    arrived = F.unix_millis("arrived_at")
+    first, newest = events.agg(F.min(arrived), F.max(arrived)).first()
+    return events.where(F.col("time").between((first or 0) - days * 24 * HOUR_MS, newest or 0))
 
 
 def hourly_counts(events: DataFrame, dims: list[str]) -> DataFrame:
@@ -48,20 +49,23 @@ def _join_on(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inn
     return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
-def score_hours(hourly: DataFrame, dims: list[str], threshold: float = 4.0) -> DataFrame:
+def _median(values: Column) -> Column:
+    ordered, n = F.array_sort(values), F.size(values)
+    return (F.get(ordered, F.floor((n - 1) / 2).cast("int")) + F.get(ordered, F.floor(n / 2).cast("int"))) / 2
+
+
+def score_hours(hourly: DataFrame, dims: list[str], threshold: float = 4.0, days: int = WINDOW_DAYS) -> DataFrame:
     """Every hour with its baseline, robust score and anomaly flag.
 
-    Baselines are per (group, hour of day): about one value per day, so each
-    median is over a small, bounded set.
+    Baselines are per (group, hour of day), over the ``days`` days before and
+    after: one value per day, so each median is over a small, bounded set.
     """
     keys = dims + ["nu"]
-    slot = keys + ["hour_of_day"]
-    with_hod = hourly.withColumn("hour_of_day", F.pmod(F.col("hour"), F.lit(24)))
-    medians = with_hod.groupBy(*slot).agg(F.percentile("startups", 0.5).alias("baseline"))
-    dev = _join_on(with_hod, medians, slot).withColumn(
-        "absdev", F.abs(F.col("startups") - F.col("baseline")))
-    mads = dev.groupBy(*slot).agg(F.percentile("absdev", 0.5).alias("mad"))
-    scored = _join_on(dev, mads, slot)
+    around = (Window.partitionBy(*keys, F.pmod(F.col("hour"), F.lit(24))).orderBy("hour")
+              .rangeBetween(-24 * days, 24 * days))
+    scored = (hourly.withColumn("near", F.collect_list("startups").over(around))
+              .withColumn("baseline", _median(F.col("near")))
+              .withColumn("mad", _median(F.transform("near", lambda n: F.abs(n - F.col("baseline"))))))
     score = (F.col("startups") - F.col("baseline")) / (F.lit(1.4826) * F.col("mad") + 1)
     return scored.select(
         *keys, F.timestamp_seconds(F.col("hour") * 3600).alias("hour_start"),

@@ -40,6 +40,16 @@ def test_odd_times_leave_the_anomaly_report_unchanged(spark):
     assert flagged(outage + [("A", 1, time) for time in ODD_TIMES]) == flagged(outage)
 
 
+def test_anomalies_of_a_long_log_are_all_reported(spark):
+    # made-up startups over 200 days, at a higher level from day 100 on, with an early and a late outage
+    hours = [hour for hour in range(24 * 200) if hour not in (24 * 20 + 5, 24 * 190 + 5)]
+    rows = [("A", 1, NOON + hour * HOUR) for hour in hours for _ in range(20 if hour < 2400 else 26)]
+    events = spark.createDataFrame(rows, "os string, nu int, time long").withColumn("arrived_at", F.timestamp_millis("time"))
+    found = anomalies.startup_volume_anomalies(events).select(F.unix_millis("hour_start")).collect()
+    days = {(row[0] - NOON) // (24 * HOUR) for row in found if (row[0] - NOON) // HOUR % 24 == 5}
+    assert {20, 190} <= days
+
+
 def test_line_ends_and_padded_null_are_bad(spark):
     texts = ['{"nu":"1"}', '{"nu":"1\\n"}', "null", " null ", "", "  "]
     lines = spark.createDataFrame([(text,) for text in texts], "value string")
