@@ -1,13 +1,15 @@
 """Licences of files, by TF-IDF similarity to notices and by directory.
 
 Licence names after words like "licensed under", and titles, are brought to one
-short form and compared with the names of known licences. A file without a
+short form and compared with the names of known licences; headers and whole
+files are compared with the full texts in ``license_texts``. A file without a
 declaration of its own takes that of the nearest directory above it that has a
 licence file. All of it is DataFrame operations."""
 
 from __future__ import annotations
 
 import math
+from importlib.resources import files as package_files
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -40,9 +42,14 @@ TEMPLATES = (*((name, words) for words, name in SINGLE.items()),
              *((f"{name}-{version}", f"{words} {version}")
                for words, (name, versions) in VERSIONS.items() for version in versions.split()))
 UNVERSIONED = ("BSD", *(name for name, _ in VERSIONS.values()))
-MIN_SIMILARITY = 0.9
-# Only texts that speak of a licence, Creative Commons or the public domain declare one.
-DECLARING = r"(?i)licen[cs]|public\s+domain|creative\s*commons|\bcc[ -]?(by|0|zero)\b|\bunder\b.*\b[al]?gpl"
+MIN_SIMILARITY = 0.9  # of names
+MIN_TEXT_SIMILARITY = 0.8
+OPENING_WORDS = 6
+# Only texts with one of these declare a licence; the last ones open texts that have no title.
+DECLARING = r"(?i)permission|redistribution|provided\s+.as.is|licen[cs]|public\s+domain|creative\s*commons|\bcc[ -]?(by|0|zero)\b|\bunder\b.*\b[al]?gpl"
+BLOCK_TAG = (r"(?i)</?(address|article|aside|blockquote|body|br|button|caption|center|dd|details|dialog|div|dl|dt|fieldset|"
+             r"figcaption|figure|footer|form|h[1-6]|head|header|hr|html|legend|li|main|nav|ol|option|p|pre|section|select|"
+             r"summary|table|tbody|td|textarea|tfoot|th|thead|title|tr|ul)\b[^>]*>")
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying|unlicense|notice)([.-].*)?$"
 
 _FILLER = (r"(?: (?:\||the|an?|of|or|at|your|option|any|later|either|version|v|ver|only|gnu|terms|conditions|and|to|"
@@ -70,50 +77,89 @@ def _short(text: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(text, " +", " "), "(?<= )([1-9])(?= )", "$1.0")
 
 
-def declared_names(text: Column) -> Column:
-    """The licence names that a text declares, in short form and in order."""
-    return F.transform(F.regexp_extract_all(_short(text), F.lit(_DECLARED), F.lit(0)), lambda found: F.trim(
+def declared_names(short: Column) -> Column:
+    """The licence names that a text in short form declares, in order."""
+    return F.transform(F.regexp_extract_all(short, F.lit(_DECLARED), F.lit(0)), lambda found: F.trim(
         F.regexp_replace(found, rf"(?:{_FILLER}(?= |$))+", "")))
 
 
+def license_texts(spark: SparkSession) -> list[tuple[str, str]]:
+    """Identifier and words of every full text in ``license_texts``."""
+    texts = sorted((file.name.removesuffix(".txt"), file.read_text("utf-8"))
+                   for file in package_files("accesslens.llm").joinpath("license_texts").iterdir())
+    words = spark.range(1).select(*[_plain(_short(F.lit(text))) for _, text in texts]).first()
+    return [(name, text) for (name, _), text in zip(texts, words)]
+
+
+def _plain(short: Column) -> Column:
+    return F.trim(F.regexp_replace(short, r"[ |]+", " "))
+
+
+def quoted_texts(plain: Column, texts: list[tuple[str, str]]) -> Column:
+    """What a text holds from the opening words of each licence text on, as
+    long as that one; the whole text where none of them opens."""
+    found = []
+    for _, text in texts:
+        place = F.locate(" ".join(text.split(" ")[:OPENING_WORDS]), plain)
+        found.append(F.when(place > 0, F.substr(plain, place, F.lit(len(text)))))
+    found = F.array_compact(F.array(*found))
+    return F.when(F.size(found) > 0, found).otherwise(F.array(plain))
+
+
 def _words(text: Column) -> Column:
     return F.filter(F.split(text, " +"), lambda word: word != "")
 
 
-def template_vectors(spark: SparkSession) -> tuple[DataFrame, DataFrame]:
+def template_vectors(spark: SparkSession, templates: tuple[tuple[str, str], ...]) -> tuple[DataFrame, DataFrame]:
     """``idf`` of every template word, and each template's unit vector as
     ``word``, ``template``, ``license`` and ``weight``."""
     rows = F.array(*[F.struct(F.lit(i).alias("template"), F.lit(name).alias("license"), F.lit(text).alias("text"))
-                     for i, (name, text) in enumerate(TEMPLATES)])
+                     for i, (name, text) in enumerate(templates)])
     words = (spark.range(1).select(F.explode(rows).alias("t")).select("t.*")
              .select("template", "license", F.explode(_words(F.col("text"))).alias("word"))
              .groupBy("template", "license", "word").agg(F.count("*").alias("tf")))
-    idf = words.groupBy("word").agg((1 + F.ln((1 + len(TEMPLATES)) / (1 + F.count("*")))).alias("idf"))
+    idf = words.groupBy("word").agg((1 + F.ln((1 + len(templates)) / (1 + F.count("*")))).alias("idf"))
     weight = F.col("tf") * F.col("idf")
     norm = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("template")))
     return idf, words.join(idf, "word").select("word", "template", "license", (weight / norm).alias("weight"))
 
 
+def _similar(spark: SparkSession, lines: DataFrame, templates: tuple[tuple[str, str], ...], least: float) -> DataFrame:
+    """The most similar template for each distinct ``line`` that has one, by
+    ``id``. Words that no template has count as rare ones."""
+    idf, vectors = template_vectors(spark, templates)
+    idf, vectors = F.broadcast(idf), F.broadcast(vectors)  # the words of a fixed set of templates
+    counted = (lines.select("id", "line").distinct().select("id", F.explode(_words(F.col("line"))).alias("word"))
+               .groupBy("id", "word").agg(F.count("*").alias("tf")).join(idf, "word", "left")
+               .select("id", "word", (F.col("tf") * F.coalesce("idf", F.lit(1 + math.log(1 + len(templates))))).alias("w")))
+    norms = counted.groupBy("id").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
+    return (counted.join(vectors, "word").groupBy("id", "template", "license")
+            .agg(F.sum(F.col("w") * F.col("weight")).alias("dot")).join(norms, "id")
+            .select("id", "license", F.round(F.col("dot") / F.col("norm"), 6).alias("similarity"))
+            .filter(F.col("similarity") >= least)
+            .groupBy("id").agg(F.max(F.struct("similarity", "license")).alias("best")))
+
+
 def declared_licenses(spark: SparkSession, texts: DataFrame) -> DataFrame:
-    """The licence that each file declares by a name at least ``MIN_SIMILARITY``
-    like a template. ``texts`` has ``file`` and ``text``; equal names are scored
-    once. Names with a version go before those without, then the most similar,
-    then the first. Words that no template has count as rare ones."""
-    idf, templates = template_vectors(spark)
-    idf, templates = F.broadcast(idf), F.broadcast(templates)  # a few dozen fixed words
-    names = (texts.filter(F.col("text").rlike(DECLARING))
-             .select("file", F.posexplode(declared_names(F.col("text"))).alias("place", "line")))
-    counted = (names.select("line").distinct().select("line", F.explode(_words(F.col("line"))).alias("word"))
-               .groupBy("line", "word").agg(F.count("*").alias("tf")).join(idf, "word", "left")
-               .select("line", "word", (F.col("tf") * F.coalesce("idf", F.lit(1 + math.log(1 + len(TEMPLATES))))).alias("w")))
-    norms = counted.groupBy("line").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
-    scores = (counted.join(templates, "word").groupBy("line", "template", "license")
-              .agg(F.sum(F.col("w") * F.col("weight")).alias("dot")).join(norms, "line")
-              .select("line", "license", F.round(F.col("dot") / F.col("norm"), 6).alias("similarity"))
-              .filter(F.col("similarity") >= MIN_SIMILARITY))
-    scores = scores.groupBy("line").agg(F.max(F.struct("similarity", "license")).alias("best"))
+    """The licence that each file declares by a name or text like a template.
+    ``texts`` has ``file`` and ``text``; equal names and texts are scored once.
+    Names without a version go last; else the most similar goes first, then a
+    full text, then the first name."""
+    known = license_texts(spark)
+    short = texts.filter(F.col("text").rlike(DECLARING)).select("file", _short(F.col("text")).alias("short"))
+    names = F.transform(declared_names(F.col("short")), lambda line, place: F.struct(
+        F.lit(True).alias("named"), place.alias("place"), line.alias("line")))
+    quotes = F.transform(quoted_texts(F.col("plain"), known), lambda line: F.struct(
+        F.lit(False).alias("named"), F.lit(-1).alias("place"), line.alias("line")))
+    # Kept, since several steps read them and finding them reads every text.
+    lines = (short.withColumn("plain", _plain(F.col("short"))).select("file", F.inline(F.concat(names, quotes)))
+             .withColumn("id", F.md5("line")).checkpoint())
+    found = []
+    for named, templates, least in ((True, TEMPLATES, MIN_SIMILARITY), (False, known, MIN_TEXT_SIMILARITY)):
+        some = lines.filter(F.col("named") == named)
+        found.append(some.select("file", "place", "id").join(_similar(spark, some, templates, least), "id"))
     rank = F.struct(~F.col("best.license").isin(*UNVERSIONED), F.col("best.similarity"), -F.col("place"))
-    return (names.join(scores, "line").groupBy("file").agg(F.max_by("best", rank).alias("best"))
+    return (found[0].unionByName(found[1]).groupBy("file").agg(F.max_by("best", rank).alias("best"))
             .select("file", F.col("best.license").alias("license"), F.col("best.similarity").alias("similarity")))
 
 
@@ -140,7 +186,7 @@ def scan_licenses(spark: SparkSession, files: DataFrame, path: str = "path", tex
     # Null keys and paths within a struct are equal to each other in joins.
     file = F.struct(*[F.col(name).alias(field) for name, field in zip(names[::-1], ("path", "key"))])
     rows = files.select(file.alias("file"), F.col(text).alias("text"))
-    own = declared_licenses(spark, rows)
+    own = declared_licenses(spark, rows).checkpoint()
     above = _directories(F.col("file.path"))
     home = F.get(above, F.lit(0))
     paths = rows.select("file").distinct().join(own, "file", "left").withColumn("home", home)
@@ -163,7 +209,9 @@ def scan_licenses(spark: SparkSession, files: DataFrame, path: str = "path", tex
 def page_licenses(spark: SparkSession, pages: DataFrame) -> DataFrame:
     """``scan_licenses`` over web pages, one row per ``page_id``: the address
     without scheme, query and fragment is the path, which finds directories;
-    tags end lines."""
+    block tags end lines, others are left out."""
     address = F.regexp_replace("url", r"^[A-Za-z][A-Za-z0-9+.-]*://|[?#].*$", "")
-    text = F.regexp_replace(F.regexp_replace("html", r"(?is)<(script|style)\b.*?</\1>", "\n"), "<[^>]*>", "\n")
+    text = F.regexp_replace("html", r"(?is)<(script|style)\b.*?</\1>|<!--.*?-->", "")
+    text = F.regexp_replace(F.regexp_replace(text, BLOCK_TAG, "\n"), "<[^>]*>", "")
+    text = F.regexp_replace(text, "&(nbsp|#160|#xa0);", " ")
     return scan_licenses(spark, pages.select("page_id", address.alias("path"), text.alias("text")), key="page_id")

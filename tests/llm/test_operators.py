@@ -6,6 +6,7 @@ import random
 import string
 import zlib
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -349,6 +350,22 @@ def test_close_licence_names_are_told_apart(spark):
     assert {r.path: r.license for r in licenses.scan_licenses(spark, data).collect()} == expected
 
 
+def test_headers_and_texts_without_title_declare_licences(spark):
+    texts = {name: (Path(licenses.__file__).parent / "license_texts" / f"{name}.txt").read_text()
+             for name in ("MIT", "MIT-0", "ISC", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "GFDL-1.3")}
+    expected = {text: name for name, text in texts.items()}
+    expected |= {"/* " + text.replace("\n", "\n * ") + "*/\nint main() { return 0; }": name for name, text in texts.items()}
+    expected |= {"# SPDX-License-Identifier: MIT\nimport os": "MIT",
+                 " * under the terms of the GNU General Public License as published by\n * the Free Software Foundation, either"
+                 " version 3 of the License, or\n * (at your option) any later version.": "GPL-3.0"}
+    data = spark.createDataFrame([(text, text) for text in expected], "key string, text string").withColumn("path", F.lit("x"))
+    found = {r.key: r.license for r in licenses.scan_licenses(spark, data, key="key").collect()}
+    assert [found[text] for text in expected] == list(expected.values())
+    page = [(1, "http://a.example/b", "<p>Licensed under the <a href='x'>Apache License</a>, Version 2.0</p>")]
+    pages = spark.createDataFrame(page, "page_id long, url string, html string")
+    assert licenses.page_licenses(spark, pages).first().license == "Apache-2.0"
+
+
 def test_shards_are_stable_and_gapless(spark, docs, rows, empty):
     found = sharding.assign_shards(spark, docs).collect()
     assert len(found) == len(rows)
