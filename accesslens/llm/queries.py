@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 
 from accesslens.llm import (
     decontaminate,
+    embedding_links,
+    filter_audit,
     fingerprints,
     language,
     licenses,
+    manifest,
     mixing,
     secret_spans,
     sharding,
@@ -83,3 +86,25 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted language of every document, learned from two thirds of them."""
     return language.predict_languages(spark, _table(spark, data_dir, "documents"))
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate group of every embedding, and how many are linked with it."""
+    return embedding_links.link_embeddings(spark, _table(spark, data_dir, "embeddings"))
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Merkle manifest of all documents, checked against a copy in which a
+    seventh of the documents has another length."""
+    altered = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    checked = manifest.check_records(
+        spark, _table(spark, data_dir, "documents"),
+        presented={"n_chars": F.when(altered, F.col("n_chars") + 1).otherwise(F.col("n_chars"))})
+    siblings = F.translate("proof", f"lr,{manifest.NO_SIBLING}", "")
+    return checked.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
+                          "folded_root", "verified")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from all documents, in each of their 120 orders."""
+    return filter_audit.audit_filters(spark, _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
