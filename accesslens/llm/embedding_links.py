@@ -20,6 +20,8 @@ COSINE = 0.9
 CAPS = 100
 TURNS = 2
 PARTS = 2
+# Caps for each vector of the table; with more, fewer unrelated vectors meet.
+SPARSE = 256
 LEAST_WIDTH = 16
 # Vectors that are compared at once when balls are made, and members of a ball
 # that are compared with those of another at once.
@@ -248,7 +250,7 @@ def link_embeddings(spark: SparkSession, table: DataFrame, key: str = "vec_id",
     classes = written(spark, rows.where("vec is not null").groupBy("hash", "hash2").agg(
         F.min("row").alias("place"), F.count("*").alias("weight"), F.min("key").alias("least"),
         F.first("vec").alias("vec")), "vector_classes")
-    words = max(32, math.ceil((32 * classes.count()) ** (1 / PARTS)))
+    words = max(32, math.ceil((SPARSE * classes.count()) ** (1 / PARTS)))
     angle = math.acos(least)
 
     members = written(spark, _balls(written(spark, _units(classes, words, caps), "units"), angle / 2), "balls")
