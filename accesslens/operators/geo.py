@@ -13,9 +13,9 @@ Both are many-to-one left joins that never drop or duplicate an event. Each
 lookup is a plain equi-join: Spark broadcasts a small one by its size, and
 splits a hot address over tasks when it shuffles a large one. The range
 lookup is first cut into non-overlapping segments that already carry their
-winning range, then joined on a 64k-address bucket plus a BETWEEN test, so
-the plan is a hash join, never a nested loop, and each event meets at most
-one segment.
+winning range, then joined on a 64k-address bucket and a cell within it plus a
+BETWEEN test, so the plan is a hash join, never a nested loop, and each event
+is compared with a few segments and meets at most one.
 """
 
 from __future__ import annotations
@@ -201,19 +201,43 @@ def range_segments(ranges: DataFrame) -> DataFrame:
         "bucket", "seg_lo", "seg_hi", "w.range_id", "w.province", "w.city")
 
 
+def _cell(number: Column, cell_bits: Column) -> Column:
+    """The place of an address within its bucket, without its last bits."""
+    return F.call_function("shiftright", number.bitwiseAND(F.lit((1 << BUCKET_SHIFT) - 1)), cell_bits)
+
+
+def bucket_cells(segments: DataFrame) -> DataFrame:
+    """How finely each bucket is cut into cells: ``bucket`` and ``cell_bits``, the
+    address bits that a cell spans. A bucket gets about four cells for each of
+    its segments, so a cell meets few of them, at most 64, while all cells
+    together number no more than some times the segments."""
+    wanted = F.length(F.bin(F.count(F.lit(1)))) + 2
+    return segments.groupBy("bucket").agg(
+        F.greatest(F.lit(BUCKET_SHIFT) - wanted, F.lit(0)).cast("int").alias("cell_bits"))
+
+
 def locate_by_range(events: DataFrame, segments: DataFrame, ip_col: str = "ip") -> DataFrame:
     """Adds ``ip_num`` and the winning ``_range_id``, ``_range_province``,
-    ``_range_city`` (NULL when no range matches)."""
-    seg = segments.select(
+    ``_range_city`` (NULL when no range matches).
+
+    Segments are looked up by bucket and cell, so an event is compared with a
+    few segments only, also where a bucket is full of single addresses."""
+    cells = bucket_cells(segments)
+    seg = segments.join(cells, "bucket").select(
         F.col("bucket").alias("_bucket"), "seg_lo", "seg_hi",
+        F.explode(F.sequence(_cell(F.col("seg_lo"), F.col("cell_bits")),
+                             _cell(F.col("seg_hi"), F.col("cell_bits")))).alias("_cell"),
         F.col("range_id").alias("_range_id"),
         F.col("province").alias("_range_province"),
         F.col("city").alias("_range_city"))
     with_num = (events.withColumn("ip_num", ipv4_to_bigint(F.col(ip_col)))
                 .withColumn("_ip_bucket", ip_bucket(F.col("ip_num"))))
+    with_cell = (with_num.join(cells.withColumnRenamed("bucket", "_known"), F.col("_ip_bucket") == F.col("_known"), "left")
+                 .withColumn("_ip_cell", _cell(F.col("ip_num"), F.col("cell_bits"))))
     within = (F.col("ip_num") >= F.col("seg_lo")) & (F.col("ip_num") <= F.col("seg_hi"))
-    joined = with_num.join(seg, (F.col("_ip_bucket") == F.col("_bucket")) & within, "left")
-    return joined.drop("_ip_bucket", "_bucket", "seg_lo", "seg_hi")
+    joined = with_cell.join(seg, (F.col("_ip_bucket") == F.col("_bucket")) & (F.col("_ip_cell") == F.col("_cell"))
+                            & within, "left")
+    return joined.drop("_ip_bucket", "_bucket", "_known", "cell_bits", "_ip_cell", "_cell", "seg_lo", "seg_hi")
 
 
 def enrich_from_ranges(events: DataFrame, ranges: DataFrame) -> DataFrame:
@@ -246,21 +270,33 @@ def range_overlaps(ranges: DataFrame) -> DataFrame:
     """Pairs of valid ranges sharing at least one address, and ranges with
     inverted bounds.
 
-    Ranges are cut into 64k-address buckets and paired only within a
-    bucket; a pair is reported from the bucket where its overlap starts, so
-    each pair appears once.
+    Two ranges overlap where the one that starts later starts within the other.
+    So ranges are swept in order of their starts, one 64k-address bucket at a
+    time: a range knows the numbers of all starts up to its own end, and is
+    paired with just these. The work is that of the pairs reported.
     """
     pieces = _bucket_pieces(valid_ranges(ranges), ["range_id"])
-    a = pieces.select(*[F.col(c).alias(f"a_{c}") for c in ("range_id", "ip_lo", "ip_hi", "bucket")])
-    b = pieces.select(*[F.col(c).alias(f"b_{c}") for c in ("range_id", "ip_lo", "ip_hi", "bucket")])
-    lo = F.greatest(F.col("a_ip_lo"), F.col("b_ip_lo"))
-    hi = F.least(F.col("a_ip_hi"), F.col("b_ip_hi"))
-    pairs = a.join(b, (F.col("a_bucket") == F.col("b_bucket"))
-                   & (F.col("a_range_id") < F.col("b_range_id"))).where(
-        (lo <= hi) & (ip_bucket(lo) == F.col("a_bucket")))
-    overlaps = pairs.select(
-        F.col("a_range_id").alias("range_id_a"), F.col("b_range_id").alias("range_id_b"),
-        lo.alias("overlap_lo"), hi.alias("overlap_hi"), F.lit("overlap").alias("problem"))
+    # Ranges that reach into the bucket from before it come first and pair with
+    # the starts in it, not with each other: they met where the later one starts.
+    starts_here = ip_bucket(F.col("ip_lo")) == F.col("bucket")
+    in_order = Window.partitionBy("bucket").orderBy("piece_lo", "starts_here", "range_id")
+    numbered = pieces.withColumn("starts_here", starts_here).withColumn("number", F.row_number().over(in_order))
+    # Ends sort after the starts at the same address, and count those so far.
+    sweep = Window.partitionBy("bucket").orderBy("at", "is_end").rowsBetween(Window.unboundedPreceding, 0)
+    points = numbered.select("bucket", F.explode(F.array(
+        F.struct(F.col("piece_lo").alias("at"), F.lit(False).alias("is_end"), F.lit(None).cast("int").alias("of")),
+        F.struct(F.col("piece_hi").alias("at"), F.lit(True).alias("is_end"), F.col("number").alias("of")))).alias("p")).select("bucket", "p.*")
+    last = points.withColumn("last", F.count_if(~F.col("is_end")).over(sweep)).where("is_end").select(
+        "bucket", F.col("of").alias("number"), "last")
+    before = F.count_if(~F.col("starts_here")).over(Window.partitionBy("bucket"))
+    first = F.greatest(F.col("number"), F.col("before")) + 1
+    a = (numbered.withColumn("before", before).join(last, ["bucket", "number"]).where(first <= F.col("last"))
+         .select("bucket", "range_id", "ip_hi", F.explode(F.sequence(first, F.col("last"))).alias("number")))
+    b = numbered.select("bucket", "number", F.col("range_id").alias("later_id"), "ip_lo", F.col("ip_hi").alias("later_hi"))
+    overlaps = a.join(b, ["bucket", "number"]).select(
+        F.least("range_id", "later_id").alias("range_id_a"), F.greatest("range_id", "later_id").alias("range_id_b"),
+        F.col("ip_lo").alias("overlap_lo"), F.least("ip_hi", "later_hi").alias("overlap_hi"),
+        F.lit("overlap").alias("problem"))
     inverted = ranges.where(F.col("ip_lo") > F.col("ip_hi")).select(
         F.col("range_id").alias("range_id_a"), F.lit(None).cast("long").alias("range_id_b"),
         F.lit(None).cast("long").alias("overlap_lo"), F.lit(None).cast("long").alias("overlap_hi"),

@@ -112,3 +112,57 @@ def launch_visits(events: DataFrame) -> DataFrame:
     visits = own.union(carried).where("visit is not null").groupBy("uid", "visit").agg(
         F.sum("events").alias("events"), F.max("ended_at").alias("ended_at"), F.max("first").alias("first"))
     return visits.select("first.file_name", "first.line_no", "uid", "first.nu", "first.started_at", "ended_at", "events")
+
+
+WEEK_MS = 7 * 24 * HOUR_MS
+
+
+def product_conversion(events: DataFrame, within_ms: int = WEEK_MS) -> DataFrame:
+    """Per product category and new-user flag: the ``browses``, how many of them
+    ``converted`` into a later purchase in the category by the same user within
+    ``within_ms``, and their ``share``.
+
+    Time is cut into pieces of that length. A browse converts if its own piece
+    has a later purchase, or the next piece has one soon enough: so the last and
+    the first purchase of each piece decide, and no user's events are gathered."""
+    lines = events.where("uid is not null and product_category is not null and time >= 1").dropDuplicates(
+        ["file_name", "line_no"]).withColumn("piece", F.floor(F.col("time") / within_ms))
+    key = ["uid", "product_category", "piece"]
+    bought = lines.where("event = 'purchase'").groupBy(*key).agg(F.min("time").alias("first"), F.max("time").alias("last"))
+    ahead = (bought.select(*key, "last", F.lit(None).cast("long").alias("next"))
+             .union(bought.select("uid", "product_category", F.col("piece") - 1, F.lit(None).cast("long"), "first"))
+             .groupBy(*key).agg(F.max("last").alias("last"), F.min("next").alias("next")))
+    converts = (F.col("last") > F.col("time")) | (F.col("next") - F.col("time") <= within_ms)
+    browses = lines.where("event = 'browse'").groupBy(*key, "nu", "time").agg(F.count("*").alias("n"))
+    return browses.join(ahead, key, "left").groupBy("product_category", "nu").agg(
+        F.sum("n").alias("browses"),
+        F.sum(F.when(converts, F.col("n")).otherwise(0)).alias("converted")).withColumn(
+        "share", F.col("converted") / F.col("browses"))
+
+
+# What a profile keeps of a user's latest lines.
+PROFILE_FIELDS = ("deviceType", "os", "version", "channel")
+
+
+def profile_parts(events: DataFrame) -> DataFrame:
+    """One row per user: ``first_at``, ``last_at``, ``events`` and, for each profile
+    field, its latest value after the line that gave it. Such rows of different
+    parts of the log can be merged in any order."""
+    lines = events.where("uid is not null and time >= 1").dropDuplicates(["file_name", "line_no"])
+    latest = [F.max(F.when(F.col(name).isNotNull(), F.struct(*LINE, F.col(name).alias("value")))).alias(name)
+              for name in PROFILE_FIELDS]
+    return lines.groupBy("uid").agg(F.min("time").alias("first_at"), F.max("time").alias("last_at"),
+                                    F.count("*").alias("events"), *latest)
+
+
+def merged_profiles(parts: DataFrame) -> DataFrame:
+    """Rows of :func:`profile_parts` merged into one per user."""
+    return parts.groupBy("uid").agg(
+        F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), F.sum("events").alias("events"),
+        *[F.max(name).alias(name) for name in PROFILE_FIELDS])
+
+
+def profiles(merged: DataFrame) -> DataFrame:
+    """Profiles with plain values, without the lines that these came from."""
+    return merged.select("uid", "first_at", "last_at", "events",
+                         *[F.col(f"{name}.value").alias(name) for name in PROFILE_FIELDS])

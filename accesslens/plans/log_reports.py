@@ -15,7 +15,8 @@ from accesslens.functions.render import access_record, tuple_line
 from accesslens.operators import counts as C
 from accesslens.operators import parse as P
 from accesslens.operators import quality as Q
-from accesslens.session import new_work_dir
+from accesslens.operators.log_keys import LOG_OBJECTS_SCHEMA, key_changes, log_objects
+from accesslens.session import new_work_dir, settings
 from accesslens.sources.tables import read_log_lines
 
 EVENT_OUT = ("file_name", "line_no") + tuple(P.EVENT_COLUMNS)
@@ -228,3 +229,23 @@ def startup_volume_anomalies(spark: SparkSession, data_dir: str,
     that hour of day (robust score beyond ``threshold``)."""
     from accesslens.operators.anomalies import startup_volume_anomalies as flag
     return flag(startup_rows(spark, data_dir, ("arrived_at",)), ["os"], threshold)
+
+
+# ------------------------------------------------------------- log keys
+
+def log_key_changes(lines: DataFrame, objects_path: str, report_path: str) -> DataFrame:
+    """Keep the log's objects with all their keys in a table, and publish per day
+    which keys and value types occur and which are new. Both are replaced."""
+    spark = lines.sparkSession
+    # An object inside a value may repeat a key, too.
+    with settings(spark, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+        log_objects(lines).write.mode("overwrite").partitionBy("day").parquet(objects_path)
+    report = key_changes(spark.read.schema(LOG_OBJECTS_SCHEMA).parquet(objects_path))
+    report.write.mode("overwrite").parquet(report_path)
+    return spark.read.schema(report.schema).parquet(report_path)
+
+
+def job_log_key_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The key report over the whole log."""
+    work = new_work_dir(spark, "log_keys")
+    return log_key_changes(read_log_lines(spark, data_dir), f"{work}/objects", f"{work}/report")

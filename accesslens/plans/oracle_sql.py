@@ -377,3 +377,17 @@ ORACLES["new_user_share_daily"] = _with(
     "SELECT CAST(to_timestamp(floor(time / 1000)) AT TIME ZONE 'UTC' AS DATE) AS event_date,"
     " count(*) AS startups, count(*) FILTER (WHERE nu = 1) AS new_startups,"
     " count(*) FILTER (WHERE nu = 1) / count(*) AS share FROM startup GROUP BY 1")
+ORACLES["job_product_conversion"] = _with(
+    "SELECT product_category, nu, count(*) AS browses,"
+    " count(*) FILTER (WHERE converts) AS converted, count(*) FILTER (WHERE converts) / count(*) AS share\n"
+    "FROM (SELECT b.*, EXISTS (SELECT 1 FROM lines p WHERE p.event = 'purchase' AND p.uid = b.uid"
+    " AND p.product_category = b.product_category AND p.time - b.time BETWEEN 1 AND 604800000) AS converts"
+    " FROM lines b WHERE b.event = 'browse') GROUP BY product_category, nu",
+    ",\nlines AS (SELECT DISTINCT file_name, line_no, uid, product_category, nu, time, event FROM ok"
+    " WHERE uid IS NOT NULL AND product_category IS NOT NULL AND time >= 1)")
+ORACLES["job_user_profiles"] = _with(
+    "SELECT uid, min(time) AS first_at, max(time) AS last_at, count(*) AS events, "
+    + ", ".join(f'last("{c}" ORDER BY time, file_name, line_no) FILTER (WHERE "{c}" IS NOT NULL) AS "{c}"'
+                for c in ("deviceType", "os", "version", "channel"))
+    + " FROM lines GROUP BY uid",
+    ",\nlines AS (SELECT DISTINCT * FROM ok WHERE uid IS NOT NULL AND time >= 1)")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from accesslens.operators import users as U
+from accesslens.operators.pseudonyms import pseudonymised
 from accesslens.plans.log_reports import ok_rows, startup_rows
 from accesslens.session import new_work_dir
 
@@ -49,3 +50,18 @@ def job_new_user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def job_launch_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visits of the whole log, as a table."""
     return launch_visits(ok_rows(spark, data_dir, ("file_name", "line_no")), new_work_dir(spark, "visits"))
+
+
+def product_conversion(events: DataFrame, path: str) -> DataFrame:
+    """Publish how many browse events lead to a purchase within a week."""
+    return _published(U.product_conversion(events), path)
+
+
+def job_product_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversion per product category over the whole log, as a table."""
+    return product_conversion(ok_rows(spark, data_dir), new_work_dir(spark, "conversion"))
+
+
+def pseudonymised_log(events: DataFrame, secret: bytes, path: str) -> DataFrame:
+    """Publish the typed log with pseudonyms for its users and without addresses."""
+    return _published(pseudonymised(events, secret), path)

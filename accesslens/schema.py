@@ -86,3 +86,10 @@ HASH_ENTRY_SCHEMA = T.StructType([
     T.StructField("field", T.StringType()),
     T.StructField("value", T.StringType()),
 ])
+
+# Files of software projects.
+SOURCE_FILE_SCHEMA = T.StructType([
+    T.StructField("file_id", T.LongType()),
+    T.StructField("path", T.StringType()),
+    T.StructField("text", T.StringType()),
+])

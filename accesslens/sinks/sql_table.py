@@ -2,20 +2,21 @@
 
 The writer sets absolute totals: every written key updates the rows whose
 key matches (NULL matching NULL, text compared exactly) or inserts one row
-when none matches. A query tells which; drivers differ in whether an update
-that changes nothing counts as a match. Nothing is deleted. Because totals are absolute, writing
+when none matches. Nothing is deleted. Because totals are absolute, writing
 the same batch again changes nothing, which makes stream replays harmless.
 
-Writes go through a DB-API connection from a caller-supplied factory, one
-connection and one transaction for each of a few writers. Rows are first partitioned by
-key, so each key has exactly one writer per batch.
+A batch becomes visible as a whole or not at all. A few tasks first fill a
+staging table, each through its own DB-API connection from a caller-supplied
+factory; then one transaction carries the staged rows over. A writer that fails
+leaves the result table as it was.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
-from itertools import chain
+import uuid
+from collections.abc import Callable, Iterator
 
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,57 +25,78 @@ from pyspark.sql import types as T
 NULL_SAFE_EQ = "IS NOT DISTINCT FROM"
 # Result tables are small; more connections would only load the server.
 WRITERS = 4
+# Rows sent to the database at a time.
+CHUNK = 1000
 
 
-def upsert_statements(table: str, keys: list[str], values: list[str],
-                      null_safe_eq: str = NULL_SAFE_EQ, param: str = "?") -> tuple[str, str, str]:
-    """The existence query, UPDATE and INSERT of one keyed upsert."""
-    sets = ", ".join(f"{v} = {param}" for v in values)
-    where = " AND ".join(f"{k} {null_safe_eq} {param}" for k in keys)
-    cols = keys + values
-    exists = f"SELECT COUNT(*) FROM {table} WHERE {where}"
-    update = f"UPDATE {table} SET {sets} WHERE {where}"
-    insert = f"INSERT INTO {table} ({', '.join(cols)}) VALUES ({', '.join([param] * len(cols))})"
-    return exists, update, insert
-
-
-def _upsert_partition(rows: Iterable, connect: Callable, exists: str, update: str, insert: str,
-                      keys: list[str], values: list[str]) -> None:
-    rows = iter(rows)
-    first = next(rows, None)
-    if first is None:
-        return
+def merge_statements(table: str, staged: str, keys: list[str], values: list[str],
+                     null_safe_eq: str = NULL_SAFE_EQ) -> tuple[str, str]:
+    """The UPDATE and the INSERT that carry staged rows over into ``table``."""
+    match = " AND ".join(f"{table}.{k} {null_safe_eq} s.{k}" for k in keys)
+    # A task that ran twice may have staged its rows twice; they are equal then.
+    sets = ", ".join(f"{v} = (SELECT MAX(s.{v}) FROM {staged} s WHERE {match})" for v in values)
+    cols = ", ".join(keys + values)
+    update = f"UPDATE {table} SET {sets} WHERE EXISTS (SELECT 1 FROM {staged} s WHERE {match})"
+    insert = (f"INSERT INTO {table} ({cols}) SELECT DISTINCT {cols} FROM {staged} s"
+              f" WHERE NOT EXISTS (SELECT 1 FROM {table} WHERE {match})")
+    return update, insert
+
+
+def run_statements(connect: Callable, *statements: str) -> None:
+    """Run statements in one transaction."""
     conn = connect()
     try:
         cur = conn.cursor()
-        for row in chain([first], rows):
-            key_vals = [row[k] for k in keys]
-            new_vals = [row[v] for v in values]
-            cur.execute(exists, key_vals)
-            if cur.fetchone()[0]:
-                cur.execute(update, new_vals + key_vals)
-            else:
-                cur.execute(insert, key_vals + new_vals)
+        for statement in statements:
+            cur.execute(statement)
         conn.commit()
     finally:
         conn.close()
 
 
-def upsert(df: DataFrame, connect: Callable, table: str, keys: list[str], values: list[str],
-           null_safe_eq: str = NULL_SAFE_EQ, param: str = "?",
-           num_writers: int = WRITERS) -> None:
-    """Upsert every row of ``df`` into ``table`` through ``connect()``.
-
-    ``df`` must hold one row per key (a keyed count does). Rows are
-    hash-partitioned on the keys so that a key is written by one task.
-    """
-    exists, update, insert = upsert_statements(table, keys, values, null_safe_eq, param)
-    parts = df.select(*keys, *values).repartition(num_writers, *keys)
+def stage_rows(df: DataFrame, connect: Callable, staged: str, param: str = "?", num_writers: int = WRITERS) -> None:
+    """Insert every row of ``df`` into a staging table that also has a column
+    ``writer``. A task that is repeated first removes what it staged before."""
+    cols = df.columns
+    insert = f"INSERT INTO {staged} ({', '.join([*cols, 'writer'])}) VALUES ({', '.join([param] * (len(cols) + 1))})"
 
     def write(rows: Iterator) -> None:
-        _upsert_partition(rows, connect, exists, update, insert, keys, values)
+        writer = TaskContext.get().partitionId()
+        conn = connect()
+        try:
+            cur = conn.cursor()
+            cur.execute(f"DELETE FROM {staged} WHERE writer = {param}", (writer,))
+            chunk: list[tuple] = []
+            for row in rows:
+                chunk.append((*row, writer))
+                if len(chunk) == CHUNK:
+                    cur.executemany(insert, chunk)
+                    chunk = []
+            if chunk:
+                cur.executemany(insert, chunk)
+            conn.commit()
+        finally:
+            conn.close()
 
-    parts.foreachPartition(write)
+    df.repartition(num_writers).foreachPartition(write)
+
+
+def upsert(df: DataFrame, connect: Callable, table: str, keys: list[str], values: list[str],
+           null_safe_eq: str = NULL_SAFE_EQ, param: str = "?",
+           num_writers: int = WRITERS) -> None:
+    """Upsert every row of ``df`` into ``table`` through ``connect()``, all in one
+    transaction. ``df`` must hold one row per key, as a keyed count does.
+
+    The staging table is created beside ``table`` and dropped at the end, also
+    after a failure."""
+    staged = f"{table}_staged_{uuid.uuid4().hex[:12]}"
+    cols = ", ".join(keys + values)
+    run_statements(connect, f"CREATE TABLE {staged} AS SELECT {cols}, 0 AS writer FROM {table} WHERE 1 = 0")
+    try:
+        stage_rows(df.select(*keys, *values), connect, staged, param, num_writers)
+        run_statements(connect, *merge_statements(table, staged, keys, values, null_safe_eq))
+    finally:
+        run_statements(connect, f"DROP TABLE {staged}")
 
 
 def insert_rows(df: DataFrame, connect: Callable, table: str, param: str = "?") -> None:
@@ -139,6 +161,23 @@ def upserted(table: DataFrame, written: DataFrame, keys: list[str], values: list
     return updated.unionByName(inserted)
 
 
+def _beside(table: DataFrame, totals: DataFrame, keys: list[str], value: str, how: str) -> DataFrame:
+    """Stored rows and current totals side by side, per key on either side:
+    ``table_rows``, ``table_counts`` (the largest), ``same`` (whether all stored
+    values equal the total) and ``totals``."""
+    stored = table.groupBy(*keys).agg(F.max(value).alias("table_counts"), F.min(value).alias("_least"),
+                                      F.count(value).alias("_known"), F.count(F.lit(1)).alias("table_rows"))
+    fresh = totals.select(*[F.col(k).alias(f"_f_{k}") for k in keys], F.col(value).alias("totals"))
+    joined = stored.join(fresh, [stored[k].eqNullSafe(fresh[f"_f_{k}"]) for k in keys], how)
+    in_table = F.col("table_rows").isNotNull()
+    same = ((F.col("_least") == F.col("totals")) & (F.col("table_counts") == F.col("totals"))
+            & (F.col("_known") == F.col("table_rows")))
+    return joined.select(
+        *[F.when(in_table, stored[k]).otherwise(F.col(f"_f_{k}")).alias(k) for k in keys],
+        "table_counts", F.coalesce("table_rows", F.lit(0)).cast("long").alias("table_rows"),
+        F.coalesce(same, F.lit(False)).alias("same"), "totals")
+
+
 def reconcile(table: DataFrame, recomputed: DataFrame, keys: list[str],
               value: str = "counts") -> DataFrame:
     """Keys where a stored table and recomputed totals disagree.
@@ -148,16 +187,14 @@ def reconcile(table: DataFrame, recomputed: DataFrame, keys: list[str],
     recomputed value. A key differs when it has not exactly one stored row
     or the values differ.
     """
-    stored = table.groupBy(*keys).agg(F.max(value).alias("table_counts"),
-                                      F.count(F.lit(1)).alias("table_rows"))
-    fresh = recomputed.select(*[F.col(k).alias(f"_f_{k}") for k in keys],
-                              F.col(value).alias("feed_counts"))
-    joined = stored.join(fresh, [stored[k].eqNullSafe(fresh[f"_f_{k}"]) for k in keys], "full")
-    in_table = F.col("table_rows").isNotNull()
-    out = joined.select(
-        *[F.when(in_table, stored[k]).otherwise(F.col(f"_f_{k}")).alias(k) for k in keys],
-        "table_counts",
-        F.coalesce(F.col("table_rows"), F.lit(0)).cast("long").alias("table_rows"),
-        "feed_counts")
-    return out.where((F.col("table_rows") != 1)
-                     | ~F.col("table_counts").eqNullSafe(F.col("feed_counts")))
+    both = _beside(table, recomputed, keys, value, "full").withColumnRenamed("totals", "feed_counts")
+    return both.where((F.col("table_rows") != 1)
+                      | ~F.col("table_counts").eqNullSafe(F.col("feed_counts"))).drop("same")
+
+
+def outdated_rows(table: DataFrame, totals: DataFrame, keys: list[str], value: str = "counts") -> DataFrame:
+    """Keys of ``totals`` that the table lacks or stores with another value in
+    any row: the keys, ``table_rows``, ``table_counts`` (the largest stored) and
+    the value that belongs there. Keys that only the table has are left alone."""
+    both = _beside(table, totals, keys, value, "right")
+    return both.where(~F.col("same")).select(*keys, "table_rows", "table_counts", F.col("totals").alias(value))

@@ -67,3 +67,8 @@ def read_province_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_hash_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prior contents of the key-value hash."""
     return _read(spark, data_dir, "kv_hash_snapshot", S.HASH_ENTRY_SCHEMA, None)
+
+
+def read_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files of software projects: file_id, path, text."""
+    return _read(spark, data_dir, "source_files", S.SOURCE_FILE_SCHEMA, None)

@@ -35,6 +35,7 @@ from accesslens.sinks import kv_hash as H
 from accesslens.sinks import sql_table as Q
 from accesslens.sources.text import stream_lines
 from accesslens.streaming import feed as D
+from accesslens.streaming.batches import accumulate, stored_once
 from accesslens.streaming.sinks import apply_trigger, hash_writer, upsert_writer
 
 PARSED_SCHEMA = T.StructType(
@@ -109,26 +110,6 @@ def text_lines_writer(path: str, cols: list[str]) -> Callable[[DataFrame, int],
     return write
 
 
-def accumulate(counts: DataFrame, path: str, epoch_id: int) -> DataFrame:
-    """Add a batch's ``counts`` per key to the totals so far. Returns the keys
-    of the batch with their total ``before`` it and what it ``added``.
-
-    Each batch stores the totals of all keys below ``path``, made from those of
-    the batch before it. So a replayed batch gives the same result, and the work
-    per batch depends on the number of keys, not on how long the job has run."""
-    keys = [c for c in counts.columns if c != "counts"]
-    now = counts.select(*keys, F.lit(0).cast("long").alias("before"), F.col("counts").alias("added"))
-    reader = counts.sparkSession.read.schema(now.schema)
-    if epoch_id > 0:
-        past = reader.parquet(f"{path}/epoch={epoch_id - 1}").select(
-            *keys, (F.col("before") + F.col("added")).alias("before"), F.lit(0).cast("long").alias("added"))
-        now = now.unionByName(past)
-    stored = f"{path}/epoch={epoch_id}"
-    (now.groupBy(*keys).agg(F.sum("before").alias("before"), F.sum("added").alias("added"))
-     .write.mode("overwrite").parquet(stored))
-    return reader.parquet(stored).where(F.col("added") > 0)
-
-
 def running_lines_writer(path: str, totals_path: str, cols: list[str]) -> Callable[[DataFrame, int], None]:
     """Write every intermediate total of each key as ``(a,b,k)`` lines under
     ``path/epoch=N``: a batch goes on counting where the one before it ended,
@@ -212,19 +193,24 @@ def province_report_stream(spark: SparkSession, input_folder: str,
     Each batch is located by the replies recorded when it runs (see
     :func:`current_replies`). With ``at_arrival`` each event is located by the
     newest reply fetched before its own file arrived, so the result does not
-    depend on when the job runs. Later replies move no event in either case."""
+    depend on when the job runs. Later replies move no event in either case: the
+    located counts of a batch are stored before they are published, and a batch
+    that runs again after a failure publishes those."""
     parse_q = _run_parse(spark, input_folder, work, input_format, max_files_per_trigger,
                          available_now, processing_time)
     upsert = upsert_writer(connect, table, ["province", "nu"], ["counts"], null_safe_eq, param)
     on = ("ip", "arrived_at") if at_arrival else ("ip",)
 
-    def write(batch: DataFrame, epoch_id: int) -> None:
+    def located(batch: DataFrame) -> DataFrame:
         alike = C.count_by(batch, *on, "province", "nu")
         if at_arrival:
             lookup = G.reply_lookup_at_arrival(alike, replies() if callable(replies) else replies)
         else:
             lookup = current_replies(replies)
-        counts = G.enrich_from_replies(alike, lookup, on).groupBy("province", "nu").agg(F.sum("counts").alias("counts"))
+        return G.enrich_from_replies(alike, lookup, on).groupBy("province", "nu").agg(F.sum("counts").alias("counts"))
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        counts = stored_once(spark, lambda: located(batch), f"{work}/located_counts", epoch_id)
         changed = accumulate(counts, f"{work}/province_counts", epoch_id)
         upsert(changed.select("province", "nu", (F.col("before") + F.col("added")).alias("counts")), epoch_id)
 

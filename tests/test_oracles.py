@@ -2,7 +2,7 @@
 
 import pytest
 
-from accesslens.plans import feed_reports, geo_reports, incremental, jobs, log_reports
+from accesslens.plans import feed_reports, geo_reports, incremental, jobs, log_reports, profiles, user_reports
 from accesslens.plans.oracle_sql import ORACLES
 from oracle_compare import compare
 
@@ -59,6 +59,8 @@ REPORTS = {
     "job_log_to_table": jobs.job_log_to_table,
     "job_all_reports_one_pass": jobs.job_all_reports_one_pass,
     "job_daily_os_report_incremental": incremental.job_daily_os_report_incremental,
+    "job_product_conversion": user_reports.job_product_conversion,
+    "job_user_profiles": profiles.job_user_profiles,
 }
 
 
