@@ -89,12 +89,18 @@ def labelled_strings(docs: DataFrame, text: str = "text", seed: int = 7) -> list
 
 
 def random_spans(text: str, ratio: dict[str, float], known: list[tuple[int, str, int]]) -> list[tuple[int, str, int]]:
-    """Long tokens that look random and touch no known span."""
-    found = []
+    """Long tokens that look random and touch no known span. Tokens and known
+    spans are both walked through once, in order."""
+    found, covered = [], iter(sorted((a, b) for a, _, b in known))
+    ahead, reached = next(covered, None), 0
     for match in CANDIDATE.finditer(text):
         start, end = match.span()
+        # How far the known spans reach that begin before this token ends.
+        while ahead and ahead[0] < end:
+            reached = max(reached, ahead[1])
+            ahead = next(covered, None)
         score = sum(ratio[a + b] for a, b in zip(match[0], match[0][1:], strict=False))
-        if score >= math.log(MIN_ODDS) and all(end <= a or b <= start for a, _, b in known):
+        if score >= math.log(MIN_ODDS) and reached <= start:
             found.append((start, "random", end))
     return found
 

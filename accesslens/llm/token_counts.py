@@ -10,24 +10,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accesslens.llm.common import slices
-from accesslens.llm.tokenizer import PreTokenCache, Vocabulary
+from accesslens.llm.tokenizer import LONGEST_PIECE, PreTokenCache, Vocabulary
 
 TOKEN_LIMIT = 1024
 FREQUENT_PIECES = 50_000
-SAMPLE_ROWS = 1_000
-SAMPLE_CHARACTERS = 10_000
+# Pre-tokens that a task counts at once; beyond it the rarest are sent on early.
+COUNTED_PIECES = 500_000
 
 
-def frequent_lengths(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> dict[str, int]:
-    """Token counts of the commonest pre-tokens, at most ``FREQUENT_PIECES``.
+def frequent_lengths(docs: DataFrame, vocabulary: Vocabulary, text: str = "text",
+                     limit: int = FREQUENT_PIECES) -> dict[str, int]:
+    """Token counts of the commonest pre-tokens of all texts, at most ``limit``.
 
-    They are picked from a bounded look at the corpus (``SAMPLE_ROWS`` rows,
-    ``SAMPLE_CHARACTERS`` each). The choice affects speed alone: every text is
-    counted whole, and a pre-token that is not in this table is encoded."""
-    seen: Counter = Counter()
-    for row in docs.select(F.substring(text, 1, SAMPLE_CHARACTERS)).take(SAMPLE_ROWS):
-        seen.update(vocabulary.split(row[0] or "") or ())
-    return {piece: vocabulary.piece_lengths[piece] for piece, n in seen.most_common(FREQUENT_PIECES) if n > 1}
+    Every task counts the pre-tokens of its own texts and sends on one row for
+    each that occurs again. Longer ones than a cache keeps are left out."""
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def sent(pieces: list[str]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(pieces, pa.string()), pa.array([seen.pop(x) for x in pieces], pa.int64())],
+                                              ["piece", "n"])
+
+        seen: Counter = Counter()
+        for batch in slices(batches):
+            for value in batch.column(0).to_pylist():
+                seen.update(shared.value.split(value or "") or ())
+            if len(seen) > COUNTED_PIECES:
+                yield sent([piece for piece, n in seen.items() if n == 1 and len(piece) <= LONGEST_PIECE])
+        yield sent([piece for piece, n in seen.items() if n > 1 and len(piece) <= LONGEST_PIECE])
+
+    counts = docs.select(F.col(text).alias("text")).mapInArrow(count, "piece string, n long").groupBy("piece").agg(F.sum("n").alias("n"))
+    found = [row["piece"] for row in counts.orderBy(F.desc("n"), "piece").limit(limit).collect()]
+    return {piece: vocabulary.piece_lengths[piece] for piece in found}
 
 
 class FrequentLengths(dict):
@@ -44,7 +58,8 @@ def count_tokens(spark: SparkSession, docs: DataFrame, tokenizer_path: str, key:
     """Count the tokens of every whole text.
 
     Pre-token lengths come from a small table of frequent ones, broadcast to
-    all workers, then from each worker's own cache. Nothing is shuffled.
+    all workers, then from each worker's own cache. The texts' own pre-tokens are
+    never shuffled.
 
     Returns one row per input row: the key, ``n_bytes`` (UTF-8), ``n_tokens``
     and ``over_limit``. A null text counts as an empty one (0, 0, false), a

@@ -1,6 +1,6 @@
 """Token ids on disk: frequency ranks in whole bytes, lengths kept apart.
 
-A token table holds one row per document, in key order. Ids are replaced by
+A token table holds one row per document, in key order or in a given one. Ids are replaced by
 their frequency rank in the corpus, so common tokens need one byte. Each rank
 is stored in 1 to 4 little-endian bytes (``data``); the byte counts, two bits
 each, are packed four to a byte (``control``). With the lengths apart from the
@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accesslens.llm.common import running_offset, slices, written
@@ -53,8 +53,8 @@ def decode_ranks(control: bytes, data: bytes, count: int) -> np.ndarray:
     return at_each_byte[starts] & USED[lengths]
 
 
-def _token_ids(docs: DataFrame, vocabulary, key: str, text: str, end_id: int, kind: str) -> DataFrame:
-    """``key`` and ``ids``, as plain numbers of the numpy type ``kind``."""
+def _token_ids(docs: DataFrame, vocabulary, place: Column, key: str, text: str, end_id: int, kind: str) -> DataFrame:
+    """``key``, ``ids``, as plain numbers of the numpy type ``kind``, and ``place``."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = vocabulary.value
         ids_of, end = words.piece_ids.__getitem__, id_bytes([end_id])
@@ -64,11 +64,12 @@ def _token_ids(docs: DataFrame, vocabulary, key: str, text: str, end_id: int, ki
                 pieces = words.split(value or "")
                 found = id_bytes(words.encode(value or "")) if pieces is None else b"".join(map(ids_of, pieces))
                 ids.append(np.frombuffer(found + end, "<u4").astype(kind).tobytes())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["key", "ids"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary()), batch.column(2)],
+                                             ["key", "ids", "place"])
 
-    key_type = docs.schema[key].dataType.simpleString()
-    return docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInArrow(
-        encode, f"key {key_type}, ids binary")
+    narrow = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), place.alias("place"))
+    kinds = {name: narrow.schema[name].dataType.simpleString() for name in ("key", "place")}
+    return narrow.mapInArrow(encode, f"key {kinds['key']}, ids binary, place {kinds['place']}")
 
 
 def _count_ids(tokens: DataFrame, kind: str) -> DataFrame:
@@ -88,18 +89,20 @@ def _count_ids(tokens: DataFrame, kind: str) -> DataFrame:
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, tokenizer_path: str, path: str,
-                      key: str = "doc_id", text: str = "text", end_id: int = 0) -> None:
+                      key: str = "doc_id", text: str = "text", end_id: int = 0, order: Column | None = None) -> None:
     """Encode every whole text and write the token table below ``path``.
 
     ``end_id`` closes each document. ``path/documents`` has ``shard``, ``row``,
-    ``key``, ``n_tokens``, ``control`` and ``data``; shards hold ascending keys,
-    nulls first. ``path/ranks`` lists the id of every rank. A null text counts
+    ``place``, ``key``, ``n_tokens``, ``control`` and ``data``. Documents lie in
+    ascending order of ``order``, a column of ``docs`` kept as ``place``, or else
+    of their keys, nulls first. ``path/ranks`` lists the id of every rank. A null text counts
     as an empty one and has the end id alone; repeated keys stay separate; an
     empty table gives an empty one. Other columns are ignored."""
     words = Vocabulary(tokenizer_path)
     kind = "<u2" if max(words.size, end_id + 1) <= 1 << 16 else "<u4"
     vocabulary = spark.sparkContext.broadcast(words)
-    tokens = _token_ids(docs, vocabulary, key, text, end_id, kind).withColumn("row", F.monotonically_increasing_id())
+    place = F.lit(0) if order is None else order
+    tokens = _token_ids(docs, vocabulary, place, key, text, end_id, kind).withColumn("row", F.monotonically_increasing_id())
     tokens = written(spark, tokens, "token_ids")
 
     # At most one row per vocabulary entry, so the ranks fit every worker.
@@ -114,46 +117,46 @@ def write_token_files(spark: SparkSession, docs: DataFrame, tokenizer_path: str,
             ids = [np.frombuffer(value, kind) for value in batch.column(1).to_pylist()]
             packed = [encode_ranks(ranks.value[x]) for x in ids]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(2), batch.column(0), pa.array(list(map(len, ids)), pa.int64()),
+                [batch.column(3), batch.column(2), batch.column(0), pa.array(list(map(len, ids)), pa.int64()),
                  pa.array([c for c, _ in packed], pa.binary()), pa.array([d for _, d in packed], pa.binary())],
-                ["row", "key", "n_tokens", "control", "data"])
+                ["row", "place", "key", "n_tokens", "control", "data"])
 
-    key_type = docs.schema[key].dataType.simpleString()
+    kinds = {name: tokens.schema[name].dataType.simpleString() for name in ("key", "place")}
     # The sort key is read from the table alone: sampling it for the ranges
     # must not run the encoding twice.
-    (tokens.repartitionByRange("key", "row").sortWithinPartitions("key", "row")
-     .mapInArrow(rank, f"row long, key {key_type}, n_tokens long, control binary, data binary")
-     .select(F.spark_partition_id().alias("shard"), "row", "key", "n_tokens", "control", "data")
+    (tokens.repartitionByRange("place", "key", "row").sortWithinPartitions("place", "key", "row")
+     .mapInArrow(rank, f"row long, place {kinds['place']}, key {kinds['key']}, n_tokens long, control binary, data binary")
+     .select(F.spark_partition_id().alias("shard"), "row", "place", "key", "n_tokens", "control", "data")
      .write.option("compression", "zstd").parquet(f"{path}/documents"))
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """Per document of a token table: ``key``, ``start`` (ids of all documents
-    before it), ``n_tokens`` and ``ids`` (little-endian unsigned 32-bit)."""
+    """Per document of a token table: ``shard``, ``row``, ``place``, ``key``,
+    ``n_tokens`` and ``ids`` (little-endian unsigned 32-bit)."""
     table = spark.read.parquet(f"{path}/documents")
     by_rank = spark.sparkContext.broadcast(np.array(
         [row.id for row in spark.read.parquet(f"{path}/ranks").orderBy("rank").collect()], "<u4"))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            rows = zip(*(batch.column(i).to_pylist() for i in (3, 4, 5)), strict=True)
+            rows = zip(*(batch.column(i).to_pylist() for i in (4, 5, 6)), strict=True)
             ids = [by_rank.value[decode_ranks(c, d, n)].tobytes() for n, c, d in rows]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(ids, pa.binary())],
-                                             [*batch.schema.names[:4], "ids"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:5], pa.array(ids, pa.binary())],
+                                             [*batch.schema.names[:5], "ids"])
 
-    kind = table.schema["key"].dataType.simpleString()
-    return table.select("shard", "row", "key", "n_tokens", "control", "data").mapInArrow(
-        decode, f"shard int, row long, key {kind}, n_tokens long, ids binary")
+    kinds = {name: table.schema[name].dataType.simpleString() for name in ("key", "place")}
+    return table.select("shard", "row", "place", "key", "n_tokens", "control", "data").mapInArrow(
+        decode, f"shard int, row long, place {kinds['place']}, key {kinds['key']}, n_tokens long, ids binary")
 
 
 def token_digest(spark: SparkSession, docs: DataFrame, tokenizer_path: str, key: str = "doc_id",
-                 text: str = "text", end_id: int = 0) -> DataFrame:
+                 text: str = "text", end_id: int = 0, order: Column | None = None) -> DataFrame:
     """Write a token table in the work folder, read it back and return per
     document the key, ``start``, ``n_tokens`` and ``ids_crc32``, the unsigned
     crc32 of its ids."""
     path = new_work_dir(spark, "token_files")
-    write_token_files(spark, docs, tokenizer_path, path, key, text, end_id)
+    write_token_files(spark, docs, tokenizer_path, path, key, text, end_id, order)
     digest = written(spark, read_token_files(spark, path).select(
-        "shard", "row", "key", "n_tokens", F.crc32("ids").alias("ids_crc32")), "token_digest")
-    placed = running_offset(digest, F.col("n_tokens"), [F.col("key"), F.col("row")], "shard", name="start")
+        "shard", "row", "place", "key", "n_tokens", F.crc32("ids").alias("ids_crc32")), "token_digest")
+    placed = running_offset(digest, F.col("n_tokens"), [F.col("place"), F.col("key"), F.col("row")], "shard", name="start")
     return placed.select(F.col("key").alias(key), "start", "n_tokens", "ids_crc32")

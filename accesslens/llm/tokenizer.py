@@ -16,6 +16,8 @@ from functools import cached_property
 from pathlib import Path
 
 CACHE_ENTRIES = 500_000
+# Characters of the longest pre-tokens that are kept.
+LONGEST_PIECE = 64
 
 
 def _pre_token(letter: str) -> re.Pattern:
@@ -26,8 +28,8 @@ def _pre_token(letter: str) -> re.Pattern:
 
 
 # Most texts stay within Latin-1, for which matching is faster. Texts beyond
-# U+024F and general punctuation go to the library whole, since Unicode
-# versions class some of those characters differently.
+# U+024F and general punctuation are split by the library, since Unicode versions
+# class some of those characters differently.
 LATIN_PRE_TOKEN = _pre_token("A-Za-zªµºÀ-ÖØ-öø-ÿ")
 PRE_TOKEN = _pre_token("A-Za-zªµºÀ-ÖØ-öø-ɏ")
 OTHER_CHARACTER = re.compile("[^\x00-ɏ‐-‧‰-⁞]")
@@ -103,7 +105,10 @@ class Vocabulary:
                 return None
             if _is_latin(text):
                 return LATIN_PRE_TOKEN.findall(text)
-            return None if OTHER_CHARACTER.search(text) else PRE_TOKEN.findall(text)
+            if OTHER_CHARACTER.search(text):
+                found = self._tokenizer.pre_tokenizer.pre_tokenize_str(text)
+                return [text[start:end] for _, (start, end) in found]
+            return PRE_TOKEN.findall(text)
         return split
 
     @cached_property
@@ -149,6 +154,6 @@ class PreTokenCache(dict):
         if len(self) >= self.entries:
             self.before = dict(self)
             self.clear()
-        if len(piece) <= 64:
+        if len(piece) <= LONGEST_PIECE:
             self[piece] = found
         return found

@@ -8,6 +8,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from accesslens.llm import decontaminate, language, mixing, simhash, token_files
 from accesslens.llm.queries import tokenizer_path
@@ -37,8 +38,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Write token files and return what they hold for each document."""
-    return token_files.token_digest(spark, docs, tokenizer_path())
+    """Write token files and return what they hold for each document.
+
+    Documents keep the order in which the mix was written, file by file, so that
+    sources stay mixed and repeats of a document apart."""
+    return token_files.token_digest(spark, docs, tokenizer_path(), order=F.struct(
+        F.col("_metadata.file_name"), F.col("_metadata.row_index")))
 
 
 STAGES: list[tuple[str, Stage]] = [

@@ -25,6 +25,7 @@ from accesslens.llm import (
     token_counts,
     token_files,
 )
+from accesslens.llm import tokenizer as tokenizers
 
 SCHEMA = "doc_id long, text string, lang string, source string, shard int, n_tokens string"
 
@@ -381,3 +382,35 @@ def test_shards_are_stable_and_gapless(spark, docs, rows, empty):
     shares = {r.old: r["count"] / 20_000 for r in many.groupBy("old").count().collect()}
     assert shares == {0: pytest.approx(0.25, abs=0.02), 1: pytest.approx(0.25, abs=0.02), 2: pytest.approx(0.5, abs=0.02)}
     assert sharding.assign_shards(spark, empty).count() == 0
+
+
+def test_random_spans_touch_no_known_span_in_a_long_dump():
+    draw = random.Random(5)
+    # made-up keys, some of a known form
+    keys = ["".join(draw.choices(string.ascii_letters + string.digits, k=40)) for _ in range(20_000)]
+    text = "\n".join(f"token={key}" if i % 3 else f"{key} " for i, key in enumerate(keys))
+    words = prose(6, 400).split()
+    names = [draw.choice("_-/").join(draw.choices(words, k=5)) for _ in range(4_000)]
+    ratio = secret_spans.random_ratio([(key, True) for key in keys[:2_000]] + [(name, False) for name in names[:2_000]])
+    known = secret_spans.known_spans(text)
+    found = secret_spans.random_spans(text, ratio, known)
+    covered = set().union(*(range(a, b) for a, _, b in known))
+    assert not any(a in covered or b - 1 in covered for a, _, b in found)
+    # Most keys without a known form, and hardly any name.
+    assert len(found) > 0.93 * (len(keys) // 3)
+    assert len(secret_spans.random_spans(" ".join(names[2_000:]), ratio, [])) < 20
+
+
+@pytest.mark.parametrize("text", ["Καλημέρα κόσμε, it's 5 €", "привет, мир! 42", "東京は日本の首都です。 x", "a😀b  ½ Ⅷ\u2003x", "ñ" * 100 + "\u0301 कि"])
+def test_texts_in_any_script_are_looked_up_by_pieces(text):
+    vocabulary = tokenizers.Vocabulary(tokenizer())
+    pieces = vocabulary.split(text)
+    assert "".join(pieces) == text
+    assert sum(vocabulary.piece_lengths[piece] for piece in pieces) == len(vocabulary.encode(text))
+
+
+def test_frequent_pieces_come_from_all_texts(spark):
+    texts = ["the same words again"] * 50 + [prose(i, 50) for i in range(20)] + [None, "", "late " * 99]
+    table = spark.createDataFrame([(text,) for text in texts], "text string").coalesce(1)
+    found = token_counts.frequent_lengths(table, tokenizers.Vocabulary(tokenizer()), limit=5)
+    assert set(found) == {" late", " same", " words", " again", "the"} and found[" late"] == 1

@@ -28,3 +28,12 @@ def test_odd_documents_pass_through(spark, tmp_path):
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     found = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert [(r.doc_id, r.start) for r in found] == [(None, 0)]
+
+
+def test_token_files_keep_the_order_of_the_mix(spark, tmp_path):
+    rows = [(i * 7 % 30, f"document {i * 7 % 30}", "en", "web", 10) for i in range(90)]
+    columns = "doc_id long, text string, lang string, source string, n_chars long"
+    spark.createDataFrame(rows, columns).repartition(4).write.parquet(f"{tmp_path}/mixed")
+    mixed = [row.doc_id for path in sorted(tmp_path.glob("mixed/part-*")) for row in spark.read.parquet(str(path)).collect()]
+    found = corpus_pipeline.write_tokens(spark, spark.read.parquet(f"{tmp_path}/mixed"), "").orderBy("start").collect()
+    assert [row.doc_id for row in found] == mixed and mixed != sorted(mixed)
