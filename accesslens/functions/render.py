@@ -11,6 +11,20 @@ def null_as_text(c: Column) -> Column:
     return F.coalesce(c.cast("string"), F.lit("null"))
 
 
+def one_line(text: Column) -> Column:
+    """A text written on one line of a file: line feeds and carriage returns
+    become ``\\n`` and ``\\r``, and so that these stay apart from a backslash in the
+    text, that becomes ``\\s``."""
+    return F.replace(F.replace(F.replace(
+        text, F.lit("\\"), F.lit("\\s")), F.lit("\n"), F.lit("\\n")), F.lit("\r"), F.lit("\\r"))
+
+
+def from_one_line(line: Column) -> Column:
+    """The text that :func:`one_line` was given."""
+    return F.replace(F.replace(F.replace(
+        line, F.lit("\\n"), F.lit("\n")), F.lit("\\r"), F.lit("\r")), F.lit("\\s"), F.lit("\\"))
+
+
 def tuple_line(*cols: Column) -> Column:
     """``(a,b,c)``: values unchanged, NULL as ``null``, numbers plain decimal."""
     parts = [null_as_text(c) for c in cols]

@@ -179,31 +179,38 @@ def geo_enriched_feed(spark: SparkSession, source: LogInput, replies: DataFrame,
 # --------------------------------------------------------- typed log table
 
 LOG_TABLE_COLUMNS = ("file_name", "line_no") + tuple(P.EVENT_COLUMNS) + ("event_date",)
+_LOG_TABLE_SCHEMA = T.StructType(
+    [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType()),
+     T.StructField("value", T.StringType())] + list(EVENT_SCHEMA.fields)
+    + [T.StructField("status", T.StringType()), T.StructField("event_date", T.DateType())])
 
 
-def log_to_table(spark: SparkSession, lines: DataFrame, table_path: str,
-                 quarantine_path: str) -> DataFrame:
-    """Parse the log once into a typed table partitioned by ``event_date``,
-    with bad lines in a quarantine table. Rerunning replaces both, so the
-    same input always gives the same tables.
+def log_to_table(spark: SparkSession, lines: DataFrame, table_path: str) -> DataFrame:
+    """Parse the log once and write it once: typed events partitioned by
+    ``event_date`` below ``table_path/status=ok``, and the bad lines with their
+    text, the quarantine, below ``table_path/status=bad``. Rerunning replaces
+    both, so the same input always gives the same table. Returns the events.
 
     Rows are rebalanced by date before the write: each date gets as many files
     as its size needs, a large one several, a small one a single file.
     """
-    parsed = parse_once(lines, tuple(P.EVENT_COLUMNS))
-    quarantine(parsed, quarantine_path)
-    events = _ok(parsed).withColumn("event_date", P.event_date(F.col("time")))
-    (events.select(*LOG_TABLE_COLUMNS).hint("rebalance", "event_date")
-     .write.mode("overwrite").partitionBy("event_date").parquet(table_path))
+    parsed = P.parse_access(lines, keep=("file_name", "line_no", "value")).where(F.col("status") != P.STATUS_BLANK)
+    bad = F.col("status") == P.STATUS_BAD
+    (parsed.withColumns({"value": F.when(bad, F.col("value")), "event_date": P.event_date(F.col("time"))})
+     .select(*_LOG_TABLE_SCHEMA.names).hint("rebalance", "status", "event_date")
+     .write.mode("overwrite").partitionBy("status", "event_date").parquet(table_path))
     return read_log_table(spark, table_path)
 
 
 def read_log_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The typed table written by :func:`log_to_table`."""
-    schema = T.StructType(
-        [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType())]
-        + list(EVENT_SCHEMA.fields) + [T.StructField("event_date", T.DateType())])
-    return spark.read.schema(schema).parquet(table_path).select(*LOG_TABLE_COLUMNS)
+    """The typed events written by :func:`log_to_table`."""
+    return _ok(spark.read.schema(_LOG_TABLE_SCHEMA).parquet(table_path)).select(*LOG_TABLE_COLUMNS)
+
+
+def log_quarantine(spark: SparkSession, table_path: str) -> DataFrame:
+    """The bad lines that :func:`log_to_table` set aside."""
+    return spark.read.schema(_LOG_TABLE_SCHEMA).parquet(table_path).where(
+        F.col("status") == P.STATUS_BAD).select("file_name", "line_no", "value")
 
 
 def all_reports(events: DataFrame) -> DataFrame:
@@ -248,7 +255,7 @@ def job_geo_enriched_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def job_log_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     work = _work(spark, "log_table")
     lines = read_log_lines(spark, data_dir, ("file_name", "line_no", "value"))
-    return log_to_table(spark, lines, f"{work}/events", f"{work}/quarantine")
+    return log_to_table(spark, lines, f"{work}/log")
 
 
 def job_all_reports_one_pass(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -256,7 +263,7 @@ def job_all_reports_one_pass(spark: SparkSession, data_dir: str) -> DataFrame:
     from it in one scan."""
     work = _work(spark, "all_reports")
     lines = read_log_lines(spark, data_dir, ("file_name", "line_no", "value"))
-    events = log_to_table(spark, lines, f"{work}/events", f"{work}/quarantine")
+    events = log_to_table(spark, lines, f"{work}/log")
     return all_reports(events).checkpoint(eager=True)
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,18 +46,12 @@ class RunningTotal(StatefulProcessor):
         pass
 
 
-def _partial_counts(keys: list[str]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """Rows per key within one task's share of a batch."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = None
+def _partial_counts(keys: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Rows per key, counted for some thousand rows at a time."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if len(batch):
-                counted = batch.groupby(keys, dropna=False, sort=False).size()
-                total = counted if total is None else total.add(counted, fill_value=0)
-        if total is not None:
-            found = total.reset_index(name="n")
-            # Adding may turn whole numbers into floats.
-            yield found.astype({name: "int64" for name in found.columns[found.dtypes == "float64"]})
+            counted = pa.Table.from_batches([batch]).group_by(keys).aggregate([([], "count_all")])
+            yield from counted.select([*keys, "count_all"]).rename_columns([*keys, "n"]).to_batches()
 
     return count
 
@@ -70,10 +65,11 @@ def start_continued_totals(events: DataFrame, keys: list[str], batch_totals: Dat
     Spark puts the batch totals into the stream's state with its first batch.
     From then on the checkpoint holds them, so a restart adds nothing twice,
     whatever ``batch_totals`` says by then. Each task counts its own rows per key
-    first; so a key with most of the events costs one row a task."""
+    first, so a key with most of the events sends few of them on. ``on_changes``
+    has to read the batch it is given; the state is written with it."""
     spark = events.sparkSession
     fields = [events.schema[name] for name in keys]
-    partial = events.select(*keys).mapInPandas(_partial_counts(keys), T.StructType([*fields, T.StructField("n", T.LongType())]))
+    partial = events.select(*keys).mapInArrow(_partial_counts(keys), T.StructType([*fields, T.StructField("n", T.LongType())]))
     totals = partial.groupBy(*keys).transformWithStateInPandas(
         RunningTotal(keys), T.StructType([*fields, T.StructField("counts", T.LongType())]), "Update", "None",
         initialState=batch_totals.select(*keys, "counts").groupBy(*keys))

@@ -26,13 +26,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from accesslens.functions.render import access_record, tuple_line
+from accesslens.functions.render import access_record
 from accesslens.operators import counts as C
 from accesslens.operators import geo as G
 from accesslens.operators import parse as P
 from accesslens.schema import EVENT_SCHEMA, LOG_LINE_SCHEMA
 from accesslens.sinks import kv_hash as H
 from accesslens.sinks import sql_table as Q
+from accesslens.sinks.text import tuple_lines, write_lines
 from accesslens.sources.text import stream_lines
 from accesslens.streaming import feed as D
 from accesslens.streaming.batches import accumulate, stored_once
@@ -104,8 +105,7 @@ def text_lines_writer(path: str, cols: list[str]) -> Callable[[DataFrame, int],
     after the last batch, the lines hold every key's final total."""
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        (batch.select(tuple_line(*[F.col(c) for c in cols]).alias("value"))
-         .write.mode("overwrite").text(f"{path}/epoch={epoch_id}"))
+        write_lines(tuple_lines(batch, cols), f"{path}/epoch={epoch_id}")
 
     return write
 
@@ -118,8 +118,7 @@ def running_lines_writer(path: str, totals_path: str, cols: list[str]) -> Callab
     def write(batch: DataFrame, epoch_id: int) -> None:
         added = accumulate(C.count_by(batch, *cols), totals_path, epoch_id)
         lines = C.expand_running_totals(added, cols, "added", start_col="before")
-        (lines.select(tuple_line(*[F.col(c) for c in [*cols, "counts"]]).alias("value"))
-         .write.mode("overwrite").text(f"{path}/epoch={epoch_id}"))
+        write_lines(tuple_lines(lines, [*cols, "counts"]), f"{path}/epoch={epoch_id}")
 
     return write
 
@@ -257,8 +256,7 @@ def enriched_feed_stream(spark: SparkSession, input_folder: str,
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         located = G.enrich_from_replies(batch, current_replies(replies))
-        (located.select(access_record(F.col("has_product")).alias("value"))
-         .write.mode("overwrite").text(f"{output_path}/epoch={epoch_id}"))
+        write_lines(located.select(access_record(F.col("has_product")).alias("value")), f"{output_path}/epoch={epoch_id}")
 
     events = P.only_event(parsed_events(spark, f"{work}/parsed"))
     writer = events.writeStream.option("checkpointLocation", f"{work}/checkpoint_feed").foreachBatch(write)

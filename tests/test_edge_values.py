@@ -21,11 +21,22 @@ def test_any_time_survives_the_dated_table(spark):
         [("f", i, f'{{"event":"startup","time":{time}}}') for i, time in enumerate([NOON, *ODD_TIMES])],
         "file_name string, line_no long, value string")
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    table = jobs.log_to_table(spark, lines, f"{work}/events", f"{work}/bad")
+    table = jobs.log_to_table(spark, lines, f"{work}/log")
     got = {r["time"]: r["event_date"] and str(r["event_date"]) for r in table.collect()}
     assert got == {NOON: "2026-09-21", 1000: "1970-01-01", **dict.fromkeys(ODD_TIMES[1:])}
 
 
+def test_the_typed_log_is_written_once(spark, tmp_path):
+    # made-up log lines, one deliberately broken
+    values = ['{"event":"startup","time":5}', "not json", " ", '{"nu":1}', '{"nu":1}']
+    lines = spark.createDataFrame([("f", i, value) for i, value in enumerate(values)], "file_name string, line_no long, value string")
+    for _ in range(2):
+        assert jobs.log_to_table(spark, lines, f"{tmp_path}/log").count() == 3
+    assert [tuple(row) for row in jobs.log_quarantine(spark, f"{tmp_path}/log").collect()] == [("f", 1, "not json")]
+    assert spark.read.parquet(f"{tmp_path}/log").count() == 4
+    assert [path.name for path in tmp_path.iterdir()] == ["log"]
+
+
 def test_odd_times_leave_the_anomaly_report_unchanged(spark):
     steady = [("A", 1, NOON + hour * HOUR) for hour in range(24 * 10) for _ in range(20)]
     outage = [row for row in steady if row[2] != NOON + 100 * HOUR]
@@ -86,6 +97,9 @@ def connect_factory(path):
             def execute(self, statement, values=()):
                 return super().execute(statement.replace("%s", "?"), values)
 
+            def executemany(self, statement, rows):
+                return super().executemany(statement.replace("%s", "?"), rows)
+
         class Connection(sqlite3.Connection):
             def cursor(self):
                 return super().cursor(Cursor)

@@ -53,12 +53,12 @@ def test_hash_write_replaces_fields_and_keeps_others(spark):
 
 def test_text_sink_replaces_folder(spark):
     out = os.path.join(_folder(), "out")
-    df = spark.createDataFrame([("V1", 1, 3), (None, 0, 1), ("a,b", 2, 2)],
+    df = spark.createDataFrame([("V1", 1, 3), (None, 0, 1), ("a,b", 2, 2), ("x\ny\r\\n\\", 1, 1)],
                                "version string, nu int, counts long")
     for _ in range(2):
         write_lines(tuple_lines(df, ["version", "nu", "counts"]), out)
     got = sorted(r["line"] for r in read_lines_back(spark, out).collect())
-    assert got == ["(V1,1,3)", "(a,b,2,2)", "(null,0,1)"]
+    assert got == ["(V1,1,3)", "(a,b,2,2)", "(null,0,1)", "(x\ny\r\\n\\,1,1)"]
 
 
 def test_reconcile_lists_differences(spark):
@@ -72,12 +72,13 @@ def test_reconcile_lists_differences(spark):
                          key=str)
 
 
-def test_upsert_statements_for_other_dialects():
-    exists, update, insert = Q.upsert_statements("t", ["province", "nu"], ["counts"],
-                                         null_safe_eq="<=>", param="%s")
-    assert exists == "SELECT COUNT(*) FROM t WHERE province <=> %s AND nu <=> %s"
-    assert update == "UPDATE t SET counts = %s WHERE province <=> %s AND nu <=> %s"
-    assert insert == "INSERT INTO t (province, nu, counts) VALUES (%s, %s, %s)"
+def test_merge_statements_for_other_dialects():
+    update, insert = Q.merge_statements("t", "new", ["province", "nu"], ["counts"], null_safe_eq="<=>")
+    match = "t.province <=> s.province AND t.nu <=> s.nu"
+    assert update == (f"UPDATE t SET counts = (SELECT MAX(s.counts) FROM new s WHERE {match})"
+                      f" WHERE EXISTS (SELECT 1 FROM new s WHERE {match})")
+    assert insert == ("INSERT INTO t (province, nu, counts) SELECT DISTINCT province, nu, counts FROM new s"
+                      f" WHERE NOT EXISTS (SELECT 1 FROM t WHERE {match})")
 
 
 def test_enriched_feed_text_matches_records(spark):
