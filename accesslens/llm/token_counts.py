@@ -9,18 +9,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accesslens.llm.common import slices
+from accesslens.llm.common import slices, written
 from accesslens.llm.tokenizer import LONGEST_PIECE, PreTokenCache, Vocabulary
 
 TOKEN_LIMIT = 1024
-FREQUENT_PIECES = 50_000
+# A pre-token is frequent if it is at least this part of all: one in so many.
+FREQUENT_PIECES = 200_000
 # Pre-tokens that a task counts at once; beyond it the rarest are sent on early.
 COUNTED_PIECES = 500_000
 
 
 def frequent_lengths(docs: DataFrame, vocabulary: Vocabulary, text: str = "text",
                      limit: int = FREQUENT_PIECES) -> dict[str, int]:
-    """Token counts of the commonest pre-tokens of all texts, at most ``limit``.
+    """Token counts of the commonest pre-tokens of all texts: of those that make up
+    one in ``limit`` of all or more, so there are ``limit`` at most.
 
     Every task counts the pre-tokens of its own texts and sends on one row for
     each that occurs again. Longer ones than a cache keeps are left out."""
@@ -39,9 +41,12 @@ def frequent_lengths(docs: DataFrame, vocabulary: Vocabulary, text: str = "text"
                 yield sent([piece for piece, n in seen.items() if n == 1 and len(piece) <= LONGEST_PIECE])
         yield sent([piece for piece, n in seen.items() if n > 1 and len(piece) <= LONGEST_PIECE])
 
-    counts = docs.select(F.col(text).alias("text")).mapInArrow(count, "piece string, n long").groupBy("piece").agg(F.sum("n").alias("n"))
-    found = [row["piece"] for row in counts.orderBy(F.desc("n"), "piece").limit(limit).collect()]
-    return {piece: vocabulary.piece_lengths[piece] for piece in found}
+    spark = docs.sparkSession
+    counts = written(spark, docs.select(F.col(text).alias("text")).mapInArrow(count, "piece string, n long")
+                     .groupBy("piece").agg(F.sum("n").alias("n")), "piece_counts")
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    found = counts.where(F.col("n") * limit >= total).select("piece").collect()
+    return {row["piece"]: vocabulary.piece_lengths[row["piece"]] for row in found}
 
 
 class FrequentLengths(dict):

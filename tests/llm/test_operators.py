@@ -412,5 +412,5 @@ def test_texts_in_any_script_are_looked_up_by_pieces(text):
 def test_frequent_pieces_come_from_all_texts(spark):
     texts = ["the same words again"] * 50 + [prose(i, 50) for i in range(20)] + [None, "", "late " * 99]
     table = spark.createDataFrame([(text,) for text in texts], "text string").coalesce(1)
-    found = token_counts.frequent_lengths(table, tokenizers.Vocabulary(tokenizer()), limit=5)
+    found = token_counts.frequent_lengths(table, tokenizers.Vocabulary(tokenizer()), limit=30)
     assert set(found) == {" late", " same", " words", " again", "the"} and found[" late"] == 1
