@@ -6,10 +6,12 @@ counted can be read from its checkpoint, to mend a table that fell behind."""
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator
 
 import pandas as pd
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,6 +21,9 @@ from accesslens.session import settings
 from accesslens.sinks import sql_table as Q
 from accesslens.streaming.sinks import apply_trigger
 
+# Spark runs stateful processors in processes that may not find this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 STATE_NAME = "total"
 STATE_STORE = {"spark.sql.streaming.stateStore.providerClass":
                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"}
