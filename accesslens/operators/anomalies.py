@@ -19,11 +19,11 @@ HOUR_MS = 3_600_000
 WINDOW_DAYS = 60
 
 
-def in_window(events: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
-    """Events from ``days`` days before the first ``arrived_at``, since events
-    arrive after they happen, up to the newest."""
+def in_window(events: DataFrame, arrivals: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
+    """Events from ``days`` days before the first ``arrived_at`` of ``arrivals``,
+    since events arrive after they happen, up to the newest."""
     arrived = F.unix_millis("arrived_at")
-    first, newest = events.agg(F.min(arrived), F.max(arrived)).first()
+    first, newest = arrivals.agg(F.min(arrived), F.max(arrived)).first()
     return events.where(F.col("time").between((first or 0) - days * 24 * HOUR_MS, newest or 0))
 
 
@@ -74,7 +74,8 @@ def score_hours(hourly: DataFrame, dims: list[str], threshold: float = 4.0, days
 
 
 def startup_volume_anomalies(events: DataFrame, dims: list[str] | None = None,
-                             threshold: float = 4.0) -> DataFrame:
-    """The flagged hours only. ``events`` carries ``arrived_at``."""
+                             threshold: float = 4.0, arrivals: DataFrame | None = None) -> DataFrame:
+    """The flagged hours only. ``arrivals`` are the log's lines with ``arrived_at``,
+    read before any parsing; without them ``events`` must carry it."""
     dims = ["os"] if dims is None else dims
-    return score_hours(hourly_counts(in_window(events), dims), dims, threshold).where("anomaly")
+    return score_hours(hourly_counts(in_window(events, events if arrivals is None else arrivals), dims), dims, threshold).where("anomaly")

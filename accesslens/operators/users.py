@@ -2,8 +2,8 @@
 
 A user is a distinct non-null ``uid``, compared exactly. One device may write a
 large part of the log, so no step gathers all rows of a user: rows are reduced
-to one per user and day first, or ordered within one hour of one user, with a
-small row per hour carrying over what the next hour needs.
+to one per user and day first, or ordered within one minute of one user, with a
+small row per minute carrying over what the next one needs.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from accesslens.operators.parse import event_date
 
-HOUR_MS = 3_600_000
+MINUTE_MS = 60_000
 LINE = ("time", "file_name", "line_no")
 
 
@@ -67,10 +67,10 @@ def retention(startups: DataFrame) -> DataFrame:
 
 
 def _lines(events: DataFrame, *extra: str) -> DataFrame:
-    """Each log line of a user with a time once, with its hour."""
+    """Each log line of a user with a time once, with its minute."""
     kept = events.where("uid is not null and time <> 0").select("uid", *LINE, *extra)
     return kept.dropDuplicates(["file_name", "line_no"]).withColumn(
-        "hour", F.floor(F.col("time") / HOUR_MS))
+        "minute", F.floor(F.col("time") / MINUTE_MS))
 
 
 def _order() -> Column:
@@ -81,11 +81,11 @@ def version_changes(events: DataFrame) -> DataFrame:
     """How often users moved from one version to another, and how many did."""
     lines = _lines(events.where("version is not null"), "version")
     within = lines.select("uid", F.lag("version").over(
-        Window.partitionBy("uid", "hour").orderBy(*LINE)).alias("from_version"), F.col("version").alias("to_version"))
-    hours = lines.groupBy("uid", "hour").agg(
+        Window.partitionBy("uid", "minute").orderBy(*LINE)).alias("from_version"), F.col("version").alias("to_version"))
+    minutes = lines.groupBy("uid", "minute").agg(
         F.min_by("version", _order()).alias("to_version"), F.max_by("version", _order()).alias("last"))
-    between = hours.select("uid", F.lag("last").over(
-        Window.partitionBy("uid").orderBy("hour")).alias("from_version"), "to_version")
+    between = minutes.select("uid", F.lag("last").over(
+        Window.partitionBy("uid").orderBy("minute")).alias("from_version"), "to_version")
     changes = (within.union(between).where("from_version <> to_version")
                .groupBy("uid", "from_version", "to_version").agg(F.count("*").alias("n")))
     return changes.groupBy("from_version", "to_version").agg(
@@ -95,26 +95,26 @@ def version_changes(events: DataFrame) -> DataFrame:
 def launch_visits(events: DataFrame) -> DataFrame:
     """One row per app start, with the user's events up to their next start.
 
-    ``part`` numbers the starts within an hour; lines before the first one are
-    part 0 and belong to the last start of an earlier hour."""
+    ``part`` numbers the starts within a minute; lines before the first one are
+    part 0 and belong to the last start of an earlier minute."""
     start = (F.col("event") == "startup").cast("int")
     lines = _lines(events, "event", "nu").withColumn("part", F.coalesce(F.sum(start).over(
-        Window.partitionBy("uid", "hour").orderBy(*LINE).rowsBetween(Window.unboundedPreceding, 0)), F.lit(0)))
-    parts = lines.groupBy("uid", "hour", "part").agg(
+        Window.partitionBy("uid", "minute").orderBy(*LINE).rowsBetween(Window.unboundedPreceding, 0)), F.lit(0)))
+    parts = lines.groupBy("uid", "minute", "part").agg(
         F.count("*").alias("events"), F.max("time").alias("ended_at"),
         F.min_by(F.struct("file_name", "line_no", "nu", F.col("time").alias("started_at")), _order()).alias("first"))
-    hours = parts.groupBy("uid", "hour").agg(F.max("part").alias("starts"))
-    open_visit = F.last(F.when(F.col("starts") > 0, F.struct("hour", F.col("starts").alias("part"))), True).over(
-        Window.partitionBy("uid").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1))
-    carried = (parts.where("part = 0").join(hours.withColumn("visit", open_visit), ["uid", "hour"])
+    minutes = parts.groupBy("uid", "minute").agg(F.max("part").alias("starts"))
+    open_visit = F.last(F.when(F.col("starts") > 0, F.struct("minute", F.col("starts").alias("part"))), True).over(
+        Window.partitionBy("uid").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1))
+    carried = (parts.where("part = 0").join(minutes.withColumn("visit", open_visit), ["uid", "minute"])
                .select("uid", "visit", "events", "ended_at", F.lit(None).cast(parts.schema["first"].dataType).alias("first")))
-    own = parts.where("part > 0").select("uid", F.struct("hour", "part").alias("visit"), "events", "ended_at", "first")
+    own = parts.where("part > 0").select("uid", F.struct("minute", "part").alias("visit"), "events", "ended_at", "first")
     visits = own.union(carried).where("visit is not null").groupBy("uid", "visit").agg(
         F.sum("events").alias("events"), F.max("ended_at").alias("ended_at"), F.max("first").alias("first"))
     return visits.select("first.file_name", "first.line_no", "uid", "first.nu", "first.started_at", "ended_at", "events")
 
 
-WEEK_MS = 7 * 24 * HOUR_MS
+WEEK_MS = 7 * 24 * 60 * MINUTE_MS
 
 
 def product_conversion(events: DataFrame, within_ms: int = WEEK_MS) -> DataFrame:

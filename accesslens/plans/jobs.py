@@ -2,8 +2,9 @@
 
 Every job takes its input and its sink as parameters. A job parses each log
 line once into a work table (narrowed to what the job needs, raw text only for
-bad lines), from which the quarantine and the totals are read. Totals are written as absolute values, so rerunning a job or
-replaying a batch leaves every sink unchanged.
+bad lines), from which the quarantine and the totals are read. The reports remove
+that table when they are done. Totals are written as absolute values, so rerunning
+a job or replaying a batch leaves every sink unchanged.
 
 Streaming forms of the same jobs live in :mod:`accesslens.streaming.jobs`;
 they reach the same final totals.
@@ -23,7 +24,7 @@ from accesslens.operators import feed as D
 from accesslens.operators import geo as G
 from accesslens.operators import parse as P
 from accesslens.schema import EVENT_SCHEMA
-from accesslens.session import new_work_dir
+from accesslens.session import new_work_dir, without_leftovers
 from accesslens.sinks import kv_hash as H
 from accesslens.sinks import sql_table as Q
 from accesslens.sinks import sqlite_store as L
@@ -88,6 +89,7 @@ def _ok(parsed: DataFrame) -> DataFrame:
 
 # ----------------------------------------------------------- text reports
 
+@without_leftovers
 def new_user_report(spark: SparkSession, source: LogInput, output_path: str,
                     quarantine_path: str | None = None) -> DataFrame:
     """Startup events per new-user flag, published as ``(nu,counts)`` lines."""
@@ -98,6 +100,7 @@ def new_user_report(spark: SparkSession, source: LogInput, output_path: str,
     return totals
 
 
+@without_leftovers
 def version_report(spark: SparkSession, source: LogInput, output_path: str,
                    quarantine_path: str | None = None) -> DataFrame:
     """All ok events per (version, nu), published as ``(version,nu,counts)``."""
@@ -108,6 +111,7 @@ def version_report(spark: SparkSession, source: LogInput, output_path: str,
     return totals
 
 
+@without_leftovers
 def os_report(spark: SparkSession, source: LogInput, client_factory,
               quarantine_path: str | None = None, hash_name: str = H.HASH_NAME) -> DataFrame:
     """Startup events per (os, nu), written into a key-value hash as
@@ -120,6 +124,7 @@ def os_report(spark: SparkSession, source: LogInput, client_factory,
     return entries
 
 
+@without_leftovers
 def province_report(spark: SparkSession, source: LogInput, replies: DataFrame, connect,
                     table: str = RESULT_TABLE, quarantine_path: str | None = None,
                     null_safe_eq: str = Q.NULL_SAFE_EQ, param: str = "?") -> DataFrame:
@@ -133,6 +138,7 @@ def province_report(spark: SparkSession, source: LogInput, replies: DataFrame, c
     return totals
 
 
+@without_leftovers
 def province_report_from_ranges(spark: SparkSession, source: LogInput, ranges: DataFrame,
                                 connect, table: str = RESULT_TABLE,
                                 quarantine_path: str | None = None,

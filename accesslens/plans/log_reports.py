@@ -228,7 +228,7 @@ def startup_volume_anomalies(spark: SparkSession, data_dir: str,
     """Hours whose startup counts per (os, nu) stray from the usual level of
     that hour of day (robust score beyond ``threshold``)."""
     from accesslens.operators.anomalies import startup_volume_anomalies as flag
-    return flag(startup_rows(spark, data_dir, ("arrived_at",)), ["os"], threshold)
+    return flag(startup_rows(spark, data_dir, ()), ["os"], threshold, read_log_lines(spark, data_dir, ("arrived_at",)))
 
 
 # ------------------------------------------------------------- log keys

@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 # Settings the jobs are tuned for: adaptive execution re-plans joins and
 # partition counts from real shuffle sizes and splits skewed join partitions.
 DEFAULT_CONF = {
@@ -71,9 +76,44 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def new_work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder path below the checkpoint root, unique to this call."""
-    return f"{checkpoint_root(spark)}/accesslens/{name}-{uuid.uuid4().hex}"
+_SCRATCH: ContextVar[list[str] | None] = ContextVar("scratch", default=None)
+
+
+def new_work_dir(spark: SparkSession, name: str, keep: bool = False) -> str:
+    """A fresh folder path below the checkpoint root, unique to this call.
+
+    Within :func:`scratch_tables` the folder goes when the block ends, unless it
+    holds a result to ``keep``."""
+    path = f"{checkpoint_root(spark)}/accesslens/{name}-{uuid.uuid4().hex}"
+    made = _SCRATCH.get()
+    if made is not None and not keep:
+        made.append(path)
+    return path
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the work folders made inside the block when it ends, also after a
+    failure. By then the block's results must be stored outside of them. Folders
+    that other threads make meanwhile stay."""
+    made: list[str] = []
+    outer = _SCRATCH.set(made)
+    try:
+        yield
+    finally:
+        _SCRATCH.reset(outer)
+        for path in made:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def without_leftovers(job: Callable[..., Result]) -> Callable[..., Result]:
+    """``job``, whose first argument is the session, within :func:`scratch_tables`."""
+    @wraps(job)
+    def run(spark: SparkSession, *args, **options) -> Result:
+        with scratch_tables(spark):
+            return job(spark, *args, **options)
+    return run
 
 
 def ship_package(spark: SparkSession, folder: str) -> str:

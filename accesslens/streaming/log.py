@@ -9,6 +9,7 @@ watermark: no event or line is dropped as late, however old it is.
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -77,10 +78,13 @@ INGESTED_SCHEMA = T.StructType(
        T.StructField("epoch", T.LongType())])
 
 
-def _ingested(spark: SparkSession, path: str) -> DataFrame | None:
-    """Everything stored below ``path``, or None before the first batch."""
+def _ingested(spark: SparkSession, path: str, days: list[datetime.date | None]) -> DataFrame | None:
+    """What is stored below ``path`` for these arrival days, or None if nothing
+    is. The files of other days are not even listed."""
+    names = ",".join("__HIVE_DEFAULT_PARTITION__" if day is None else str(day) for day in days)
     try:
-        return spark.read.schema(INGESTED_SCHEMA).parquet(path)
+        return (spark.read.schema(INGESTED_SCHEMA).option("basePath", path)
+                .parquet(f"{path}/arrival_date={{{names}}}"))
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -100,10 +104,10 @@ def ingest_writer(path: str) -> Callable[[DataFrame, int], None]:
         spark = batch.sparkSession
         lines = (batch.dropDuplicates(["file_name", "line_no"])
                  .withColumn("arrival_date", P.utc_date(F.col("arrived_at"))))
-        stored = _ingested(spark, path)
+        days = [row[0] for row in batch.select(P.utc_date(F.col("arrived_at"))).distinct().collect()]
+        stored = _ingested(spark, path, days)
         if stored is not None:
-            days = [row[0] for row in lines.select("arrival_date").distinct().collect()]
-            known = stored.where(F.col("arrival_date").isin(days) & (F.col("epoch") != epoch_id))
+            known = stored.where(F.col("epoch") != epoch_id)
             lines = lines.join(known.select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
         parsed = P.parse_access(lines, keep=("file_name", "line_no", "value", "arrival_date"))
         (parsed.where(F.col("status") != P.STATUS_BLANK)

@@ -116,6 +116,10 @@ def test_ingest_keeps_old_lines_and_drops_late_copies(spark):
     write(batch(old, bad), 1)
     assert sorted(r["file_name"] for r in SL.ingested_events(spark, path).collect()) == ["new", "old"]
     assert SL.ingest_quarantine(spark, path).count() == 1
+    undated = ("undated", 1, None, '{"nu":3}')
+    write(batch(undated, new), 3)
+    write(batch(undated), 4)
+    assert sorted(r["file_name"] for r in SL.ingested_events(spark, path).collect()) == ["new", "old", "undated"]
 
 
 def test_live_province_job_fails_on_a_bad_line_by_default(spark):

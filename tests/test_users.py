@@ -81,6 +81,16 @@ def test_launch_visits(events, rows):
     assert sorted(tuple(r) for r in users.launch_visits(events).collect()) == sorted(map(tuple, expected))
 
 
+def test_lines_of_one_minute_keep_their_order(spark):
+    start = 1_790_000_040_000  # a full minute
+    times = [0, 1, 59_999, 60_000, 60_000, 119_999, 180_000]
+    found = [("f", i, "u", "startup" if i in (1, 4) else "browse", 0, "ab"[i % 2], start + t) for i, t in enumerate(times)]
+    events = spark.createDataFrame(found, SCHEMA)
+    assert {tuple(r) for r in users.version_changes(events).collect()} == {("a", "b", 3, 1), ("b", "a", 3, 1)}
+    visits = {(r.line_no, r.ended_at - start, r.events) for r in users.launch_visits(events).collect()}
+    assert visits == {(1, 60_000, 3), (4, 180_000, 3)}
+
+
 def test_range_table_from_replies(spark):
     # made-up replies
     replies = [("1.1.0.1", 200, '{"province":"P","city":"C"}'), ("1.1.0.9", 200, '{"province":"P","city":"C"}'),
