@@ -154,7 +154,7 @@ def token_digest(spark: SparkSession, docs: DataFrame, tokenizer_path: str, key:
     """Write a token table in the work folder, read it back and return per
     document the key, ``start``, ``n_tokens`` and ``ids_crc32``, the unsigned
     crc32 of its ids."""
-    path = new_work_dir(spark, "token_files")
+    path = new_work_dir(spark, "token_files", keep=True)
     write_token_files(spark, docs, tokenizer_path, path, key, text, end_id, order)
     digest = written(spark, read_token_files(spark, path).select(
         "shard", "row", "place", "key", "n_tokens", F.crc32("ids").alias("ids_crc32")), "token_digest")
