@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from accesslens.llm import decontaminate, language, mixing, simhash, token_files
 from accesslens.llm.queries import tokenizer_path
-from accesslens.session import new_work_dir
+from accesslens.session import new_work_dir, scratch_tables
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -57,10 +57,12 @@ STAGES: list[tuple[str, Stage]] = [
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the documents of ``data_dir``. Each result is written
-    to the work folder and read back before the next stage starts."""
+    to the work folder and read back before the next stage starts; what a stage
+    wrote on the way is removed then. The token files stay."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     for name, stage in STAGES:
         path = new_work_dir(spark, name.replace(" ", "-"))
-        stage(spark, docs, data_dir).write.parquet(path)
+        with scratch_tables(spark):
+            stage(spark, docs, data_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
