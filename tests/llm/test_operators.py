@@ -1,8 +1,10 @@
 """The corpus operators against brute force, on small rows that include odd ones."""
 
 import hashlib
+import math
 import os
 import random
+import re
 import string
 import zlib
 from itertools import combinations
@@ -10,6 +12,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from accesslens.llm import (
@@ -176,6 +179,13 @@ def test_fingerprints_of_parts_merge(spark, docs, rows):
         assert fingerprints.to_string(np.unique(np.concatenate(hashes))[:128]) == row.fingerprint
 
 
+def plain_resemblance(a: str, b: str) -> float:
+    """The share of common shingles among the 128 least hashes of both texts."""
+    one, two = (set(fingerprints.shingle_hashes(text).tolist()) for text in (a, b))
+    least = sorted(one | two)[:128]
+    return sum(x in one and x in two for x in least) / len(least) if least else 1.0
+
+
 def test_edited_neighbours(spark, docs, rows, empty):
     found = {r.doc_id: r for r in fingerprints.compare_with_edits(spark, docs).collect()}
     ordered = sorted(rows, key=lambda r: (r[0] is not None, r[0]))
@@ -184,7 +194,7 @@ def test_edited_neighbours(spark, docs, rows, empty):
         edited = text[:len(text) - len(text) // 2] + follows[:len(text) // 2]
         got = found[row[0]]
         assert (got.n_chars, got.edited_sha256) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
-        assert 0 <= got.near_next <= 1 and 0 <= got.near_edited <= 1
+        assert (got.near_edited, got.near_next) == (plain_resemblance(text, edited), plain_resemblance(text, follows))
     assert found[3].fingerprint == found[20].fingerprint
     assert fingerprints.compare_with_edits(spark, empty).count() == 0
 
@@ -249,6 +259,20 @@ def test_simhash_links_equal_brute_force(spark):
     assert len(found) == len(expected) and {tuple(r) for r in found} == expected
 
 
+def plain_simhash(text: str | None) -> int:
+    words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+    shingles = [" ".join(words[i:i + 3]) for i in range(max(1, len(words) - 2))] if words else []
+    hashes = [xxhash.xxh64_intdigest(shingle.encode(), 42) for shingle in shingles]
+    return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+
+
+def test_fingerprint_bits_equal_a_plain_count(spark, docs, rows):
+    odd = ["É one TWO three", "a", "a b", "x\x85y z\u00a0w", "one two three " * 50]
+    assert [simhash.simhash(text) for text in odd] == [plain_simhash(text) for text in odd]
+    found = {r.doc_id: r.fingerprint for r in simhash.near_duplicates(spark, docs).collect()}
+    assert found == {key: f"{plain_simhash(text):016x}" for key, text, *_ in rows}
+
+
 def test_near_duplicate_groups(spark, docs, rows, empty):
     found = {r.doc_id: r for r in simhash.near_duplicates(spark, docs).collect()}
     assert found[20].component_id == found[3].component_id == 3
@@ -276,13 +300,29 @@ def test_secrets(spark, empty):
     pangrams = "the quick brown fox jumps over the lazy dogs while seven wizards mix quartz and judge my vow"
     samples = secret_spans.labelled_strings(spark.createDataFrame([(pangrams,)], "text string"))
     data = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    spans = {r.doc_id: r.spans for r in secret_spans.find_secrets(spark, data, samples=samples).collect()}
+    found = {r.doc_id: r for r in secret_spans.find_secrets(spark, data, samples=samples).collect()}
+    spans = {key: r.spans for key, r in found.items()}
     assert spans == {0: "assign:0:19", 1: "", 2: "", 3: "access:0:16", 4: "random:0:31,hex:32:72", 5: "random:4:44", 6: "",
                      7: "", 8: "", 9: "assign:18:36"}
+    for row in found.values():
+        base = [span for span in row.spans.split(",") if span and not span.startswith("random")]
+        assert row.base_sha256 == hashlib.sha256(",".join(base).encode()).hexdigest()
+        assert [row.n_assign, row.n_access, row.n_hex] == [
+            sum(span.startswith(kind) for span in base) for kind in ("assign", "access", "hex")]
     assert secret_spans.mask_secrets(texts[5], spans[5]) == "see <random> here"
     assert secret_spans.find_secrets(spark, empty).count() == 0
 
 
+def test_secrets_in_long_repeated_and_clashing_rows(spark):
+    # Made-up credentials for this test.
+    long = "word " * 200_000 + "secret=abcdefgh1 é " + "0f" * 16
+    data = spark.createDataFrame([(1, long, "x", 5), (1, long, "x", 5), (None, "token=12345678", None, 6)],
+                                 "doc_id long, text string, spans string, n_hex int")
+    found = secret_spans.find_secrets(spark, data).collect()
+    assert sorted((r.doc_id or 0, r.n_assign, r.n_hex, r.spans) for r in found) == [
+        (0, 1, 0, "assign:0:14"), *[(1, 1, 1, "assign:1000000:1000016,hex:1000019:1000051")] * 2]
+
+
 def test_random_strings_are_told_from_names():
     draw = random.Random(3)
     words = [prose(i, 1) + prose(i + 500, 1) for i in range(400)]
@@ -314,6 +354,42 @@ def test_languages_on_held_out_texts(spark, empty):
     assert language.keep_identified(spark, empty).count() == 0
 
 
+def test_code_lengths_equal_plain_context_trees(spark):
+    words = {"a": "abba abab", "b": "bbbb cab"}
+    rows = spark.createDataFrame([(text, lang) for lang, text in words.items()], "text string, lang string")
+    trees = language.ContextTrees([tuple(r) for r in language.count_contexts(rows).collect()])
+
+    def bits(text: str, own: str) -> float:
+        """Escape from the longest known context to shorter ones until the byte is known."""
+        after: dict = {}
+        for word in own.split():
+            framed = f" {word} "
+            for end in range(1, len(framed)):
+                for start in range(max(0, end - language.MAX_ORDER), end + 1):
+                    after.setdefault(framed[start:end], []).append(framed[end])
+        total, framed = 0.0, f" {text} "
+        for end in range(1, len(framed)):
+            for start in range(max(0, end - language.MAX_ORDER), end + 1):
+                seen = after.get(framed[start:end])
+                if seen is None:
+                    continue
+                size = len(seen) + len(set(seen))
+                if framed[end] in seen:
+                    total -= math.log2(seen.count(framed[end]) / size)
+                    break
+                total -= math.log2(len(set(seen)) / size)
+            else:
+                total += 8
+        return total
+
+    for text in ("abba", "cab", "xa", "bbbbbbbb", "zz"):
+        expected = [bits(text, own) for own in words.values()]
+        assert trees.word_cost(text) == pytest.approx(expected)
+        lang, score, rate = language.Identifier(trees)(text)
+        assert lang == "ab"[expected.index(min(expected))] and rate == pytest.approx(min(expected) / (len(text) + 1))
+        assert score == pytest.approx(1 / sum(2 ** (min(expected) - x) for x in expected))
+
+
 def test_licenses_of_files_and_directories(spark):
     rows = [("a/LICENSE", "Apache License Version 2.0, January 2004\n..."), ("a/b/c/x.py", "import os"),
             ("a/b/COPYING", "The MIT License (MIT)"), ("a/y.py", None), ("a/y.py", None),
@@ -375,6 +451,10 @@ def test_shards_are_stable_and_gapless(spark, docs, rows, empty):
         assert slots == list(range(len(slots)))
     texts = {key: (text or "").encode() for key, text, *_ in rows}
     assert all((r.size, r.text_crc32) == (len(texts[r.doc_id]) + 1, zlib.crc32(texts[r.doc_id])) for r in found)
+    eight = {r.doc_id: r.shard for r in found}
+    nine = {r.doc_id: r.shard for r in sharding.assign_shards(spark, docs, (1.0,) * 9).collect()}
+    assert {r.doc_id: r.grown_shard for r in found} == nine
+    assert all(nine[key] in (eight[key], 8) for key in eight) and 8 in nine.values()
     many = spark.range(20_000).select(
         sharding.rendezvous_shard(F.col("id"), [1.0, 1.0, 2.0]).alias("old"),
         sharding.rendezvous_shard(F.col("id"), [1.0, 1.0, 2.0, 1.0]).alias("new"))
