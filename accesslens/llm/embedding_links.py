@@ -28,6 +28,8 @@ LEAST_WIDTH = 16
 BLOCK = 1024
 CELL_WORDS = 64
 CHUNK = 128
+# Products of vectors and words that are held at once, for each part of a code.
+SCORES = 1 << 22
 _SLACK = 1e-9
 _UNIT = "place long, weight long, vec array<double>, rho double, cell long"
 _BALL = "place long, weight long, vec array<double>, ball long, centre array<double>, rho double"
@@ -77,7 +79,14 @@ class CapCode:
         return cell
 
     def caps(self, units: np.ndarray) -> Iterator[np.ndarray]:
-        """The numbers of all caps that hold each vector."""
+        """The numbers of all caps that hold each vector.
+
+        A larger table has more words, so fewer vectors are scored at once."""
+        rows = max(1, SCORES // self.words)
+        for start in range(0, len(units), rows):
+            yield from self._block_caps(units[start:start + rows])
+
+    def _block_caps(self, units: np.ndarray) -> Iterator[np.ndarray]:
         scores = [units @ code for code in self.codes]
         best = [score.max(axis=1) for score in scores]
         for row in range(len(units)):
@@ -97,7 +106,7 @@ class CapCode:
 
 
 @lru_cache
-def cap_code(length: int, words: int, caps: float, turn: int = 0) -> CapCode:
+def cap_code(length: int, words: int, caps: float, turn: int) -> CapCode:
     """A code for vectors of one length, made once a worker."""
     return CapCode(length, words, caps, turn)
 
@@ -108,7 +117,7 @@ def _units(rows: DataFrame, words: int, caps: float) -> DataFrame:
         for batch in batches:
             for at, matrix in _groups(batch.column(2)):
                 length = matrix.shape[1]
-                code = cap_code(length, words, caps)
+                code = cap_code(length, words, caps, 0)
                 units = matrix / np.abs(matrix).max(axis=1)[:, None]
                 units /= np.linalg.norm(units, axis=1)[:, None]
                 own = batch.take(pa.array(at))
@@ -198,20 +207,28 @@ def _judged(pairs: DataFrame, angle: float, least: float) -> DataFrame:
     return pairs.mapInArrow(judge, "a long, b long, sure boolean")
 
 
+def _chunk(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places, weights and vectors of the members in a column of one row."""
+    places, weights, vectors = column.flatten().flatten()
+    return np.asarray(places), np.asarray(weights), np.asarray(vectors.flatten()).reshape(len(places), -1)
+
+
 def _compared(chunks: DataFrame, least: float) -> DataFrame:
     """How many vectors of the other ball each vector is linked with, for two
     chunks of members at a time."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
-                left, right = row["left"], row["right"]
-                linked = (np.array([x["vec"] for x in left]) @ np.array([x["vec"] for x in right]).T) >= least
-                sums = np.concatenate([linked @ np.array([x["weight"] for x in right]),
-                                       linked.T @ np.array([x["weight"] for x in left])])
-                places = np.array([x["place"] for x in [*left, *right]])
+            for at in range(batch.num_rows):
+                row = batch.slice(at, 1)
+                (left_places, left_weights, left), (right_places, right_weights, right) = map(
+                    _chunk, (row.column(2), row.column(3)))
+                linked = (left @ right.T) >= least
+                sums = np.concatenate([linked @ right_weights, linked.T @ left_weights])
+                places = np.concatenate([left_places, right_places])
                 hit = sums > 0
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(hit.sum(), row["a"])), pa.array(np.full(hit.sum(), row["b"])),
+                    [pa.array(np.full(hit.sum(), row.column(0)[0].as_py())),
+                     pa.array(np.full(hit.sum(), row.column(1)[0].as_py())),
                      pa.array(places[hit]), pa.array(sums[hit].astype(np.int64))], ["a", "b", "place", "n"])
 
     return chunks.mapInArrow(compare, "a long, b long, place long, n long")

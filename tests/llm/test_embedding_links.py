@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -88,3 +89,16 @@ def test_listed_caps_are_those_above_the_height():
     scores = (units @ code.codes[0])[:, :, None] + (units @ code.codes[1])[:, None, :]
     for row, caps in enumerate(code.caps(units)):
         assert sorted(caps - 400) == np.flatnonzero(scores[row].ravel() >= code.height).tolist()
+
+
+def test_large_codes_are_searched_in_bounded_memory():
+    code = embedding_links.CapCode(16, 20_000, 20, 0)
+    units = np.random.default_rng(4).standard_normal((2000, 16))
+    units /= np.linalg.norm(units, axis=1)[:, None]
+    tracemalloc.start()
+    try:
+        assert sum(1 for _ in code.caps(units)) == len(units)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 200e6
