@@ -7,6 +7,7 @@ tokenizers library is asked only for those not seen before."""
 
 from __future__ import annotations
 
+import codecs
 import json
 import os
 import re
@@ -21,10 +22,13 @@ LONGEST_PIECE = 64
 
 
 def _pre_token(letter: str) -> re.Pattern:
-    """The split rule of byte-level BPE for texts with these letters."""
+    """The split rule of byte-level BPE for texts with these letters.
+
+    At most one of the alternatives before the last two can match at any place, so
+    letters, the most common, come first, and none of them ever has to step back."""
     number, space = "0-9²³¹¼½¾", r"\t-\r \x85\xa0"
-    return re.compile(rf"'(?:s|t|re|ve|m|ll|d)| ?[{letter}]+| ?[{number}]+| ?[^{space}{letter}{number}]+"
-                      rf"|[{space}]+(?![^{space}])|[{space}]+")
+    return re.compile(rf" ?+[{letter}]++|'(?:s|t|re|ve|m|ll|d)| ?+[{number}]++| ?+[^{space}{letter}{number}]++"
+                      rf"|[{space}]+(?![^{space}])|[{space}]++")
 
 
 # Most texts stay within Latin-1, for which matching is faster. Texts beyond
@@ -84,10 +88,13 @@ class Vocabulary:
             return sentencepiece.SentencePieceProcessor(model_proto=self.blob).get_piece_size()
         return max(self._tokenizer.get_vocab(with_added_tokens=True).values(), default=0) + 1
 
+    @cached_property
+    def _tokenize(self) -> Callable[[str], list]:
+        return self._tokenizer.model.tokenize
+
     def _encode_piece(self, piece: str) -> list[int]:
         """Ids of one pre-token, from the library's model alone."""
-        written = piece.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
-        return [token.id for token in self._tokenizer.model.tokenize(written)]
+        return [token.id for token in self._tokenize(codecs.charmap_decode(piece.encode(), "strict", _BYTE_CHARACTERS)[0])]
 
     @cached_property
     def split(self) -> Callable[[str], list[str] | None]:
@@ -126,12 +133,12 @@ def id_bytes(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-def _byte_characters() -> dict[int, str]:
-    """How byte-level BPE writes bytes: printable characters of Latin-1 stand
+def _byte_characters() -> str:
+    """How byte-level BPE writes each byte: printable characters of Latin-1 stand
     for themselves, the others follow from U+0100 on, in order."""
     printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = [byte for byte in range(0x100) if byte not in printable]
-    return {byte: chr(0x100 + i) for i, byte in enumerate(others)}
+    return "".join(chr(byte if byte in printable else 0x100 + others.index(byte)) for byte in range(0x100))
 
 
 _BYTE_CHARACTERS = _byte_characters()

@@ -93,6 +93,15 @@ def test_split_rule_matches_the_library_for_its_characters():
             assert [m.span() for m in PRE_TOKEN.finditer(text)] == [at for _, at in library.pre_tokenize_str(text)]
 
 
+def test_pre_tokens_of_every_latin_character_give_the_ids_of_the_library():
+    from accesslens.llm.tokenizer import Vocabulary
+    words = Vocabulary(tokenizer())
+    marks = ["", " ", "  ", "\n", "'", "'s", "7", "a", "\xa0 "]
+    for text in (f"{before}{chr(code)}{after}{chr(code)}x" for code in range(0x250) for before in marks for after in marks):
+        pieces = words.split(text)
+        assert b"".join(words.piece_ids[piece] for piece in pieces) == np.array(words.encode(text), "<u4").tobytes(), repr(text)
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_rank_coding_round_trip(seed):
     draw = np.random.default_rng(seed)
