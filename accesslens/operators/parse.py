@@ -7,9 +7,11 @@ report reads, rejects the line. Each line gets a status:
 * ``ok``: one JSON object whose known keys have the right types;
 * ``bad``: anything else; set aside with its raw text.
 
-The JSON text is read once per line (``from_json`` with the known keys as
-VARIANT values), inside a generator so that filters on the status are not
-pushed below it and do not parse the text again.
+The JSON text is read once per line, inside a generator so that filters on the
+status are not pushed below it and do not parse the text again. Most lines are
+written plainly: one pattern tells that all their fields have the right types,
+and they are read as typed values at once. The fields of any other line are read
+as VARIANT values, whose JSON types are then checked one by one.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ from accesslens.functions.json_values import (
     string_type_ok,
     trim_json_whitespace,
 )
-from accesslens.schema import EVENT_COLUMNS, EVENT_INT_FIELDS
+from accesslens.schema import EVENT_COLUMNS, EVENT_INT_FIELDS, EVENT_SCHEMA, PRODUCT_FIELDS
 
 STATUS_OK = "ok"
 STATUS_BLANK = "blank"
@@ -60,6 +62,27 @@ _READ_OPTIONS = {
     "allowNumericLeadingZeros": "false",
 }
 
+# A plainly written event: one object of known keys only, each with a value of
+# its own type. Strings are short and have no escapes, integers fit their type,
+# and a product has its fields in record order, so none of them twice.
+_TEXT = r'"[^"\\\x00-\x1f]{0,9999}+"'
+_PLAIN_FIELD = "(?:" + "|".join([
+    '"(?:' + "|".join(n for n in EVENT_FIELDS if n != "product" and n not in EVENT_INT_FIELDS) + ')": ?' + _TEXT,
+    *[f'"{n}": ?(?:0|[1-9][0-9]{{0,{8 if bits == 32 else 17}}}+)' for n, bits in EVENT_INT_FIELDS.items()],
+    '"product": ?\\{' + ", ?".join(f'"{n}": ?{_TEXT}' for n in PRODUCT_FIELDS) + r"\}",
+]) + ")"
+PLAIN_EVENT = r"^\{" + _PLAIN_FIELD + "(?:, ?" + _PLAIN_FIELD + r")*+\}\z"
+_PLAIN_SCHEMA = T.StructType(
+    [field for field in EVENT_SCHEMA if not field.name.startswith("product_")]
+    + [T.StructField("product", T.StructType([T.StructField(n, T.StringType()) for n in PRODUCT_FIELDS]))])
+
+
+def _plain_value(plain: Column, name: str) -> Column:
+    """A field of a plainly written event; an absent integer is 0."""
+    if name.startswith("product_"):
+        return plain["product"][name[len("product_"):]]
+    return F.coalesce(plain[name], F.lit(0)) if name in EVENT_INT_FIELDS else plain[name]
+
 
 def parse_access(lines: DataFrame, value_col: str = "value",
                  keep: tuple[str, ...] | None = None,
@@ -74,19 +97,25 @@ def parse_access(lines: DataFrame, value_col: str = "value",
 
     The work is staged behind generators, which the optimizer does not
     merge or push filters through: the text is parsed once, then the JSON
-    type and value of each field are read once, then the line is judged.
+    type and value of each field are read once, then the line is judged. A
+    plainly written event is known to be ok after the first stage and passes
+    through the others as it is.
     """
     if keep is None:
         keep = tuple(c for c in lines.columns if c != value_col)
     value = F.col(value_col)
-    trimmed = trim_json_whitespace(value)
-    stage1 = lines.select(
-        *keep,
-        F.inline(F.array(F.struct(
-            (value.isNull() | (value == "null")).alias("_null"),
+    stage0 = lines.select(*keep, F.inline(F.array(F.struct(
+        value.alias("_text"),
+        F.when(value.rlike(PLAIN_EVENT), F.from_json(value, _PLAIN_SCHEMA)).alias("_plain")))))
+    text, plain = F.col("_text"), F.col("_plain")
+    trimmed = trim_json_whitespace(text)
+    stage1 = stage0.select(
+        *keep, "_plain",
+        F.inline(F.array(F.when(plain.isNull(), F.struct(
+            (text.isNull() | (text == "null")).alias("_null"),
             trimmed.alias("_trimmed"),
             F.from_json(trimmed, _READ_SCHEMA, _READ_OPTIONS).alias("_read"),
-        ))),
+        )))),
     )
     read, trimmed = F.col("_read"), F.col("_trimmed")
     valid_start = read.isNotNull() & read["_corrupt_record"].isNull()
@@ -106,8 +135,8 @@ def parse_access(lines: DataFrame, value_col: str = "value",
             per_field.append(
                 F.try_variant_get(field, "$", _int_target(name)).alias(f"_n_{name}"))
     stage2 = stage1.select(
-        *keep, "_null", "_trimmed",
-        F.inline(F.array(F.struct(*per_field))),
+        *keep, "_plain", "_null", "_trimmed",
+        F.inline(F.array(F.when(plain.isNull(), F.struct(*per_field)))),
     )
     checks: list[Column] = [F.col("_object"), product_type_ok(F.col("_t_product"))]
     values: dict[str, Column] = {}
@@ -123,22 +152,19 @@ def parse_access(lines: DataFrame, value_col: str = "value",
     for c in checks[1:]:
         valid = valid & c
     blank = F.col("_null") | (F.col("_trimmed") == "")
-    status = (
-        F.when(blank, F.lit(STATUS_BLANK))
-        .when(valid, F.lit(STATUS_OK))
-        .otherwise(F.lit(STATUS_BAD))
-    )
-    extra = []
+    known = {name: _plain_value(plain, name) for name in values}
     if with_product_flag:
-        extra = [F.col("_t_product").startswith("OBJECT").alias("has_product")]
-    judged = stage2.select(*keep, status.alias("status"),
-                           *[v.alias(n) for n, v in values.items()], *extra)
-    is_ok = F.col("status") == STATUS_OK
-    names = list(EVENT_COLUMNS) + (["has_product"] if with_product_flag else [])
-    return judged.select(
-        *keep, "status",
-        *[F.when(is_ok, F.col(n)).alias(n) for n in names],
-    )
+        values["has_product"] = F.col("_t_product").startswith("OBJECT")
+        known["has_product"] = F.when(plain["product"].isNotNull(), F.lit(True))
+    def event(status: str, fields: dict[str, Column]) -> Column:
+        return F.struct(F.lit(status).alias("status"), *[v.alias(n) for n, v in fields.items()])
+
+    nothing = {n: F.lit(None).cast("boolean" if n == "has_product" else EVENT_SCHEMA[n].dataType) for n in values}
+    return stage2.select(*keep, F.inline(F.array(
+        F.when(plain.isNotNull(), event(STATUS_OK, known))
+        .when(blank, event(STATUS_BLANK, nothing))
+        .when(valid, event(STATUS_OK, values))
+        .otherwise(event(STATUS_BAD, nothing)))))
 
 
 def parse_access_with_text(lines: DataFrame, value_col: str = "value") -> DataFrame:

@@ -1,6 +1,7 @@
 """Whole-line parsing of access-log lines."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from accesslens.operators import parse as P
 from brute_force import parse_line
@@ -90,6 +91,23 @@ def test_edge_lines(spark, text, status):
     assert parse_line(text)[0] == status
 
 
+# Made up for the test: plainly written events, and some that only look so.
+PLAIN = ['{"os":"iOS","event":"startup","nu":1,"time":999999999999999999}', '{"os": "", "nu2": 0}',
+         '{"product":{"category":"book","name":"atlas"},"os":"a","os":"b"}', '{"nu":7,"version":"V1"}']
+NOT_PLAIN = ['{"os":"a\\tb"}', '{"nu":07}', '{"nu":2147483648}', '{"os":"a",}', '{"os":"a"} x', '{"nu":"1"}', '{"os":null}',
+             '{"product":{"name":"a","name":"b"}}', '{"os":"a"}\n', '{"os":"' + "x" * 10_000 + '"}']
+
+
+def test_plain_events_are_read_like_any_other(spark):
+    lines = spark.createDataFrame([(i, text) for i, text in enumerate(PLAIN + NOT_PLAIN)], "line_no long, value string")
+    assert [r[0] for r in lines.orderBy("line_no").select(lines["value"].rlike(P.PLAIN_EVENT)).collect()] == (
+        [True] * len(PLAIN) + [False] * len(NOT_PLAIN))
+    # An unknown key changes no field, but the line is no longer a plain one.
+    other = lines.withColumn("value", F.regexp_replace("value", r"^\{", '{"extra":[],'))
+    plain, general = (sorted(P.parse_access(x, with_product_flag=True).collect(), key=lambda r: r["line_no"]) for x in (lines, other))
+    assert plain == general
+
+
 def test_matches_brute_force_on_sample(spark, data_root):
     lines = spark.read.parquet(f"{data_root}/odd/app_log_lines.parquet")
     got = P.parse_access(lines, keep=("value",)).collect()
