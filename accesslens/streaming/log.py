@@ -57,9 +57,11 @@ def startup_totals_input(lines: DataFrame, dims: list[str]) -> DataFrame:
 def geo_enriched_stream(lines: DataFrame, lookup: DataFrame) -> DataFrame:
     """Startup events of a line stream with province and city from the
     recorded replies, a stream-static join: the lookup is a static table
-    keyed by address, so the stream keeps no state about addresses."""
+    keyed by address, so the stream keeps no state about addresses. Every
+    micro-batch joins the lookup anew, so it is shuffled between the tasks and
+    never collected to be broadcast."""
     events = P.startup_events(lines, keep=("file_name", "line_no"))
-    return G.enrich_from_replies(events, lookup).select(
+    return G.enrich_from_replies(events, lookup.hint("merge")).select(
         "file_name", "line_no", "ip", "nu", "province", "city")
 
 

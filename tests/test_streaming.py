@@ -9,6 +9,7 @@ from collections import Counter
 
 from pyspark.sql import types as T
 
+from accesslens.schema import LOG_LINE_SCHEMA
 from accesslens.sinks import sqlite_store as L
 from accesslens.sources.text import stream_lines
 from accesslens.streaming import feed as SF
@@ -211,3 +212,16 @@ def test_log_report_stream_resumes_and_matches_batch(spark):
     assert bad == sorted(['{"nu":"x"}', "not json"])
     batch = J.new_user_report(spark, J.LogInput(f"{work}/in", "text"), f"{work}/batch_out")
     assert sorted(tuple(r) for r in batch.collect()) == [(0, 1), (1, 3)]
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_located_stream_does_not_broadcast_its_lookup(spark):
+    # One made-up event and reply: small, as Spark may also take a large lookup to be.
+    lines = spark.createDataFrame([("f", 1, None, '{"event":"startup","ip":"10.0.0.1"}')], LOG_LINE_SCHEMA)
+    lookup = spark.createDataFrame([("10.0.0.1", True, "P", "C")], "ip string, ok boolean, province string, city string")
+    located = SL.geo_enriched_stream(lines, lookup)
+    assert "Broadcast" not in _plan(located)
+    assert [tuple(r) for r in located.collect()] == [("f", 1, "10.0.0.1", 0, "P", "C")]
