@@ -93,6 +93,13 @@ def _ingested(spark: SparkSession, path: str, days: list[datetime.date | None])
         return None
 
 
+def not_stored(lines: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ``lines`` that ``stored`` lacks. Its size in files says little about
+    that of its two key columns, so it is not left to Spark to broadcast them."""
+    keys = ["file_name", "line_no"]
+    return lines.join(stored.select(*keys).hint("merge"), keys, "left_anti")
+
+
 def ingest_writer(path: str) -> Callable[[DataFrame, int], None]:
     """foreachBatch writer that stores each log line once.
 
@@ -109,8 +116,7 @@ def ingest_writer(path: str) -> Callable[[DataFrame, int], None]:
         days = [row[0] for row in batch.select(P.utc_date(F.col("arrived_at"))).distinct().collect()]
         stored = _ingested(spark, path, days)
         if stored is not None:
-            known = stored.where(F.col("epoch") != epoch_id)
-            lines = lines.join(known.select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
+            lines = not_stored(lines, stored.where(F.col("epoch") != epoch_id))
         parsed = P.parse_access(lines, keep=("file_name", "line_no", "value", "arrival_date"))
         (parsed.where(F.col("status") != P.STATUS_BLANK)
          .withColumn("value", F.when(F.col("status") == P.STATUS_BAD, F.col("value")))

@@ -225,3 +225,10 @@ def test_located_stream_does_not_broadcast_its_lookup(spark):
     located = SL.geo_enriched_stream(lines, lookup)
     assert "Broadcast" not in _plan(located)
     assert [tuple(r) for r in located.collect()] == [("f", 1, "10.0.0.1", 0, "P", "C")]
+
+
+def test_ingest_does_not_broadcast_stored_lines(spark):
+    lines = spark.createDataFrame([("f", 1), ("f", 2)], "file_name string, line_no long")
+    new = SL.not_stored(lines, lines.where("line_no = 1"))
+    assert "Broadcast" not in _plan(new)
+    assert [tuple(r) for r in new.collect()] == [("f", 2)]
